@@ -10,13 +10,19 @@ lists those by path.  Source archives are only read.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The Arrow functions below run on executors; shipping them by value means
+# executors need pyarrow but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINE_SCHEMA = "archive string, member string, line_no bigint, value string"
 STATUS_SCHEMA = "archive string, readable boolean"
 MEMBER_SCHEMA = "archive string, member string, size bigint"
