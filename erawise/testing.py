@@ -58,8 +58,11 @@ def row_counter(rows, places: int = PLACES) -> Counter:
     return Counter(tuple(bag_normalize(v, places) for v in row) for row in rows)
 
 
-def close(a: Any, b: Any, rel: float = 1e-9, abs_tol: float = 1e-12) -> bool:
-    """True when two normalized values agree, doubles within a tolerance."""
+def close(a: Any, b: Any, rel: float = 1e-9, abs_tol: float = 2 * 10.0 ** -PLACES) -> bool:
+    """True when two normalized values agree, doubles within a tolerance.
+
+    The absolute tolerance covers one rounding step of ``normalize``.
+    """
     if isinstance(a, float) and isinstance(b, float):
         return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
