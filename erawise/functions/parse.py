@@ -16,12 +16,10 @@ A data-file line reads ``id,era,data_type,f1,...,f50[,target]``.  The rule:
 * The keys are the first three fields, stripped the same way; case, inner
   spaces and other characters are kept, and they may be empty.
 
-Everything is built from Spark built-ins, so the parse runs inside
-whole-stage code generation with no Python in the data path.  Validity of all
-feature fields is decided by one anchored regular expression over the raw
-line, and the values come from a single array cast (Spark's string to double
-cast is Java's parser, which agrees with the rule on every literal the
-expression admits).
+Everything is built from Spark built-ins, with no Python in the data path.
+The feature values come from one array cast, which also decides validity on
+almost every line; a full pattern over the line settles the rare lines whose
+feature text holds letters that might spell a non-Java infinity or NaN.
 """
 
 from __future__ import annotations
@@ -74,17 +72,49 @@ def strip_field(field: Column) -> Column:
 
 
 def line_fields(value: Column) -> Column:
-    """Split a line at commas, dropping trailing empty fields."""
-    return F.split(F.regexp_replace(F.coalesce(value, F.lit("")), r",+\z", ""), ",", -1)
+    """Split a line at commas, dropping trailing empty fields.
+
+    The two-argument SQL ``rtrim`` takes the characters to trim first.
+    """
+    return F.split(F.call_function("rtrim", F.lit(","), F.coalesce(value, F.lit(""))), ",", -1)
+
+
+def feature_values(fields: Column, n_features: int = N_FEATURES) -> Column:
+    """The feature fields cast to doubles; null where a field does not parse.
+
+    Spark's string to double cast strips U+0000 to U+0020 and then uses Java's
+    parser, which accepts exactly the floating literals of the rule, and
+    additionally accepts case-insensitive ``inf``, ``infinity`` and ``nan``.
+    """
+    return F.slice(fields, KEY_FIELDS + 1, n_features).try_cast("array<double>")
+
+
+def features_valid(value: Column, fields: Column, values: Column,
+                   n_features: int = N_FEATURES) -> Column:
+    """True when every feature field is a floating literal of the rule.
+
+    Every field must cast; and since the cast's extra spellings all contain
+    an ``n``, ``N``, ``i`` or ``I`` (which no decimal or hexadecimal literal
+    does), only lines with one of those letters after the keys are checked
+    against the full pattern.  That keeps the costly pattern off almost every
+    line while deciding exactly the same rule.
+    """
+    after_keys = F.get(F.split(F.coalesce(value, F.lit("")), ",", KEY_FIELDS + 1), KEY_FIELDS)
+    all_cast = F.forall(values, lambda v: v.isNotNull())
+    letters = F.coalesce(after_keys.rlike("[nNiI]"), F.lit(False))
+    strict = F.coalesce(value, F.lit("")).rlike(features_pattern(n_features))
+    return all_cast & (~letters | strict)
 
 
-def parse_fields(value: Column, fields: Column, n_features: int = N_FEATURES) -> Column:
+def parse_fields(value: Column, fields: Column, values: Column,
+                 n_features: int = N_FEATURES) -> Column:
     """Parse one line into a struct of its record fields and reject reason.
 
-    ``fields`` must be ``line_fields(value)``; it is passed separately so a
-    caller can compute it once in a projection below the parse.  The struct
-    has ``id, era, data_type, features, target, reason``; ``reason`` is null
-    for an accepted line, and the other fields are only meaningful then.
+    ``fields`` must be ``line_fields(value)`` and ``values`` must be
+    ``feature_values(fields)``; they are passed separately so a caller can
+    compute them once in projections below the parse.  The struct has
+    ``id, era, data_type, features, target, reason``; ``reason`` is null for
+    an accepted line, and the other fields are only meaningful then.
     """
     count = F.size(fields)
     width = KEY_FIELDS + n_features
@@ -93,14 +123,14 @@ def parse_fields(value: Column, fields: Column, n_features: int = N_FEATURES) ->
     has_target = count == width + 1
     reason = (
         F.when(count < width, F.lit(SHORT_ROW))
-        .when(~F.coalesce(value, F.lit("")).rlike(features_pattern(n_features)), F.lit(BAD_FEATURE))
+        .when(~features_valid(value, fields, values, n_features), F.lit(BAD_FEATURE))
         .when(has_target & target_value.isNull(), F.lit(BAD_TARGET))
     )
     return F.struct(
         strip_field(F.get(fields, F.lit(0))).alias("id"),
         strip_field(F.get(fields, F.lit(1))).alias("era"),
         strip_field(F.get(fields, F.lit(2))).alias("data_type"),
-        F.slice(fields, KEY_FIELDS + 1, n_features).try_cast("array<double>").alias("features"),
+        values.alias("features"),
         F.when(has_target, target_value).alias("target"),
         reason.alias("reason"),
     )

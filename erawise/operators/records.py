@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erawise import N_FEATURES
-from erawise.functions.parse import line_fields, parse_fields
+from erawise.functions.parse import feature_values, line_fields, parse_fields
 
 RECORD_COLUMNS = ("id", "era", "data_type", "features", "target")
 PARSED_COLUMNS = RECORD_COLUMNS + ("reason",)
 
 _FIELDS = "__fields"
+_VALUES = "__values"
 
 
 def parse_lines(lines: DataFrame, keep: Sequence[str] = (), value: str = "value",
@@ -31,8 +32,9 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = (), value: str = "value"
     """
     carried = list(keep) + ([] if value in keep else [value])
     split = lines.select(*carried, line_fields(F.col(value)).alias(_FIELDS))
-    parsed = parse_fields(F.col(value), F.col(_FIELDS), n_features)
-    return split.select(*keep, F.inline(F.array(parsed)))
+    cast = split.select(*carried, _FIELDS, feature_values(F.col(_FIELDS), n_features).alias(_VALUES))
+    parsed = parse_fields(F.col(value), F.col(_FIELDS), F.col(_VALUES), n_features)
+    return cast.select(*keep, F.inline(F.array(parsed)))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
