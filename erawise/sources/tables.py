@@ -11,9 +11,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(frame: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Spread a batch input over at least ``minimum`` tasks (default: all cores).
+
+    A table stored as one row group, or a handful of large archives, scans as
+    one task; the line parse after it is CPU-bound, so such input is dealt
+    round-robin over the cores first.  Input that already has that many
+    partitions, as any large table does, is returned unchanged, with no
+    shuffle added.
+    """
+    minimum = minimum or frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= minimum:
+        return frame
+    return frame.repartition(minimum)
+
+
 def data_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines of delivered dataset files: ``file_path, line_no, value``."""
-    return read_table(spark, tables_dir, "data_lines")
+    return spread(read_table(spark, tables_dir, "data_lines"))
 
 
 def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,13 +37,15 @@ def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Zipped dataset downloads as a binary file listing."""
-    return read_table(spark, tables_dir, "dataset_drops")
+    """Zipped dataset downloads as a binary file listing, one archive per task
+    where there are fewer archives than cores."""
+    drops = read_table(spark, tables_dir, "dataset_drops")
+    return spread(drops.select("path", "content"))
 
 
 def live_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered live messages: ``msg_id, event_time, ingest_time, source, value``."""
-    return read_table(spark, tables_dir, "live_lines")
+    return spread(read_table(spark, tables_dir, "live_lines"))
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
