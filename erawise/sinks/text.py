@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erawise.functions.format import labelled_line
@@ -37,16 +37,27 @@ def shard_column(key: Column, shards: int = SHARDS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
 
 
-def write_windowed(lines: DataFrame, path: str, shard_key: Column, column: str = "line",
+def dealt_shard(window: str, order: Column, shards: int = SHARDS) -> Column:
+    """Shard by rank within the window: every shard gets a line once there are enough.
+
+    Ranking sorts each window's rows in one task, so use it only for small
+    per-window outputs such as reports; hash large ones with ``shard_column``.
+    """
+    rank = F.row_number().over(Window.partitionBy(window).orderBy(order))
+    return F.pmod(rank - 1, F.lit(shards)).cast("int")
+
+
+def write_windowed(lines: DataFrame, path: str, shard: Column, column: str = "line",
                    start: str = "window_start", label: str = "window_label",
                    shards: int = SHARDS, mode: str = "errorifexists") -> None:
     """Write each window's lines to its own folder, split into ``shards`` files.
 
     Folders are ``window_start_ms=<epoch ms>/window_label=<label>/shard=<k>``:
-    the start keeps windows with equal labels apart.  Each line goes to the
-    shard picked by hashing ``shard_key``; all lines of one (window, shard)
-    are shuffled to one task, so every shard folder holds exactly one file.
-    Input without a window start is refused.
+    the start keeps windows with equal labels apart.  ``shard`` gives each
+    line's shard number; all lines of one (window, shard) are shuffled to one
+    task, so every shard folder holds exactly one file, and a shard left
+    without lines (a window with few lines) gets an empty file.  Input
+    without a window start is refused.
     """
     if start not in lines.columns or label not in lines.columns:
         raise ValueError(f"windowed output needs columns {start!r} and {label!r}")
@@ -54,8 +65,38 @@ def write_windowed(lines: DataFrame, path: str, shard_key: Column, column: str =
         F.col(column).alias("value"),
         F.unix_millis(F.col(start)).alias("window_start_ms"),
         F.col(label).alias("window_label"),
-        shard_column(shard_key, shards).alias("shard"))
+        shard.alias("shard"))
     (staged.repartition("window_start_ms", "shard")
         .write.mode(mode)
         .partitionBy("window_start_ms", "window_label", "shard")
         .text(path))
+    fill_missing_shards(lines.sparkSession, path, shards)
+
+
+def fill_missing_shards(spark: SparkSession, path: str, shards: int = SHARDS,
+                        sub_folder: str | None = None) -> int:
+    """Give every window folder under ``path`` all ``shards`` shard files.
+
+    Lists only window folders (one per window, however many lines), and
+    creates an empty part file in each missing ``shard=k`` folder (under
+    ``sub_folder`` inside it when given).  Returns the number created.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    created = 0
+    for start_dir in fs.listStatus(root):
+        if not start_dir.isDirectory() or not start_dir.getPath().getName().startswith("window_start_ms="):
+            continue
+        for label_dir in fs.listStatus(start_dir.getPath()):
+            if not label_dir.isDirectory():
+                continue
+            for k in range(shards):
+                shard_dir = jvm.org.apache.hadoop.fs.Path(label_dir.getPath(), f"shard={k}")
+                if sub_folder:
+                    shard_dir = jvm.org.apache.hadoop.fs.Path(shard_dir, sub_folder)
+                if not fs.exists(shard_dir):
+                    fs.create(jvm.org.apache.hadoop.fs.Path(shard_dir, "part-00000-empty.txt"), False).close()
+                    created += 1
+    return created

@@ -27,7 +27,8 @@ from erawise import N_FEATURES
 from erawise.functions.format import window_label
 from erawise.operators import records as rec
 from erawise.plans.live import LABEL_PREFIX, WINDOW, report_line
-from erawise.sinks.text import SHARDS, shard_column
+from erawise.session import path_exists
+from erawise.sinks.text import SHARDS, dealt_shard, fill_missing_shards, shard_column
 
 REDELIVERY_HORIZON = "1 hour"
 FINAL_AFTER = "7 days"
@@ -118,12 +119,9 @@ def start_era_means(stream: DataFrame, table_dir: str, checkpoint: str,
 
 def _latest_snapshot(spark: SparkSession, snapshots: str, before: int | None = None) -> DataFrame | None:
     """The newest snapshot (optionally older than batch ``before``), or None."""
-    try:
-        table = spark.read.parquet(snapshots)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
+    if not path_exists(spark, snapshots):
+        return None
+    table = spark.read.parquet(snapshots)
     if before is not None:
         table = table.where(F.col(_BATCH) < before)
     latest = table.agg(F.max(_BATCH)).first()[0]
@@ -178,9 +176,10 @@ def start_window_report(stream: DataFrame, out_dir: str, checkpoint: str,
             lines = rows.select(
                 report_line().alias("value"),
                 F.unix_millis("window_start").alias("window_start_ms"), "window_label",
-                shard_column(F.col("era"), SHARDS).alias("shard"))
+                dealt_shard("window_start", F.col("era"), SHARDS).alias("shard"))
             _overwrite(lines.repartition("window_start_ms", "shard")) \
                 .partitionBy("window_start_ms", "window_label", "shard").text(f"{out_dir}/lines")
+            fill_missing_shards(final.sparkSession, f"{out_dir}/lines", SHARDS)
         finally:
             rows.unpersist()
 

@@ -98,10 +98,17 @@ def test_windowed_jobs_write_three_shards_per_window(spark, tables, tmp_path):
     assert sorted(values) == sorted(r.value for r in job.result.select("value").collect())
 
 
-def test_window_report_job_lines(spark, tables, tmp_path):
-    job = live.run_window_report_job(live_lines(spark, tables("sf0.01")), str(tmp_path / "rep"))
+@pytest.mark.parametrize("table_set", ["sf0.001", "sf0.01"])
+def test_window_report_job_lines(spark, tables, tmp_path, table_set):
+    job = live.run_window_report_job(live_lines(spark, tables(table_set)), str(tmp_path / "rep"))
     lines_written = spark.read.text(job.outputs["lines"])
     assert lines_written.count() == job.result.count()
+    root = tmp_path / "rep" / "lines"
+    windows = list(root.glob("window_start_ms=*/window_label=*"))
+    assert len(windows) == job.result.select("window_start").distinct().count()
+    for window in windows:
+        assert sorted(p.name for p in window.iterdir()) == ["shard=0", "shard=1", "shard=2"]
+        assert all(len(list(p.glob("part-*"))) == 1 for p in window.iterdir())
     sample = lines_written.first().value
     assert sample.startswith("era: ") and ", lines: " in sample and ", means: [" in sample
 
