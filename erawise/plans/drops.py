@@ -1,61 +1,81 @@
 """Queries and jobs over zipped dataset drops (the ``dataset_drops`` listing).
 
-The archives are expanded to lines once per job (see
-``erawise.sources.archives``); the lines then go through the same parse and
-aggregates as plain data files.  Archives that do not open as a zip give no
-lines and are listed by path in a side output.  Source archives are only read.
+Drops are unpacked once per job into a columnar table of entries (lines,
+member listing and unreadable archives; see ``erawise.sources.archives``), so
+each archive is decompressed once however many outputs a job has.  The lines
+then go through the same parse and aggregates as plain data files.  Source
+archives are only read.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erawise.functions.format import csv_line
 from erawise.operators import records as rec
 from erawise.operators.aggregate import mean_vectors
-from erawise.plans.lines import JobResult, observe_rejects, outcome_counts
+from erawise.plans.lines import (JobResult, observe_rejects, outcome_counts, read_accepted,
+                                 write_outcomes)
 from erawise.session import fresh_dir
-from erawise.sinks.text import write_lines
-from erawise.sources.archives import archive_lines, archive_members, is_data_member, unreadable_archives
-from erawise.sources.tables import dataset_drops
+from erawise.sources.archives import LINE, MEMBER, UNREADABLE, archive_entries, is_data_member
+from erawise.sources.tables import dataset_drops, spread
 
 _MEMBER_KEYS = ("archive", "member", "line_no")
 
 
-def run_member_lines_job(drops: DataFrame, lines_dir: str, unreadable_dir: str) -> JobResult:
-    """Unpack every non-example member into a lines table; list unreadable archives."""
-    archive_lines(drops).write.parquet(lines_dir)
-    unreadable_archives(drops).write.parquet(unreadable_dir)
+def unpack(drops: DataFrame, path: str) -> str:
+    """Write every archive's entries once, partitioned by ``kind``; return ``path``."""
+    archive_entries(drops).write.partitionBy("kind").parquet(path)
+    return path
+
+
+def unpacked(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """One kind of entry (``line``, ``member`` or ``unreadable``) of an unpacked table."""
+    entries = spark.read.parquet(path).where(F.col("kind") == kind)
+    if kind == LINE:
+        return entries.select("archive", "member", "line_no", "value")
+    if kind == MEMBER:
+        return entries.select("archive", "member", "size")
+    return entries.select("archive")
+
+
+def run_member_lines_job(drops: DataFrame, out_dir: str) -> JobResult:
+    """Unpack every non-example member into a lines table; list unreadable archives.
+
+    ``<out_dir>/entries/kind=line`` is the lines table and
+    ``<out_dir>/entries/kind=unreadable`` the unreadable archives.
+    """
     spark = drops.sparkSession
-    return JobResult(spark.read.parquet(lines_dir),
-                     {"lines": lines_dir, "unreadable": unreadable_dir})
+    entries = unpack(drops, f"{out_dir}/entries")
+    return JobResult(unpacked(spark, entries, LINE),
+                     {"lines": f"{entries}/kind={LINE}", "unreadable": f"{entries}/kind={UNREADABLE}",
+                      "entries": entries})
 
 
 def drop_member_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per line of every non-example member: ``archive, member, line_no, value``."""
-    base = fresh_dir(spark, "drop_member_lines")
-    return run_member_lines_job(dataset_drops(spark, tables_dir), f"{base}/lines",
-                                f"{base}/unreadable").result
+    return run_member_lines_job(dataset_drops(spark, tables_dir), fresh_dir(spark, "drop_member_lines")).result
 
 
-def data_member_lines(drops: DataFrame) -> DataFrame:
-    """Lines of data members only (base name ending in ``_data.csv``)."""
-    return archive_lines(drops).where(is_data_member())
+def data_member_lines(spark: SparkSession, entries: str) -> DataFrame:
+    """Lines of data members only (base name ending in ``_data.csv``), spread
+    over the cores when a few archives left them in a few files."""
+    return spread(unpacked(spark, entries, LINE).where(is_data_member()))
 
 
 def run_drop_era_means_job(drops: DataFrame, out_dir: str) -> JobResult:
     """Per archive, the mean vector of each era over its data members.
 
-    Writes the typed result to ``<out_dir>/table``, one folder of
-    ``era,m0,...,m49`` text lines per archive under ``<out_dir>/lines``, and
-    the unreadable archives to ``<out_dir>/unreadable``; the rejected-line
-    count is a job metric.
+    Unpacks the drops to ``<out_dir>/entries`` (whose ``kind=unreadable`` part
+    lists the archives that are not zips), writes the typed result to
+    ``<out_dir>/table`` and one folder of ``era,m0,...,m49`` text lines per
+    archive under ``<out_dir>/lines``; the rejected-line count is a job metric.
     """
     spark = drops.sparkSession
+    entries = unpack(drops, f"{out_dir}/entries")
     parsed, observation = observe_rejects(
-        rec.parse_lines(data_member_lines(drops), keep=["archive"]), "drop_parse_errors")
+        rec.parse_lines(data_member_lines(spark, entries), keep=["archive"]), "drop_parse_errors")
     means = mean_vectors(rec.accepted(parsed), ["archive", "era"], count_name="lines", guard=False)
     table = f"{out_dir}/table"
     means.write.parquet(table)
@@ -63,9 +83,8 @@ def run_drop_era_means_job(drops: DataFrame, out_dir: str) -> JobResult:
     (result.select("archive", csv_line(F.col("era"), F.col("means")).alias("value"))
         .repartition("archive")
         .write.partitionBy("archive").text(f"{out_dir}/lines"))
-    unreadable_archives(drops).write.parquet(f"{out_dir}/unreadable")
     return JobResult(result, {"table": table, "lines": f"{out_dir}/lines",
-                              "unreadable": f"{out_dir}/unreadable"}, dict(observation.get))
+                              "unreadable": f"{entries}/kind={UNREADABLE}"}, dict(observation.get))
 
 
 def drop_era_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,16 +93,16 @@ def drop_era_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   fresh_dir(spark, "drop_era_means")).result
 
 
-def reject_summary(drops: DataFrame) -> DataFrame:
+def reject_summary(spark: SparkSession, entries: str) -> DataFrame:
     """Per data member of each readable archive: lines, accepted and rejects by reason.
 
     Empty members have no lines, so counts are joined onto the member listing
-    (which reads only each zip's directory) and default to zero.  Both sides
-    are one row per member, so the join is small next to the parse.
+    and default to zero.  Both sides hold one row per member, so the join is
+    small next to the parse.
     """
-    parsed = rec.parse_lines(data_member_lines(drops), keep=["archive", "member"])
+    parsed = rec.parse_lines(data_member_lines(spark, entries), keep=["archive", "member"])
     counts = parsed.groupBy("archive", "member").agg(*outcome_counts())
-    members = archive_members(drops).where(is_data_member()).select("archive", "member")
+    members = unpacked(spark, entries, MEMBER).where(is_data_member()).select("archive", "member")
     joined = members.join(counts, ["archive", "member"], "left")
     zero = F.lit(0).cast("bigint")
     return joined.select("archive", "member", *[F.coalesce(F.col(c), zero).alias(c) for c in (
@@ -92,29 +111,29 @@ def reject_summary(drops: DataFrame) -> DataFrame:
 
 def drop_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts per data member of every readable archive."""
-    return reject_summary(dataset_drops(spark, tables_dir))
+    entries = unpack(dataset_drops(spark, tables_dir), fresh_dir(spark, "drop_entries"))
+    return reject_summary(spark, entries)
 
 
 def run_drop_ingest_job(drops: DataFrame, out_dir: str) -> JobResult:
     """Load the data members of all drops into one typed records table.
 
-    Writes ``<out_dir>/records`` (accepted lines), ``<out_dir>/quarantine``
-    (rejected lines with reason) and ``<out_dir>/unreadable``.  The expanded
-    and parsed lines are persisted once and feed both tables.
+    Unpacks to ``<out_dir>/entries``, then writes ``<out_dir>/parsed`` in one
+    pass: its ``outcome=accepted`` part is the records table and its
+    ``outcome=rejected`` part the quarantine (``archive, member, line_no,
+    value, reason``).  Unreadable archives are in ``entries/kind=unreadable``.
     """
     spark = drops.sparkSession
+    entries = unpack(drops, f"{out_dir}/entries")
     parsed, observation = observe_rejects(
-        rec.parse_lines(data_member_lines(drops), keep=_MEMBER_KEYS + ("value",)), "drop_parse_errors")
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rec.accepted(parsed).drop("value").write.parquet(f"{out_dir}/records")
-        rec.rejected(parsed).select(*_MEMBER_KEYS, "value", "reason").write.parquet(f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
-    unreadable_archives(drops).write.parquet(f"{out_dir}/unreadable")
-    return JobResult(spark.read.parquet(f"{out_dir}/records"),
-                     {"records": f"{out_dir}/records", "quarantine": f"{out_dir}/quarantine",
-                      "unreadable": f"{out_dir}/unreadable"}, dict(observation.get))
+        rec.parse_lines(data_member_lines(spark, entries), keep=_MEMBER_KEYS + ("value",)),
+        "drop_parse_errors")
+    table = f"{out_dir}/parsed"
+    write_outcomes(parsed, table, _MEMBER_KEYS)
+    return JobResult(read_accepted(spark, table, _MEMBER_KEYS),
+                     {"records": f"{table}/outcome=accepted", "quarantine": f"{table}/outcome=rejected",
+                      "parsed": table, "unreadable": f"{entries}/kind={UNREADABLE}"},
+                     dict(observation.get))
 
 
 def drop_records_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

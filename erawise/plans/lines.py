@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from erawise.functions.parse import BAD_FEATURE, BAD_TARGET, SHORT_ROW
 from erawise.functions.paths import DATA_FILE_GLOB, file_name, middle_segments, name_matches
 from erawise.operators import records as rec
 from erawise.operators.aggregate import mean_vectors
-from erawise.operators.cogroup import cogroup
+from erawise.operators.cogroup import cogroup_tagged
 from erawise.session import fresh_dir
 from erawise.sinks.text import write_lines
 from erawise.sources.tables import data_lines
@@ -109,8 +108,9 @@ def per_drop_era_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 def era_means_by_file_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-era mean vectors of training and of tournament files, co-grouped by era.
 
-    Each file kind gets its own mean vector per era; the co-group then puts
-    them side by side, one bag per kind, empty where the era is missing.
+    Each file kind gets its own mean vector per era from one aggregate keyed
+    by (kind, era); the co-group then regroups those few rows by era, one bag
+    per kind, empty where the era is missing.  One scan, two small shuffles.
     """
     kinds = {"training": "training_data.csv", "tournament": "tournament_data.csv"}
     lines = data_lines(spark, tables_dir)
@@ -119,8 +119,9 @@ def era_means_by_file_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = lines.where(name.isin(*kinds.values())).withColumn("kind", kind)
     parsed = rec.parse_lines(tagged, keep=["kind"])
     vectors = mean_vectors(rec.accepted(parsed), ["kind", "era"], count_name="lines", guard=False)
-    inputs = [vectors.where(F.col("kind") == k).select("era", "means") for k in kinds]
-    return cogroup(inputs, key="era", value="means", names=list(kinds))
+    names = list(kinds)
+    tag = F.when(F.col("kind") == names[0], 0).otherwise(1)
+    return cogroup_tagged(vectors.withColumn("tag", tag), "era", "tag", "means", names)
 
 
 # -- jobs -------------------------------------------------------------------
@@ -179,35 +180,63 @@ def era_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_era_report_job(data_lines(spark, tables_dir), fresh_dir(spark, "era_report_lines")).result
 
 
-def run_parse_quarantine_job(lines: DataFrame, records_dir: str, quarantine_dir: str,
-                             counts_dir: str, glob: str = DATA_FILE_GLOB,
+OUTCOME = "outcome"
+
+
+def write_outcomes(parsed: DataFrame, path: str, keep: tuple[str, ...]) -> None:
+    """Write parsed lines once, as a table partitioned by ``outcome``.
+
+    ``outcome=accepted`` holds the typed records, ``outcome=rejected`` the
+    quarantined lines with their reason: one scan, one parse and one write
+    feed both, with nothing cached.  The raw ``value`` is kept only for
+    rejected lines and the record columns only for accepted ones.
+    """
+    good = F.col("reason").isNull()
+    outcome = F.when(good, F.lit("accepted")).otherwise(F.lit("rejected"))
+    record = [F.when(good, F.col(c)).alias(c) for c in rec.RECORD_COLUMNS]
+    parsed.select(*keep, *record, F.when(~good, F.col("value")).alias("value"), "reason",
+                  outcome.alias(OUTCOME)).write.partitionBy(OUTCOME).parquet(path)
+
+
+def read_accepted(spark: SparkSession, path: str, keep: tuple[str, ...]) -> DataFrame:
+    """The typed records of a table written by ``write_outcomes``."""
+    table = spark.read.parquet(path)
+    return table.where(F.col(OUTCOME) == "accepted").select(*keep, *rec.RECORD_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, path: str, keep: tuple[str, ...]) -> DataFrame:
+    """The quarantined lines of a table written by ``write_outcomes``."""
+    table = spark.read.parquet(path)
+    return table.where(F.col(OUTCOME) == "rejected").select(*keep, "value", "reason")
+
+
+def run_parse_quarantine_job(lines: DataFrame, out_dir: str, glob: str = DATA_FILE_GLOB,
                              keep: tuple[str, ...] = ("file_path", "line_no"),
                              group: tuple[str, ...] = ("file_path",)) -> JobResult:
     """Parse data files into a typed records table and a quarantine of bad lines.
 
-    The parse runs once: its output is persisted (memory, spilling to disk)
-    and feeds the records table, the quarantine and the outcome counts per
-    ``group`` (per file by default), which are written to ``counts_dir`` and
-    returned.  Lost cached blocks are recomputed from the source.
+    Writes ``<out_dir>/parsed`` (see ``write_outcomes``: its
+    ``outcome=accepted`` part is the records table and its
+    ``outcome=rejected`` part the quarantine) in one pass, with the
+    rejected-line count as a job metric.  The outcome counts per ``group``
+    (per file by default) are then computed from the two narrow columns they
+    need, written to ``<out_dir>/counts`` and returned.
     """
+    spark = lines.sparkSession
     parsed, observation = observe_rejects(
         rec.parse_lines(data_files(lines, glob, path=group[0]), keep=keep + ("value",)),
         "parse_errors")
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rec.accepted(parsed).drop("value").write.parquet(records_dir)
-        rec.rejected(parsed).select(*keep, "value", "reason").write.parquet(quarantine_dir)
-        parsed.groupBy(*group).agg(*outcome_counts()).write.parquet(counts_dir)
-    finally:
-        parsed.unpersist()
-    result = lines.sparkSession.read.parquet(counts_dir)
-    return JobResult(result, {"records": records_dir, "quarantine": quarantine_dir,
-                              "counts": counts_dir}, dict(observation.get))
+    table = f"{out_dir}/parsed"
+    write_outcomes(parsed, table, keep)
+    spark.read.parquet(table).select(*group, "reason").groupBy(*group) \
+        .agg(*outcome_counts()).write.parquet(f"{out_dir}/counts")
+    return JobResult(spark.read.parquet(f"{out_dir}/counts"),
+                     {"records": f"{table}/{OUTCOME}=accepted",
+                      "quarantine": f"{table}/{OUTCOME}=rejected", "parsed": table,
+                      "counts": f"{out_dir}/counts"}, dict(observation.get))
 
 
 def parse_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the quarantine job over ``data_lines``; return per-file outcome counts."""
-    base = fresh_dir(spark, "parse_quarantine")
-    job = run_parse_quarantine_job(data_lines(spark, tables_dir), f"{base}/records",
-                                   f"{base}/quarantine", f"{base}/counts")
+    job = run_parse_quarantine_job(data_lines(spark, tables_dir), fresh_dir(spark, "parse_quarantine"))
     return job.result

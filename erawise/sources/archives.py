@@ -3,8 +3,8 @@
 Spark has no zip reader, so one Arrow-batched Python step opens each archive
 inside the task that holds it and emits its members' lines in bounded batches;
 everything after that (parsing, counting, averaging) is Spark SQL.  An
-archive that does not open as a zip yields no lines; ``unreadable_archives``
-lists those by path.  Source archives are only read.
+archive that does not open as a zip yields no lines and is listed as
+unreadable.  Source archives are only read.
 """
 
 from __future__ import annotations
@@ -23,17 +23,12 @@ from pyspark.sql import functions as F
 # executors need pyarrow but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINE_SCHEMA = "archive string, member string, line_no bigint, value string"
-STATUS_SCHEMA = "archive string, readable boolean"
-MEMBER_SCHEMA = "archive string, member string, size bigint"
 
 # Lines per emitted Arrow batch, so a large member never becomes one huge batch.
 BATCH_LINES = 65536
 
 EXAMPLE_PREFIX = "example"
 
-_LINE_ARROW = pa.schema([("archive", pa.string()), ("member", pa.string()),
-                         ("line_no", pa.int64()), ("value", pa.string())])
 
 
 def _member_lines(data: bytes) -> list[str]:
@@ -63,11 +58,28 @@ def _keep_member(name: str) -> bool:
     return not base.startswith(EXAMPLE_PREFIX)
 
 
-def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out: dict[str, list] = {"archive": [], "member": [], "line_no": [], "value": []}
+ENTRY_SCHEMA = "kind string, archive string, member string, line_no bigint, value string, size bigint"
+
+_ENTRY_ARROW = pa.schema([("kind", pa.string()), ("archive", pa.string()), ("member", pa.string()),
+                          ("line_no", pa.int64()), ("value", pa.string()), ("size", pa.int64())])
+
+# Entry kinds: a line of a member, a member listing, an archive that is not a zip.
+LINE, MEMBER, UNREADABLE = "line", "member", "unreadable"
+
+
+def _entries(batches: Iterator[pa.RecordBatch], with_lines: bool = True) -> Iterator[pa.RecordBatch]:
+    out: dict[str, list] = {name: [] for name in _ENTRY_ARROW.names}
+
+    def add(kind, archive, member=None, line_no=None, value=None, size=None) -> None:
+        out["kind"].append(kind)
+        out["archive"].append(archive)
+        out["member"].append(member)
+        out["line_no"].append(line_no)
+        out["value"].append(value)
+        out["size"].append(size)
 
     def flush() -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_pydict(out, schema=_LINE_ARROW)
+        batch = pa.RecordBatch.from_pydict(out, schema=_ENTRY_ARROW)
         for column in out.values():
             column.clear()
         return batch
@@ -78,83 +90,72 @@ def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, path in enumerate(paths):
             archive = _open(contents[row].as_py())
             if archive is None:
+                add(UNREADABLE, path)
                 continue
             with archive:
                 for info in archive.infolist():
                     if info.is_dir() or not _keep_member(info.filename):
                         continue
+                    add(MEMBER, path, info.filename, size=info.file_size)
+                    if not with_lines:
+                        continue
                     try:
                         lines = _member_lines(archive.read(info))
                     except (zipfile.BadZipFile, OSError, EOFError, ValueError):
                         continue
                     for number, line in enumerate(lines, start=1):
-                        out["archive"].append(path)
-                        out["member"].append(info.filename)
-                        out["line_no"].append(number)
-                        out["value"].append(line)
-                        if len(out["value"]) >= BATCH_LINES:
+                        add(LINE, path, info.filename, number, line)
+                        if len(out["kind"]) >= BATCH_LINES:
                             yield flush()
-    if out["value"]:
+            if len(out["kind"]) >= BATCH_LINES:
+                yield flush()
+    if out["kind"]:
         yield flush()
 
 
-def _status(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        readable = []
-        for row in range(len(paths)):
-            archive = _open(contents[row].as_py())
-            readable.append(archive is not None)
-            if archive is not None:
-                archive.close()
-        yield pa.RecordBatch.from_pydict({"archive": paths, "readable": readable})
+def _listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _entries(batches, with_lines=False)
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        out: dict[str, list] = {"archive": [], "member": [], "size": []}
-        for row, path in enumerate(paths):
-            archive = _open(contents[row].as_py())
-            if archive is None:
-                continue
-            with archive:
-                for info in archive.infolist():
-                    if info.is_dir() or not _keep_member(info.filename):
-                        continue
-                    out["archive"].append(path)
-                    out["member"].append(info.filename)
-                    out["size"].append(info.file_size)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-            [("archive", pa.string()), ("member", pa.string()), ("size", pa.int64())]))
+def archive_entries(drops: DataFrame) -> DataFrame:
+    """Everything in the archives, in one pass: ``kind, archive, member, line_no, value, size``.
 
+    ``kind`` is ``line`` for each line of a non-example member (``line_no``
+    from 1, ``value``), ``member`` for each non-example file entry (with its
+    ``size``; empty members have no lines but are listed), and
+    ``unreadable`` for an archive whose content does not open as a zip.
+    ``drops`` has ``path`` and ``content`` (a binary file listing, as
+    ``spark.read.format("binaryFile")`` or a table of downloads gives).  Each
+    archive is read once, in the task that holds it, and its lines leave in
+    bounded batches.
+    """
+    return drops.select("path", "content").mapInArrow(_entries, ENTRY_SCHEMA)
 
-def archive_members(drops: DataFrame) -> DataFrame:
-    """Non-example file entries of readable archives: ``archive, member, size``.
 
-    Reads only each zip's directory, so it is cheap next to ``archive_lines``;
-    it lists empty members, which have no lines.
+def archive_lines(drops: DataFrame) -> DataFrame:
+    """Lines of every non-example member of readable archives: ``archive, member, line_no, value``.
+
+    A copy of an archive under another path gives its own rows.  Jobs that
+    also need the member listing or the unreadable archives should write
+    ``archive_entries`` once instead, so each archive is decompressed once.
     """
-    return drops.select("path", "content").mapInArrow(_members, MEMBER_SCHEMA)
+    return archive_entries(drops).where(F.col("kind") == LINE) \
+        .select("archive", "member", "line_no", "value")
 
 
-def archive_lines(drops: DataFrame) -> DataFrame:
-    """One row per line of every non-example member of every readable archive.
+def archive_members(drops: DataFrame) -> DataFrame:
+    """Non-example file entries of readable archives: ``archive, member, size``.
 
-    ``drops`` has ``path`` and ``content`` (a binary file listing, as
-    ``spark.read.format("binaryFile")`` or a table of downloads gives).
-    Columns: ``archive, member, line_no, value``; ``line_no`` counts from 1.
-    A copy of an archive under another path gives its own rows.
+    Reads only each zip's directory, so it is cheap next to ``archive_lines``.
     """
-    return drops.select("path", "content").mapInArrow(_expand, LINE_SCHEMA)
+    listing = drops.select("path", "content").mapInArrow(_listing, ENTRY_SCHEMA)
+    return listing.where(F.col("kind") == MEMBER).select("archive", "member", "size")
 
 
 def unreadable_archives(drops: DataFrame) -> DataFrame:
     """Paths of archives whose content does not open as a zip: ``archive``."""
-    status = drops.select("path", "content").mapInArrow(_status, STATUS_SCHEMA)
-    return status.where(~F.col("readable")).select("archive")
+    listing = drops.select("path", "content").mapInArrow(_listing, ENTRY_SCHEMA)
+    return listing.where(F.col("kind") == UNREADABLE).select("archive")
 
 
 def read_archives(spark: SparkSession, pattern: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from erawise.plans import drops
+from erawise.plans.lines import read_accepted, read_rejected
 from erawise.sources.archives import archive_lines, archive_members, unreadable_archives
 from erawise.sources.tables import dataset_drops
 from erawise.testing import diff_rows
@@ -56,7 +57,7 @@ def test_unreadable_archives_are_listed(drop_rows):
     assert sorted(bad) == sorted(expected) and expected
 
 
-def test_synthetic_archive_members(spark):
+def test_synthetic_archive_members(spark, tmp_path):
     # Made-up archive: CRLF lines, no final newline, an empty data member,
     # an example member and a nested folder.
     buf = io.BytesIO()
@@ -73,11 +74,14 @@ def test_synthetic_archive_members(spark):
                      ("one.zip", "d/training_data.csv", 2, "a,b"), ("one.zip", "d/training_data.csv", 3, "last")]
     members = sorted(r.member for r in archive_members(df).collect())
     assert members == ["d/empty_data.csv", "d/tournament_data.csv", "d/training_data.csv"]
-    summary = {r.member: r.lines for r in drops.reject_summary(df).collect()}
+    entries = drops.unpack(df, str(tmp_path / "entries"))
+    summary = {r.member: r.lines for r in drops.reject_summary(spark, entries).collect()}
+    unreadable = [r.archive for r in drops.unpacked(spark, entries, "unreadable").collect()]
+    assert unreadable == ["bad.zip"]
     assert summary == {"d/empty_data.csv": 0, "d/tournament_data.csv": 3, "d/training_data.csv": 3}
 
 
-def test_reject_summary_against_brute_force(drop_rows):
+def test_reject_summary_against_brute_force(spark, drop_rows, tmp_path):
     expected = {}
     for archive, member, _, value in brute_lines(drop_rows.collect()):
         if not member.endswith("_data.csv"):
@@ -87,7 +91,7 @@ def test_reject_summary_against_brute_force(drop_rows):
         counts[0] += 1
         counts[{None: 1, "short_row": 2, "bad_feature": 3, "bad_target": 4}[reason]] += 1
     got = {(r.archive, r.member): [r.lines, r.accepted, r.short_row, r.bad_feature, r.bad_target]
-           for r in drops.reject_summary(drop_rows).collect()}
+           for r in drops.reject_summary(spark, drops.unpack(drop_rows, str(tmp_path / "e"))).collect()}
     for key, counts in got.items():
         if key not in expected:
             assert counts == [0, 0, 0, 0, 0]
@@ -114,8 +118,9 @@ def test_drop_era_means_job(spark, drop_rows, tmp_path):
 
 def test_drop_ingest_job_splits_lines(spark, drop_rows, tmp_path):
     job = drops.run_drop_ingest_job(drop_rows, str(tmp_path / "ingest"))
-    records = spark.read.parquet(job.outputs["records"])
-    quarantine = spark.read.parquet(job.outputs["quarantine"])
+    keys = ("archive", "member", "line_no")
+    records = read_accepted(spark, job.outputs["parsed"], keys)
+    quarantine = read_rejected(spark, job.outputs["parsed"], keys)
     data_lines = [b for b in brute_lines(drop_rows.collect()) if b[1].endswith("_data.csv")]
     assert records.count() + quarantine.count() == len(data_lines)
     assert records.columns == ["archive", "member", "line_no", "id", "era", "data_type", "features", "target"]

@@ -65,12 +65,14 @@ def test_report_job_lines(spark, tables, tmp_path):
 
 def test_quarantine_job_counts_reconcile(spark, tables, tmp_path):
     source = data_lines(spark, tables("odd"))
-    base = tmp_path / "q"
-    job = lines.run_parse_quarantine_job(source, str(base / "r"), str(base / "q"), str(base / "c"))
+    job = lines.run_parse_quarantine_job(source, str(tmp_path / "q"))
     for r in job.result.collect():
         assert r.accepted + r.short_row + r.bad_feature + r.bad_target == r.lines
-    records = spark.read.parquet(job.outputs["records"])
-    quarantine = spark.read.parquet(job.outputs["quarantine"])
+    keys = ("file_path", "line_no")
+    records = lines.read_accepted(spark, job.outputs["parsed"], keys)
+    quarantine = lines.read_rejected(spark, job.outputs["parsed"], keys)
+    assert not diff_rows(records.collect(), rec.parsed_records(lines.data_files(source)).collect())
+    assert not diff_rows(quarantine.collect(), rec.rejected_lines(lines.data_files(source)).collect())
     assert records.count() == job.result.agg(F.sum("accepted")).first()[0]
     assert quarantine.count() == job.metrics["rejected"]
     assert records.columns == ["file_path", "line_no", "id", "era", "data_type", "features", "target"]
