@@ -25,8 +25,12 @@ _MEMBER_KEYS = ("archive", "member", "line_no")
 
 
 def unpack(drops: DataFrame, path: str) -> str:
-    """Write every archive's entries once, partitioned by ``kind``; return ``path``."""
-    archive_entries(drops).write.partitionBy("kind").parquet(path)
+    """Write every archive's entries once, partitioned by ``kind``; return ``path``.
+
+    Archives are first dealt over the cores when they sit in fewer partitions,
+    so each is expanded in parallel with the others.
+    """
+    archive_entries(spread(drops.select("path", "content"))).write.partitionBy("kind").parquet(path)
     return path
 
 

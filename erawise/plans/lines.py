@@ -22,7 +22,7 @@ from erawise.operators.aggregate import mean_vectors
 from erawise.operators.cogroup import cogroup_tagged
 from erawise.session import fresh_dir
 from erawise.sinks.text import write_lines
-from erawise.sources.tables import data_lines
+from erawise.sources.tables import data_lines, spread
 
 
 @dataclass
@@ -73,19 +73,19 @@ def era_means(parsed: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
 
 def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records of every well-formed line in ``data_lines``, repeats included."""
-    return rec.parsed_records(data_lines(spark, tables_dir))
+    return rec.parsed_records(spread(data_lines(spark, tables_dir)))
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every malformed line of ``data_lines`` with the first reason it failed."""
-    return rec.rejected_lines(data_lines(spark, tables_dir))
+    return rec.rejected_lines(spread(data_lines(spark, tables_dir)))
 
 
 # -- queries over data files --------------------------------------------------
 
 def parse_error_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: data-file lines read, accepted and rejected (the parse-error count)."""
-    parsed = rec.parse_lines(data_files(data_lines(spark, tables_dir)))
+    parsed = rec.parse_lines(spread(data_files(data_lines(spark, tables_dir))))
     return parsed.agg(F.count(F.lit(1)).alias("lines"),
                       F.count_if(F.col("reason").isNull()).alias("accepted")) \
         .select("lines", "accepted", (F.col("lines") - F.col("accepted")).alias("rejected"))
@@ -101,7 +101,7 @@ def per_drop_era_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-era mean vectors computed separately for each delivered drop."""
     lines = data_files(data_lines(spark, tables_dir)) \
         .withColumn("drop", middle_segments(F.col("file_path")))
-    parsed = rec.parse_lines(lines, keep=["drop"])
+    parsed = rec.parse_lines(spread(lines), keep=["drop"])
     return mean_vectors(rec.accepted(parsed), ["drop", "era"], count_name="lines", guard=False)
 
 
@@ -117,7 +117,7 @@ def era_means_by_file_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = file_name(F.col("file_path"))
     kind = F.when(name == kinds["training"], "training").when(name == kinds["tournament"], "tournament")
     tagged = lines.where(name.isin(*kinds.values())).withColumn("kind", kind)
-    parsed = rec.parse_lines(tagged, keep=["kind"])
+    parsed = rec.parse_lines(spread(tagged), keep=["kind"])
     vectors = mean_vectors(rec.accepted(parsed), ["kind", "era"], count_name="lines", guard=False)
     names = list(kinds)
     tag = F.when(F.col("kind") == names[0], 0).otherwise(1)
@@ -140,7 +140,7 @@ def run_era_means_job(lines: DataFrame, output: str, glob: str = DATA_FILE_GLOB,
         raise ValueError("an output folder is required")
     spark = lines.sparkSession
     parsed, observation = observe_rejects(
-        rec.parse_lines(data_files(lines, glob, require_match=True)), "parse_errors")
+        rec.parse_lines(spread(data_files(lines, glob, require_match=True))), "parse_errors")
     means = era_means(parsed).select("era", "means")
     table = result_dir or fresh_dir(spark, "era_means")
     means.write.parquet(table)
@@ -167,7 +167,7 @@ def run_era_report_job(lines: DataFrame, output: str, glob: str = DATA_FILE_GLOB
     if not output:
         raise ValueError("an output folder is required")
     spark = lines.sparkSession
-    parsed, observation = observe_rejects(rec.parse_lines(data_files(lines, glob)), "parse_errors")
+    parsed, observation = observe_rejects(rec.parse_lines(spread(data_files(lines, glob))), "parse_errors")
     table = result_dir or fresh_dir(spark, "era_report")
     era_report(era_means(parsed).select("era", "means")).write.parquet(table)
     result = spark.read.parquet(table)
@@ -224,7 +224,7 @@ def run_parse_quarantine_job(lines: DataFrame, out_dir: str, glob: str = DATA_FI
     """
     spark = lines.sparkSession
     parsed, observation = observe_rejects(
-        rec.parse_lines(data_files(lines, glob, path=group[0]), keep=keep + ("value",)),
+        rec.parse_lines(spread(data_files(lines, glob, path=group[0])), keep=keep + ("value",)),
         "parse_errors")
     table = f"{out_dir}/parsed"
     write_outcomes(parsed, table, keep)
