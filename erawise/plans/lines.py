@@ -149,6 +149,21 @@ def run_era_means_job(lines: DataFrame, output: str, glob: str = DATA_FILE_GLOB,
     return JobResult(result, {"lines": output, "table": table}, dict(observation.get))
 
 
+def run_era_means_files(spark: SparkSession, input_pattern: str, output: str,
+                        glob: str = DATA_FILE_GLOB) -> JobResult:
+    """The batch job over text files: ``input_pattern`` (a path glob) in, era lines out.
+
+    Files are read by Spark's text reader (``.gz`` decompressed, LF, CRLF and
+    CR line ends); of those, only files whose name matches ``glob`` are data
+    files.  A pattern matching no file, or no data file, fails the job.
+    """
+    from erawise.sources.tables import read_lines
+
+    if not output:
+        raise ValueError("an output folder is required")
+    return run_era_means_job(read_lines(spark, input_pattern), output, glob)
+
+
 def era_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the era-means job over ``data_lines``; return ``era, means`` as written."""
     job = run_era_means_job(data_lines(spark, tables_dir), fresh_dir(spark, "era_means_lines"))

@@ -50,6 +50,15 @@ def test_job_runs_over_text_files(spark, tables, tmp_path):
     for name, numbered in by_file.items():
         (drop / name).write_text("\n".join(numbered.values()) + "\n", newline="")
     from_files = lines.run_era_means_job(read_lines(spark, str(drop / "*.csv")), str(tmp_path / "o1"))
+    import gzip
+    gz = tmp_path / "gz"
+    gz.mkdir()
+    for path in drop.iterdir():
+        (gz / (path.name + ".gz")).write_bytes(gzip.compress(path.read_bytes()))
+    from_gzip = lines.run_era_means_files(spark, str(gz / "*"), str(tmp_path / "o3"), glob="*_data.csv.gz")
+    assert not diff_rows(from_gzip.result.collect(), from_files.result.collect())
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        lines.run_era_means_files(spark, str(tmp_path / "nothing" / "*.csv"), str(tmp_path / "o4"))
     unique = spark.createDataFrame([(f"x/{n}", k, v) for n, d in by_file.items() for k, v in d.items()],
                                    "file_path string, line_no bigint, value string")
     from_table = lines.run_era_means_job(unique, str(tmp_path / "o2"))
