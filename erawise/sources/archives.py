@@ -5,6 +5,11 @@ inside the task that holds it and emits its members' lines in bounded batches;
 everything after that (parsing, counting, averaging) is Spark SQL.  An
 archive that does not open as a zip yields no lines and is listed as
 unreadable.  Source archives are only read.
+
+Memory stays bounded: Spark hands the Python step its input in Arrow batches
+capped by ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MiB by default,
+at least one archive), and lines leave in batches of ``BATCH_LINES``.
+``binaryFile`` reads archives up to 2 GiB each.
 """
 
 from __future__ import annotations
