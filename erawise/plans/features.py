@@ -51,6 +51,15 @@ def data_type_mean_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mean_vectors(feature_rows(spark, tables_dir), ["data_type"])
 
 
+def era_split_mean_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Element-wise mean of all features per era and data split: ``era, data_type, rows, means``.
+
+    Puts the training and validation rows of an era side by side; one
+    aggregate keyed by both columns, partial sums before its one exchange.
+    """
+    return mean_vectors(feature_rows(spark, tables_dir), ["era", "data_type"])
+
+
 def id_mean_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Element-wise mean of all features per record id: ``id, rows, means``.
 
