@@ -117,17 +117,27 @@ def start_era_means(stream: DataFrame, table_dir: str, checkpoint: str,
     return _start(current, "live_era_means", checkpoint, upsert, "update", trigger)
 
 
-def _latest_snapshot(spark: SparkSession, snapshots: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot (optionally older than batch ``before``), or None."""
+def _snapshot_ids(spark: SparkSession, snapshots: str) -> list[int]:
+    """Batch ids of the snapshots written so far, from the folder names alone."""
     if not path_exists(spark, snapshots):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(snapshots)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{_BATCH}="
+    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    return [int(name[len(prefix):]) for name in names if name.startswith(prefix)]
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str, before: int | None = None) -> DataFrame | None:
+    """The newest snapshot (optionally older than batch ``before``), or None.
+
+    Only the chosen snapshot's folder is read; older ones are found by name.
+    """
+    ids = [i for i in _snapshot_ids(spark, snapshots) if before is None or i < before]
+    if not ids:
         return None
-    table = spark.read.parquet(snapshots)
-    if before is not None:
-        table = table.where(F.col(_BATCH) < before)
-    latest = table.agg(F.max(_BATCH)).first()[0]
-    if latest is None:
-        return None
-    return table.where(F.col(_BATCH) == latest).drop(_BATCH)
+    return spark.read.parquet(f"{snapshots}/{_BATCH}={max(ids)}")
 
 
 def read_era_means(spark: SparkSession, table_dir: str) -> DataFrame:
