@@ -11,7 +11,9 @@ bounds the state by the arrival rate rather than the stream's whole history.
 
 Outputs are written from ``foreachBatch`` into folders keyed by the batch id
 with dynamic partition overwrite: when a batch is replayed after a failure
-it rewrites exactly its own files, so nothing is lost or written twice.
+it rewrites exactly its own files, so nothing is lost or written twice.  A
+batch with nothing to write (such as one that only advances the watermark)
+writes nothing.
 """
 
 from __future__ import annotations
@@ -68,6 +70,8 @@ def start_records_ingest(stream: DataFrame, records_dir: str, quarantine_dir: st
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn(_BATCH, F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if batch.isEmpty():
+                return
             _overwrite(rec.accepted(batch).drop("value")).partitionBy(_BATCH).parquet(records_dir)
             _overwrite(rec.rejected(batch).select("msg_id", "value", "reason", _BATCH)) \
                 .partitionBy(_BATCH).parquet(quarantine_dir)
@@ -108,11 +112,17 @@ def start_era_means(stream: DataFrame, table_dir: str, checkpoint: str,
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = _latest_snapshot(spark, snapshots, before=batch_id)
-        merged = changed
-        if previous is not None:
-            merged = previous.join(changed.select("era"), "era", "left_anti").unionByName(changed)
-        _overwrite(merged.withColumn(_BATCH, F.lit(batch_id))).partitionBy(_BATCH).parquet(snapshots)
+        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if changed.isEmpty():
+                return
+            previous = _latest_snapshot(spark, snapshots, before=batch_id)
+            merged = changed
+            if previous is not None:
+                merged = previous.join(changed.select("era"), "era", "left_anti").unionByName(changed)
+            _overwrite(merged.withColumn(_BATCH, F.lit(batch_id))).partitionBy(_BATCH).parquet(snapshots)
+        finally:
+            changed.unpersist()
 
     return _start(current, "live_era_means", checkpoint, upsert, "update", trigger)
 
@@ -181,6 +191,8 @@ def start_window_report(stream: DataFrame, out_dir: str, checkpoint: str,
         rows = rows.select("window_start", "window_end", "window_label", "era", "lines", "means")
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if rows.isEmpty():
+                return
             _overwrite(rows.withColumn(_BATCH, F.lit(batch_id))).partitionBy(_BATCH) \
                 .parquet(f"{out_dir}/table")
             lines = rows.select(
@@ -224,6 +236,8 @@ def start_line_archive(stream: DataFrame, out_dir: str, checkpoint: str,
         rows = rows.withColumn("shard", shard_column(F.col("msg_id"), SHARDS)) \
             .withColumn("batch", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if rows.isEmpty():
+                return
             lines = rows.select("value", F.unix_millis("window_start").alias("window_start_ms"),
                                 "window_label", "shard", "batch")
             _overwrite(lines.repartition("window_start_ms", "shard").drop("shard")) \
