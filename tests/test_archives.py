@@ -1,9 +1,7 @@
 import io
-import math
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from erawise.plans import drops
 from erawise.plans.lines import read_accepted, read_rejected
