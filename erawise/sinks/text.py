@@ -32,6 +32,23 @@ def report_lines(rows: DataFrame, fields: Mapping[str, Column], out: str = "line
     return rows.withColumn(out, labelled_line(fields))
 
 
+def write_report(rows: DataFrame, fields: Mapping[str, Column], path: str, windowed: bool = False,
+                 shard: Column | None = None, shards: int = SHARDS, mode: str = "errorifexists") -> None:
+    """Render ``label: value, ...`` lines from ``fields`` and write them as text.
+
+    With ``windowed`` the rows must carry ``window_start`` and
+    ``window_label`` (see ``erawise.plans.live.with_window``) and go to
+    ``write_windowed``, shard chosen by ``shard`` (default: a hash of the
+    line); otherwise they go to ``write_lines``.
+    """
+    lines = report_lines(rows, fields, out="line")
+    if not windowed:
+        write_lines(lines, path, mode=mode)
+        return
+    write_windowed(lines, path, shard if shard is not None else shard_column(F.col("line"), shards),
+                   shards=shards, mode=mode)
+
+
 def shard_column(key: Column, shards: int = SHARDS) -> Column:
     """Stable shard number in ``[0, shards)`` from a hash of ``key``."""
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")

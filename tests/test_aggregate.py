@@ -87,3 +87,27 @@ def test_key_names_are_exact(spark, tables):
                          ("", "id"), ("other", "id")]:
         keyed = rec.with_key(records, name)
         assert keyed.where(F.col("key") != F.col(column)).count() == 0
+
+
+def test_era_means_plan_is_one_scan_one_split_one_exchange(spark, tables):
+    from erawise.plans import lines
+    from erawise.sources.tables import data_lines
+
+    source = data_lines(spark, tables("sf0.01"))
+    means = lines.era_means(rec.parse_lines(lines.data_files(source)))
+    means.collect()
+    plan = means._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("+- == Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning(era") == 1
+    assert final.count("Exchange ") == 1
+    assert final.count("FileScan parquet") == 1
+    assert final.count("split(rtrim(") == 1
+    assert "PythonUDF" not in plan and "ArrowEval" not in plan and "BatchEvalPython" not in plan
+
+
+def test_repartitioning_moves_means_only_within_rounding(spark, tables):
+    records = feature_rows(spark, tables("sf0.01"))
+    base = mean_vectors(records, ["era"]).collect()
+    for parts in (1, 7, 31):
+        again = mean_vectors(records.repartition(parts), ["era"]).collect()
+        assert not diff_rows(again, base)

@@ -128,3 +128,19 @@ def test_split_count_lines(spark, tables):
     counts = features.split_counts(feature_rows(spark, tables("odd"))).collect()
     for r in counts:
         assert r.line == f"era: {r.era}, data_type: {r.data_type}, rows: {r.rows}"
+
+
+def test_write_report_plain_and_windowed(spark, tables, tmp_path):
+    from erawise.sinks.text import write_report
+
+    rows = live.with_window(live_lines(spark, tables("sf0.001")).dropDuplicates(["msg_id"]))
+    fields = {"msg_id": F.col("msg_id"), "source": F.col("source")}
+    write_report(rows, fields, str(tmp_path / "plain"))
+    plain = [r.value for r in spark.read.text(str(tmp_path / "plain")).collect()]
+    assert len(plain) == rows.count() and all(p.startswith("msg_id: ") and ", source: " in p for p in plain)
+    write_report(rows, fields, str(tmp_path / "windowed"), windowed=True)
+    windows = list((tmp_path / "windowed").glob("window_start_ms=*/window_label=*"))
+    assert len(windows) == rows.select("window_start").distinct().count()
+    assert all(sorted(p.name for p in w.iterdir()) == ["shard=0", "shard=1", "shard=2"] for w in windows)
+    with pytest.raises(ValueError):
+        write_report(rows.drop("window_label"), fields, str(tmp_path / "bad"), windowed=True)
