@@ -12,16 +12,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(frame: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Spread a batch input over at least ``minimum`` tasks (default: all cores).
+    """Deal a batch input over ``minimum`` tasks (default: all cores) when it
+    would leave most of them idle.
 
     A table stored as one row group, or a handful of large archives, scans as
     one task; the line parse after it is CPU-bound, so such input is dealt
-    round-robin over the cores first.  Input that already has that many
-    partitions, as any large table does, is returned unchanged, with no
-    shuffle added.
+    round-robin over the cores first.  Input with at least half as many
+    partitions as cores, as any large table has, is returned unchanged, with
+    no shuffle added.
     """
     minimum = minimum or frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= minimum:
+    if 2 * frame.rdd.getNumPartitions() >= minimum:
         return frame
     return frame.repartition(minimum)
 
