@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # Most significant digits a double can need to round-trip.
 _MAX_DIGITS = 17
 
+# Smallest positive normal double; below it precision shrinks.
+_MIN_NORMAL = 2.2250738585072014e-308
+
 # Label zone for window bounds, and their layout.
 LABEL_ZONE = "America/Los_Angeles"
 LABEL_LAYOUT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -28,14 +31,22 @@ LABEL_LAYOUT = "yyyy-MM-dd HH:mm:ss.SSS"
 def _shortest_scientific(x: Column) -> Column:
     """``d.ddde±nn`` text of a finite, non-zero double with the shortest digits.
 
-    Decimals of 15 significant digits are spaced wider than doubles, so if any
-    decimal of 15 or fewer digits reads back as ``x``, the 15-digit rounding of
-    ``x`` is that decimal padded with zeros (stripped later).  Otherwise 16
-    digits may do, and 17 always do.
+    Decimals of 15 significant digits are spaced wider than normal doubles, so
+    if any decimal of 15 or fewer digits reads back as ``x``, the 15-digit
+    rounding of ``x`` is that decimal padded with zeros (stripped later).
+    Otherwise 16 digits may do, and 17 always do.
     """
     rounded = [F.format_string(f"%.{digits - 1}e", x) for digits in (15, 16)]
     checked = [F.when(text.try_cast("double") == x, text) for text in rounded]
-    return F.coalesce(*checked, F.format_string("%.16e", x))
+    normal = F.coalesce(*checked, F.format_string("%.16e", x))
+    return F.when(F.abs(x) < F.lit(_MIN_NORMAL), _shortest_subnormal(x)).otherwise(normal)
+
+
+def _shortest_subnormal(x: Column) -> Column:
+    """Subnormals carry fewer digits, so every precision is tried, shortest first."""
+    texts = F.transform(F.sequence(F.lit(0), F.lit(_MAX_DIGITS - 1)), lambda p: F.call_function(
+        "format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("e")), x))
+    return F.filter(texts, lambda t: t.try_cast("double") == x)[0]
 
 
 def java_double_string(x: Column) -> Column:

@@ -2,6 +2,8 @@ import math
 import random
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from erawise.functions.format import (bracketed, csv_line, java_double_string, labelled_line,
@@ -31,7 +33,8 @@ def java_text(x: float) -> str:
 def test_numbers_print_like_java_with_shortest_digits(spark):
     rng = random.Random(7)
     values = [1e-4, 1e7, 1.0e23, 2e23, 2.82879384806159e17, 0.1 + 0.2, 1e-3, 9999999.999999998,
-              123.0, -2.5e-7, 1.7976931348623157e308, 0.0, -0.0, math.nan, math.inf, -math.inf]
+              123.0, -2.5e-7, 1.7976931348623157e308, 0.0, -0.0, math.nan, math.inf, -math.inf,
+              5e-324, 1e-320, -3.5e-315, 2.2250738585072014e-308, 2.225073858507201e-308]
     for _ in range(3000):
         q = sum(rng.randint(-8, 8) for _ in range(rng.randint(1, 40))) / 4.0
         values.append(q / rng.randint(1, 5000) * rng.choice([1, 1e-5, 1e9, -3.3, 1e-300, 1e300]))
@@ -69,3 +72,12 @@ def test_window_labels_follow_pacific_daylight_saving(spark):
         "out-2024-11-03 01:00:00.000-2024-11-03 01:30:00.000",
         "out-2024-11-03 01:00:00.000-2024-11-03 01:30:00.000",
     ]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.floats(width=64), min_size=50, max_size=200))
+def test_any_double_prints_like_java(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", java_double_string(F.col("x")).alias("s")).collect()
+    bad = [(r.x, r.s, java_text(r.x)) for r in rows if r.s != java_text(r.x)]
+    assert not bad, bad[:5]
