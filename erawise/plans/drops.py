@@ -97,6 +97,22 @@ def drop_era_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   fresh_dir(spark, "drop_era_means")).result
 
 
+def member_era_means(spark: SparkSession, entries: str) -> DataFrame:
+    """Mean vectors per archive, data member and era: ``archive, member, era, lines, means``.
+
+    Puts a drop's training and tournament files side by side; one aggregate
+    over the unpacked lines.
+    """
+    parsed = rec.parse_lines(data_member_lines(spark, entries), keep=["archive", "member"])
+    return mean_vectors(rec.accepted(parsed), ["archive", "member", "era"], count_name="lines", guard=False)
+
+
+def drop_member_era_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpack the drops, then mean vectors per archive, data member and era."""
+    entries = unpack(dataset_drops(spark, tables_dir), fresh_dir(spark, "drop_entries"))
+    return member_era_means(spark, entries)
+
+
 def reject_summary(spark: SparkSession, entries: str) -> DataFrame:
     """Per data member of each readable archive: lines, accepted and rejects by reason.
 

@@ -124,3 +124,18 @@ def test_drop_ingest_job_splits_lines(spark, drop_rows, tmp_path):
     assert records.columns == ["archive", "member", "line_no", "id", "era", "data_type", "features", "target"]
     assert set(quarantine.columns) == {"archive", "member", "line_no", "value", "reason"}
     assert quarantine.count() == job.metrics["rejected"]
+
+
+def test_member_era_means_against_brute_force(spark, drop_rows, tmp_path):
+    sums = {}
+    for archive, member, _, value in brute_lines(drop_rows.collect()):
+        if not member.endswith("_data.csv"):
+            continue
+        record = parse(value)
+        if record[5] is None:
+            key = (archive, member, record[1])
+            n, vec = sums.get(key, (0, [0.0] * 50))
+            sums[key] = (n + 1, [a + b for a, b in zip(vec, record[3])])
+    expected = [(a, m, e, n, [v / n for v in vec]) for (a, m, e), (n, vec) in sums.items()]
+    got = drops.member_era_means(spark, drops.unpack(drop_rows, str(tmp_path / "e"))).collect()
+    assert not diff_rows(got, expected)

@@ -144,3 +144,12 @@ def test_write_report_plain_and_windowed(spark, tables, tmp_path):
     assert all(sorted(p.name for p in w.iterdir()) == ["shard=0", "shard=1", "shard=2"] for w in windows)
     with pytest.raises(ValueError):
         write_report(rows.drop("window_label"), fields, str(tmp_path / "bad"), windowed=True)
+
+
+def test_spread_deals_only_inputs_that_leave_cores_idle(spark, tables):
+    from erawise.sources.tables import spread
+
+    one = data_lines(spark, tables("sf0.001")).coalesce(1)
+    assert spread(one, 8).rdd.getNumPartitions() == 8
+    many = one.repartition(6)
+    assert spread(many, 8) is many
