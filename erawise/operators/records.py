@@ -17,7 +17,6 @@ from erawise import N_FEATURES
 from erawise.functions.parse import feature_values, line_fields, parse_fields
 
 RECORD_COLUMNS = ("id", "era", "data_type", "features", "target")
-PARSED_COLUMNS = RECORD_COLUMNS + ("reason",)
 
 _FIELDS = "__fields"
 _VALUES = "__values"
@@ -91,21 +90,3 @@ def key_feature(records: DataFrame, key_name: str, index: int,
     """Project each record to ``(key, value)``: its grouping key and one feature."""
     return records.select(key_column(key_name).alias("key"),
                           feature_at(index, n_features=n_features).alias("value"))
-
-
-def data_file_rows(lines: DataFrame, path: str = "file_path",
-                   suffix: str = "_data.csv") -> DataFrame:
-    """Rows of files whose last path segment ends in ``suffix`` (case-sensitive).
-
-    A suffix without a slash can only end the last segment, so a plain
-    ``endswith`` on the path says the same and reaches the scan as a pushed
-    filter.
-    """
-    if "/" in suffix:
-        raise ValueError("suffix must not contain a slash")
-    return lines.where(F.col(path).endswith(suffix))
-
-
-def file_name_is(path: Column, name: str) -> Column:
-    """True where the last segment of ``path`` is exactly ``name``."""
-    return F.substring_index(path, "/", -1) == F.lit(name)
