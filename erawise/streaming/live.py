@@ -108,11 +108,16 @@ def start_era_means(stream: DataFrame, table_dir: str, checkpoint: str,
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = _latest_snapshot(spark, snapshots, before=batch_id)
-        merged = changed
-        if previous is not None:
-            merged = previous.join(changed.select("era"), "era", "left_anti").unionByName(changed)
-        _overwrite(merged.withColumn(_BATCH, F.lit(batch_id))).partitionBy(_BATCH).parquet(snapshots)
+        # The changed rows feed both sides of the merge; compute the batch once.
+        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            previous = _latest_snapshot(spark, snapshots, before=batch_id)
+            merged = changed
+            if previous is not None:
+                merged = previous.join(changed.select("era"), "era", "left_anti").unionByName(changed)
+            _overwrite(merged.withColumn(_BATCH, F.lit(batch_id))).partitionBy(_BATCH).parquet(snapshots)
+        finally:
+            changed.unpersist()
 
     return _start(current, "live_era_means", checkpoint, upsert, "update", trigger)
 
