@@ -38,10 +38,26 @@ _BATCH = "batch_id"
 
 
 def _start(frame: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFrame, int], None],
-           output_mode: str, trigger: dict | None) -> StreamingQuery:
+           output_mode: str, trigger: dict | None, state_partitions: int | None) -> StreamingQuery:
+    """Start a foreachBatch query.
+
+    ``state_partitions`` sets the number of state (and shuffle) partitions the
+    query is created with; a query copies the session's settings when it
+    starts, so the session's own value is restored right after.  A restart
+    from a checkpoint keeps the count the checkpoint was created with.
+    """
     writer = (frame.writeStream.queryName(name).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint).foreachBatch(handler))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+              .option("checkpointLocation", checkpoint).foreachBatch(handler)
+              .trigger(**(trigger or {"availableNow": True})))
+    if state_partitions is None:
+        return writer.start()
+    conf = frame.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _overwrite(frame: DataFrame):
@@ -57,7 +73,8 @@ def unique_messages(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> Dat
 
 def start_records_ingest(stream: DataFrame, records_dir: str, quarantine_dir: str,
                          checkpoint: str, trigger: dict | None = None,
-                         horizon: str = REDELIVERY_HORIZON) -> StreamingQuery:
+                         horizon: str = REDELIVERY_HORIZON,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Parse live messages into an appended records table and a quarantine.
 
     Records hold ``msg_id, event_time, ingest_time, source`` and the parsed
@@ -74,7 +91,7 @@ def start_records_ingest(stream: DataFrame, records_dir: str, quarantine_dir: st
         finally:
             batch.unpersist()
 
-    return _start(parsed, "live_records_ingest", checkpoint, write, "append", trigger)
+    return _start(parsed, "live_records_ingest", checkpoint, write, "append", trigger, state_partitions)
 
 
 def read_records(spark: SparkSession, records_dir: str) -> DataFrame:
@@ -91,7 +108,7 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 def start_era_means(stream: DataFrame, table_dir: str, checkpoint: str,
                     trigger: dict | None = None, horizon: str = REDELIVERY_HORIZON,
-                    n_features: int = N_FEATURES) -> StreamingQuery:
+                    n_features: int = N_FEATURES, state_partitions: int | None = None) -> StreamingQuery:
     """Keep per-era feature means of accepted messages current in a table.
 
     Running sums per era live in the streaming state; each micro-batch emits
@@ -119,7 +136,7 @@ def start_era_means(stream: DataFrame, table_dir: str, checkpoint: str,
         finally:
             changed.unpersist()
 
-    return _start(current, "live_era_means", checkpoint, upsert, "update", trigger)
+    return _start(current, "live_era_means", checkpoint, upsert, "update", trigger, state_partitions)
 
 
 def _snapshot_ids(spark: SparkSession, snapshots: str) -> list[int]:
@@ -157,7 +174,7 @@ def read_era_means(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_window_report(stream: DataFrame, out_dir: str, checkpoint: str,
                         trigger: dict | None = None, final_after: str = FINAL_AFTER,
-                        n_features: int = N_FEATURES) -> StreamingQuery:
+                        n_features: int = N_FEATURES, state_partitions: int | None = None) -> StreamingQuery:
     """Per one-day window and era, the mean vector of accepted messages.
 
     A window is final once an event time ``final_after`` past its end has been
@@ -198,7 +215,7 @@ def start_window_report(stream: DataFrame, out_dir: str, checkpoint: str,
         finally:
             rows.unpersist()
 
-    return _start(report, "live_window_report", checkpoint, write, "append", trigger)
+    return _start(report, "live_window_report", checkpoint, write, "append", trigger, state_partitions)
 
 
 def read_window_report(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -209,7 +226,8 @@ def read_window_report(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- raw line archive -------------------------------------------------------
 
 def start_line_archive(stream: DataFrame, out_dir: str, checkpoint: str,
-                       trigger: dict | None = None, horizon: str = REDELIVERY_HORIZON) -> StreamingQuery:
+                       trigger: dict | None = None, horizon: str = REDELIVERY_HORIZON,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Archive raw lines by one-day event-time window, late ones included.
 
     Each micro-batch appends its lines under ``<out_dir>/lines/window_start_ms=
@@ -238,7 +256,7 @@ def start_line_archive(stream: DataFrame, out_dir: str, checkpoint: str,
         finally:
             rows.unpersist()
 
-    return _start(archived, "live_line_archive", checkpoint, write, "append", trigger)
+    return _start(archived, "live_line_archive", checkpoint, write, "append", trigger, state_partitions)
 
 
 def read_line_archive(spark: SparkSession, out_dir: str) -> DataFrame:
