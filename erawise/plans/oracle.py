@@ -18,15 +18,19 @@ def _pieces() -> dict[str, str]:
     return {p.stem.lstrip("_"): p.read_text() for p in _SQL_DIR.glob("_*.sql")}
 
 
+def expand(text: str) -> str:
+    """Splice the shared pieces (``{line_rule}``, ...) into one SQL text."""
+    for name, piece in _pieces().items():
+        text = text.replace("{" + name + "}", piece.strip())
+    return text
+
+
+def sql_files(folder: Path) -> dict[str, str]:
+    """``{file stem: expanded SQL}`` for the ``*.sql`` files of a folder (pieces excluded)."""
+    return {path.stem: expand(path.read_text())
+            for path in sorted(folder.glob("*.sql")) if not path.name.startswith("_")}
+
+
 def oracle_queries() -> dict[str, str]:
-    """``{query name: DuckDB SQL}`` for every query with reference SQL."""
-    pieces = _pieces()
-    out = {}
-    for path in sorted(_SQL_DIR.glob("*.sql")):
-        if path.name.startswith("_"):
-            continue
-        text = path.read_text()
-        for name, piece in pieces.items():
-            text = text.replace("{" + name + "}", piece.strip())
-        out[path.stem] = text
-    return out
+    """``{query name: DuckDB SQL}`` for every library query with reference SQL."""
+    return sql_files(_SQL_DIR)
