@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from erawise.functions.format import csv_line
 from erawise.operators import records as rec
 from erawise.operators.aggregate import mean_vectors
 from erawise.plans.lines import (JobResult, observe_rejects, outcome_counts, read_accepted,
-                                 write_outcomes)
+                                 read_metrics, write_outcomes)
 from erawise.session import fresh_dir
 from erawise.sources.archives import LINE, MEMBER, UNREADABLE, archive_entries, is_data_member
 from erawise.sources.tables import dataset_drops, spread
@@ -24,6 +25,13 @@ from erawise.sources.tables import dataset_drops, spread
 _MEMBER_KEYS = ("archive", "member", "line_no")
 
 
+# The unpacked table as written: entry columns, then the ``kind`` partition.
+ENTRY_TABLE_SCHEMA = StructType([
+    StructField("archive", StringType()), StructField("member", StringType()),
+    StructField("line_no", LongType()), StructField("value", StringType()),
+    StructField("size", LongType()), StructField("kind", StringType())])
+
+
 def unpack(drops: DataFrame, path: str) -> str:
     """Write every archive's entries once, partitioned by ``kind``; return ``path``.
 
@@ -36,7 +44,7 @@ def unpack(drops: DataFrame, path: str) -> str:
 
 def unpacked(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """One kind of entry (``line``, ``member`` or ``unreadable``) of an unpacked table."""
-    entries = spark.read.parquet(path).where(F.col("kind") == kind)
+    entries = spark.read.schema(ENTRY_TABLE_SCHEMA).parquet(path).where(F.col("kind") == kind)
     if kind == LINE:
         return entries.select("archive", "member", "line_no", "value")
     if kind == MEMBER:
@@ -83,12 +91,12 @@ def run_drop_era_means_job(drops: DataFrame, out_dir: str) -> JobResult:
     means = mean_vectors(rec.accepted(parsed), ["archive", "era"], count_name="lines", guard=False)
     table = f"{out_dir}/table"
     means.write.parquet(table)
-    result = spark.read.parquet(table)
+    result = spark.read.schema(means.schema).parquet(table)
     (result.select("archive", csv_line(F.col("era"), F.col("means")).alias("value"))
         .repartition("archive")
         .write.partitionBy("archive").text(f"{out_dir}/lines"))
     return JobResult(result, {"table": table, "lines": f"{out_dir}/lines",
-                              "unreadable": f"{entries}/kind={UNREADABLE}"}, dict(observation.get))
+                              "unreadable": f"{entries}/kind={UNREADABLE}"}, read_metrics(observation))
 
 
 def drop_era_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,11 +157,11 @@ def run_drop_ingest_job(drops: DataFrame, out_dir: str) -> JobResult:
         rec.parse_lines(data_member_lines(spark, entries), keep=_MEMBER_KEYS + ("value",)),
         "drop_parse_errors")
     table = f"{out_dir}/parsed"
-    write_outcomes(parsed, table, _MEMBER_KEYS)
-    return JobResult(read_accepted(spark, table, _MEMBER_KEYS),
+    schema = write_outcomes(parsed, table, _MEMBER_KEYS)
+    return JobResult(read_accepted(spark, table, _MEMBER_KEYS, schema),
                      {"records": f"{table}/outcome=accepted", "quarantine": f"{table}/outcome=rejected",
                       "parsed": table, "unreadable": f"{entries}/kind={UNREADABLE}"},
-                     dict(observation.get))
+                     read_metrics(observation))
 
 
 def drop_records_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,7 +106,8 @@ def split_counts(records: DataFrame) -> DataFrame:
 def labelled_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the labelled per-era, per-split counts as text; return them as a table."""
     table = fresh_dir(spark, "split_counts")
-    split_counts(feature_rows(spark, tables_dir)).write.parquet(table)
-    result = spark.read.parquet(table)
+    counts = split_counts(feature_rows(spark, tables_dir))
+    counts.write.parquet(table)
+    result = spark.read.schema(counts.schema).parquet(table)
     write_lines(result, fresh_dir(spark, "split_count_lines"))
     return result

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erawise import N_FEATURES
 from erawise.functions.format import bracketed, csv_line, labelled_line
@@ -63,6 +65,20 @@ def observe_rejects(parsed: DataFrame, name: str) -> tuple[DataFrame, Observatio
     return observed, observation
 
 
+def read_metrics(observation: Observation, names: tuple[str, ...] = ("lines", "rejected")) -> dict[str, int]:
+    """The observed metrics of a finished job.
+
+    When the observed input is empty, adaptive execution can drop the whole
+    subtree, metrics included; that reads as zero for every metric.
+    """
+    try:
+        return dict(observation.get)
+    except Py4JJavaError as error:
+        if "AssertionError" not in str(error):
+            raise
+        return {name: 0 for name in names}
+
+
 def era_means(parsed: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     """Per-era mean vectors of the accepted rows of a parsed table: ``era, lines, means``."""
     return mean_vectors(rec.accepted(parsed), ["era"], n_features=n_features,
@@ -144,9 +160,9 @@ def run_era_means_job(lines: DataFrame, output: str, glob: str = DATA_FILE_GLOB,
     means = era_means(parsed).select("era", "means")
     table = result_dir or fresh_dir(spark, "era_means")
     means.write.parquet(table)
-    result = spark.read.parquet(table)
+    result = spark.read.schema(means.schema).parquet(table)
     write_lines(result.select(csv_line(F.col("era"), F.col("means")).alias("line")), output)
-    return JobResult(result, {"lines": output, "table": table}, dict(observation.get))
+    return JobResult(result, {"lines": output, "table": table}, read_metrics(observation))
 
 
 def run_era_means_files(spark: SparkSession, input_pattern: str, output: str,
@@ -184,10 +200,11 @@ def run_era_report_job(lines: DataFrame, output: str, glob: str = DATA_FILE_GLOB
     spark = lines.sparkSession
     parsed, observation = observe_rejects(rec.parse_lines(spread(data_files(lines, glob))), "parse_errors")
     table = result_dir or fresh_dir(spark, "era_report")
-    era_report(era_means(parsed).select("era", "means")).write.parquet(table)
-    result = spark.read.parquet(table)
+    report = era_report(era_means(parsed).select("era", "means"))
+    report.write.parquet(table)
+    result = spark.read.schema(report.schema).parquet(table)
     write_lines(result, output)
-    return JobResult(result, {"lines": output, "table": table}, dict(observation.get))
+    return JobResult(result, {"lines": output, "table": table}, read_metrics(observation))
 
 
 def era_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +215,7 @@ def era_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 OUTCOME = "outcome"
 
 
-def write_outcomes(parsed: DataFrame, path: str, keep: tuple[str, ...]) -> None:
+def write_outcomes(parsed: DataFrame, path: str, keep: tuple[str, ...]) -> StructType:
     """Write parsed lines once, as a table partitioned by ``outcome``.
 
     ``outcome=accepted`` holds the typed records, ``outcome=rejected`` the
@@ -209,19 +226,29 @@ def write_outcomes(parsed: DataFrame, path: str, keep: tuple[str, ...]) -> None:
     good = F.col("reason").isNull()
     outcome = F.when(good, F.lit("accepted")).otherwise(F.lit("rejected"))
     record = [F.when(good, F.col(c)).alias(c) for c in rec.RECORD_COLUMNS]
-    parsed.select(*keep, *record, F.when(~good, F.col("value")).alias("value"), "reason",
-                  outcome.alias(OUTCOME)).write.partitionBy(OUTCOME).parquet(path)
+    table = parsed.select(*keep, *record, F.when(~good, F.col("value")).alias("value"), "reason",
+                          outcome.alias(OUTCOME))
+    table.write.partitionBy(OUTCOME).parquet(path)
+    return table.schema
+
+
+def _read(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """A written table, read with its known schema when given (an empty
+    partitioned table has no files to take one from)."""
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
 
-def read_accepted(spark: SparkSession, path: str, keep: tuple[str, ...]) -> DataFrame:
+def read_accepted(spark: SparkSession, path: str, keep: tuple[str, ...],
+                  schema: StructType | None = None) -> DataFrame:
     """The typed records of a table written by ``write_outcomes``."""
-    table = spark.read.parquet(path)
+    table = _read(spark, path, schema)
     return table.where(F.col(OUTCOME) == "accepted").select(*keep, *rec.RECORD_COLUMNS)
 
 
-def read_rejected(spark: SparkSession, path: str, keep: tuple[str, ...]) -> DataFrame:
+def read_rejected(spark: SparkSession, path: str, keep: tuple[str, ...],
+                  schema: StructType | None = None) -> DataFrame:
     """The quarantined lines of a table written by ``write_outcomes``."""
-    table = spark.read.parquet(path)
+    table = _read(spark, path, schema)
     return table.where(F.col(OUTCOME) == "rejected").select(*keep, "value", "reason")
 
 
@@ -242,13 +269,13 @@ def run_parse_quarantine_job(lines: DataFrame, out_dir: str, glob: str = DATA_FI
         rec.parse_lines(spread(data_files(lines, glob, path=group[0])), keep=keep + ("value",)),
         "parse_errors")
     table = f"{out_dir}/parsed"
-    write_outcomes(parsed, table, keep)
-    spark.read.parquet(table).select(*group, "reason").groupBy(*group) \
-        .agg(*outcome_counts()).write.parquet(f"{out_dir}/counts")
-    return JobResult(spark.read.parquet(f"{out_dir}/counts"),
+    schema = write_outcomes(parsed, table, keep)
+    counts = _read(spark, table, schema).select(*group, "reason").groupBy(*group).agg(*outcome_counts())
+    counts.write.parquet(f"{out_dir}/counts")
+    return JobResult(spark.read.schema(counts.schema).parquet(f"{out_dir}/counts"),
                      {"records": f"{table}/{OUTCOME}=accepted",
                       "quarantine": f"{table}/{OUTCOME}=rejected", "parsed": table,
-                      "counts": f"{out_dir}/counts"}, dict(observation.get))
+                      "counts": f"{out_dir}/counts"}, read_metrics(observation))
 
 
 def parse_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,3 +153,21 @@ def test_spread_deals_only_inputs_that_leave_cores_idle(spark, tables):
     assert spread(one, 8).rdd.getNumPartitions() == 8
     many = one.repartition(6)
     assert spread(many, 8) is many
+
+
+def test_jobs_accept_empty_input(spark, tables, tmp_path):
+    from erawise.plans import drops
+    from erawise.sources.tables import dataset_drops
+
+    folder = tables("sf0.001")
+    no_lines = data_lines(spark, folder).where("false")
+    report = lines.run_era_report_job(no_lines, str(tmp_path / "report"))
+    assert report.result.count() == 0 and report.metrics == {"lines": 0, "rejected": 0}
+    quarantine = lines.run_parse_quarantine_job(no_lines, str(tmp_path / "quarantine"))
+    assert quarantine.result.count() == 0
+    no_messages = live_lines(spark, folder).where("false")
+    assert live.run_window_report_job(no_messages, str(tmp_path / "window")).result.count() == 0
+    assert live.run_line_archive_job(no_messages, str(tmp_path / "archive")).result.count() == 0
+    no_drops = dataset_drops(spark, folder).where("false")
+    assert drops.run_drop_ingest_job(no_drops, str(tmp_path / "ingest")).result.count() == 0
+    assert drops.run_drop_era_means_job(no_drops, str(tmp_path / "drop_means")).result.count() == 0
