@@ -1,0 +1 @@
+"""Column expressions: the dataset line rule, number and report text, path globs."""

@@ -1,0 +1 @@
+"""Readers: Parquet tables, text files by glob, zipped dataset drops."""
