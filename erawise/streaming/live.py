@@ -22,6 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 from erawise import N_FEATURES
 from erawise.functions.format import window_label
@@ -37,6 +39,33 @@ MESSAGE_COLUMNS = ("msg_id", "event_time", "ingest_time", "source")
 _BATCH = "batch_id"
 
 
+def _schema(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in fields])
+
+
+# Output tables as the jobs write them (partition columns last).
+RECORDS_SCHEMA = _schema(
+    ("msg_id", LongType()), ("event_time", TimestampType()), ("ingest_time", TimestampType()),
+    ("source", StringType()), ("id", StringType()), ("era", StringType()), ("data_type", StringType()),
+    ("features", ArrayType(DoubleType())), ("target", IntegerType()), (_BATCH, IntegerType()))
+QUARANTINE_SCHEMA = _schema(("msg_id", LongType()), ("value", StringType()), ("reason", StringType()),
+                            (_BATCH, IntegerType()))
+ERA_MEANS_SCHEMA = _schema(("era", StringType()), ("lines", LongType()), ("means", ArrayType(DoubleType())))
+REPORT_SCHEMA = _schema(
+    ("window_start", TimestampType()), ("window_end", TimestampType()), ("window_label", StringType()),
+    ("era", StringType()), ("lines", LongType()), ("means", ArrayType(DoubleType())), (_BATCH, IntegerType()))
+MANIFEST_SCHEMA = _schema(
+    ("msg_id", LongType()), ("window_start", TimestampType()), ("window_end", TimestampType()),
+    ("window_label", StringType()), ("value", StringType()), ("shard", IntegerType()), ("batch", IntegerType()))
+
+
+def _read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream's output table; empty until the stream has written to it."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _start(frame: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFrame, int], None],
            output_mode: str, trigger: dict | None, state_partitions: int | None) -> StreamingQuery:
     """Start a foreachBatch query.
@@ -96,12 +125,12 @@ def start_records_ingest(stream: DataFrame, records_dir: str, quarantine_dir: st
 
 def read_records(spark: SparkSession, records_dir: str) -> DataFrame:
     """The ingested records table, without its batch bookkeeping."""
-    return spark.read.parquet(records_dir).drop(_BATCH)
+    return _read_output(spark, records_dir, RECORDS_SCHEMA).drop(_BATCH)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """The quarantined messages: ``msg_id, value, reason``."""
-    return spark.read.parquet(quarantine_dir).drop(_BATCH)
+    return _read_output(spark, quarantine_dir, QUARANTINE_SCHEMA).drop(_BATCH)
 
 
 # -- running per-era means --------------------------------------------------
@@ -159,14 +188,14 @@ def _latest_snapshot(spark: SparkSession, snapshots: str, before: int | None = N
     ids = [i for i in _snapshot_ids(spark, snapshots) if before is None or i < before]
     if not ids:
         return None
-    return spark.read.parquet(f"{snapshots}/{_BATCH}={max(ids)}")
+    return spark.read.schema(ERA_MEANS_SCHEMA).parquet(f"{snapshots}/{_BATCH}={max(ids)}")
 
 
 def read_era_means(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current per-era means table: ``era, lines, means``."""
     latest = _latest_snapshot(spark, f"{table_dir}/snapshots")
     if latest is None:
-        return spark.createDataFrame([], "era string, lines bigint, means array<double>")
+        return spark.createDataFrame([], ERA_MEANS_SCHEMA)
     return latest
 
 
@@ -220,7 +249,7 @@ def start_window_report(stream: DataFrame, out_dir: str, checkpoint: str,
 
 def read_window_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Typed rows of the windows written so far."""
-    return spark.read.parquet(f"{out_dir}/table").drop(_BATCH)
+    return _read_output(spark, f"{out_dir}/table", REPORT_SCHEMA).drop(_BATCH)
 
 
 # -- raw line archive -------------------------------------------------------
@@ -261,5 +290,5 @@ def start_line_archive(stream: DataFrame, out_dir: str, checkpoint: str,
 
 def read_line_archive(spark: SparkSession, out_dir: str) -> DataFrame:
     """Archived rows: ``msg_id, window_start, window_end, window_label, value``."""
-    return spark.read.parquet(f"{out_dir}/manifest").select(
+    return _read_output(spark, f"{out_dir}/manifest", MANIFEST_SCHEMA).select(
         "msg_id", "window_start", "window_end", "window_label", "value")

@@ -86,3 +86,12 @@ def test_line_archive_stream_matches_batch(spark, messages, tmp_path):
     for part in (tmp_path / "out" / "lines").rglob("part-*"):
         values += part.read_bytes().decode("utf-8").split("\n")[:-1]
     assert sorted(values) == sorted(r.value for r in expected)
+
+
+def test_stream_outputs_read_empty_before_any_write(spark, tmp_path):
+    assert jobs.read_records(spark, str(tmp_path / "r")).columns == [
+        "msg_id", "event_time", "ingest_time", "source", "id", "era", "data_type", "features", "target"]
+    assert jobs.read_quarantine(spark, str(tmp_path / "q")).count() == 0
+    assert jobs.read_era_means(spark, str(tmp_path / "m")).columns == ["era", "lines", "means"]
+    assert jobs.read_window_report(spark, str(tmp_path / "w")).count() == 0
+    assert jobs.read_line_archive(spark, str(tmp_path / "a")).count() == 0
