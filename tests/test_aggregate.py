@@ -102,6 +102,7 @@ def test_era_means_plan_is_one_scan_one_split_one_exchange(spark, tables):
     assert final.count("Exchange ") == 1
     assert final.count("FileScan parquet") == 1
     assert final.count("split(rtrim(") == 1
+    assert "partial_sum" in final and "partial_count" in final
     assert "PythonUDF" not in plan and "ArrowEval" not in plan and "BatchEvalPython" not in plan
 
 
