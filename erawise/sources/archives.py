@@ -36,19 +36,18 @@ EXAMPLE_PREFIX = "example"
 
 
 
-def _member_lines(data: bytes) -> list[str]:
-    """Lines of a member: UTF-8 text split at LF, one CR before LF removed.
+def _member_lines(stream) -> Iterator[str]:
+    """Lines of a member, read as a stream: UTF-8 text split at LF, one CR before LF removed.
 
     A last line without LF is kept; nothing follows a final LF; an empty
-    member has no lines.
+    member has no lines.  Splitting bytes at LF before decoding is exact for
+    UTF-8, whose multi-byte sequences never contain that byte, so memory stays
+    at one line however large the member.
     """
-    text = data.decode("utf-8", errors="replace")
-    if not text:
-        return []
-    parts = text.split("\n")
-    if parts[-1] == "":
-        parts.pop()
-    return [p[:-1] if p.endswith("\r") else p for p in parts]
+    for raw in stream:
+        if raw.endswith(b"\n"):
+            raw = raw[:-2] if raw.endswith(b"\r\n") else raw[:-1]
+        yield raw.decode("utf-8", errors="replace")
 
 
 def _open(content: bytes) -> zipfile.ZipFile | None:
@@ -105,13 +104,15 @@ def _entries(batches: Iterator[pa.RecordBatch], with_lines: bool = True) -> Iter
                     if not with_lines:
                         continue
                     try:
-                        lines = _member_lines(archive.read(info))
+                        with archive.open(info) as member:
+                            for number, line in enumerate(_member_lines(member), start=1):
+                                add(LINE, path, info.filename, number, line)
+                                if len(out["kind"]) >= BATCH_LINES:
+                                    yield flush()
                     except (zipfile.BadZipFile, OSError, EOFError, ValueError):
-                        continue
-                    for number, line in enumerate(lines, start=1):
-                        add(LINE, path, info.filename, number, line)
-                        if len(out["kind"]) >= BATCH_LINES:
-                            yield flush()
+                        # Corrupt part-way: the lines before the error stay,
+                        # and the member is listed as unreadable.
+                        add(UNREADABLE, path, info.filename)
             if len(out["kind"]) >= BATCH_LINES:
                 yield flush()
     if out["kind"]:
@@ -128,7 +129,8 @@ def archive_entries(drops: DataFrame) -> DataFrame:
     ``kind`` is ``line`` for each line of a non-example member (``line_no``
     from 1, ``value``), ``member`` for each non-example file entry (with its
     ``size``; empty members have no lines but are listed), and
-    ``unreadable`` for an archive whose content does not open as a zip.
+    ``unreadable`` for an archive whose content does not open as a zip (or,
+    with ``member`` set, a member found corrupt part-way through).
     ``drops`` has ``path`` and ``content`` (a binary file listing, as
     ``spark.read.format("binaryFile")`` or a table of downloads gives).  Each
     archive is read once, in the task that holds it, and its lines leave in

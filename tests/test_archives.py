@@ -139,3 +139,17 @@ def test_member_era_means_against_brute_force(spark, drop_rows, tmp_path):
     expected = [(a, m, e, n, [v / n for v in vec]) for (a, m, e), (n, vec) in sums.items()]
     got = drops.member_era_means(spark, drops.unpack(drop_rows, str(tmp_path / "e"))).collect()
     assert not diff_rows(got, expected)
+
+
+def test_member_corrupt_part_way_is_listed(spark):
+    # Made-up archive whose member data is damaged after its first bytes.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_STORED) as z:
+        z.writestr("d/training_data.csv", "first\nsecond\nthird\n")
+    data = bytearray(buf.getvalue())
+    data[data.index(b"third")] = ord("X")
+    df = spark.createDataFrame([("bad_member.zip", data)], "path string, content binary")
+    from erawise.sources.archives import archive_entries
+
+    entries = {(r.kind, r.member) for r in archive_entries(df).collect()}
+    assert ("unreadable", "d/training_data.csv") in entries
