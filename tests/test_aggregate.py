@@ -112,3 +112,22 @@ def test_repartitioning_moves_means_only_within_rounding(spark, tables):
     for parts in (1, 7, 31):
         again = mean_vectors(records.repartition(parts), ["era"]).collect()
         assert not diff_rows(again, base)
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    # Made-up records: one era holds a third of all rows, the empty id is hot too.
+    rows = []
+    for i in range(3000):
+        era = "hot" if i % 3 == 0 else f"era{i % 97}"
+        rows.append(("" if i % 5 == 0 else f"n{i}", era, "train", [float(i % 7) / 4, float(i % 11)]))
+    df = spark.createDataFrame(rows, "id string, era string, data_type string, features array<double>") \
+        .repartition(12)
+    for key in ("era", "id"):
+        expected = {}
+        for r in rows:
+            k = r[0] if key == "id" else r[1]
+            n, s0, s1 = expected.get(k, (0, 0.0, 0.0))
+            expected[k] = (n + 1, s0 + r[3][0], s1 + r[3][1])
+        want = [(k, n, [a / n, b / n]) for k, (n, a, b) in expected.items()]
+        got = mean_vectors(df, [key], n_features=2).collect()
+        assert not diff_rows(got, want)
