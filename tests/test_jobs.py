@@ -171,3 +171,16 @@ def test_jobs_accept_empty_input(spark, tables, tmp_path):
     no_drops = dataset_drops(spark, folder).where("false")
     assert drops.run_drop_ingest_job(no_drops, str(tmp_path / "ingest")).result.count() == 0
     assert drops.run_drop_era_means_job(no_drops, str(tmp_path / "drop_means")).result.count() == 0
+
+
+def test_read_lines_handles_line_endings(spark, tmp_path):
+    from erawise.sources.tables import read_lines
+
+    lines_in = ["a,b", "", "c"]
+    for name, sep, tail in [("lf", "\n", "\n"), ("crlf", "\r\n", "\r\n"), ("cr", "\r", "\r"),
+                            ("no_final", "\n", "")]:
+        folder = tmp_path / name
+        folder.mkdir()
+        (folder / "x_data.csv").write_bytes((sep.join(lines_in) + tail).encode())
+        got = [r.value for r in read_lines(spark, str(folder / "*.csv")).collect()]
+        assert got == lines_in, (name, got)
