@@ -139,7 +139,7 @@ def train_model(documents: DataFrame, labels: DataFrame, most_texts: int = 20_00
 
     At most ``most_texts`` labelled texts are used, half of them toxic if there are enough,
     chosen by a hash of doc_id.  Without texts of both classes the model scores nothing: its
-    scores are all 0.
+    scores are all next to 0.
     """
     chosen = [labels.where(F.col("toxic") == toxic).select("doc_id", F.col("toxic").cast("double").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts // 2) for toxic in (0, 1)]
