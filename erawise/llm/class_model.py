@@ -77,7 +77,7 @@ def frequent_words(vocabulary: DataFrame) -> tuple[Words, int]:
         if room < 0:
             break
         least = row["size"]
-    found = vocabulary.where(size >= (least if least is not None else 1 << 30)).toPandas()
+    found = vocabulary.where(size >= (least if least is not None else 1 << 30)).toArrow().to_pandas()
     found = found.sort_values(["n", "word"], ascending=[False, True])
     hashes, counts = found["word"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
     places = CLUSTERED_WORDS + found["ending"].to_numpy(np.int64)
@@ -151,7 +151,7 @@ def count_runs(placed: DataFrame, length: int, classes: np.ndarray) -> np.ndarra
 
     # Bounded by the number of possible runs, whatever the size of the corpus.
     counts = (placed.where("learned").select("places").mapInArrow(run, "run int, n long")
-              .groupBy("run").agg(F.sum("n").alias("n")).toPandas())
+              .groupBy("run").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     total = np.zeros(width ** length)
     total[counts["run"].to_numpy(np.int64)] = counts["n"]
     return total.reshape((width,) * length)

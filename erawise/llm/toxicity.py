@@ -101,7 +101,7 @@ def telling_terms(counts: DataFrame, toxic: int, other: int, most: int) -> np.nd
     ratio = 2 * (part(a, share * toxic) + part(toxic - a, (1 - share) * toxic)
                  + part(b, share * other) + part(other - b, (1 - share) * other))
     best = (counts.where("toxic + other >= 3 and term != 0").withColumn("ratio", ratio)
-            .where("ratio > 8").orderBy(F.desc("ratio"), "term").limit(most).select("term").toPandas())
+            .where("ratio > 8").orderBy(F.desc("ratio"), "term").limit(most).select("term").toArrow().to_pandas())
     terms = best["term"].to_numpy(np.int64).view(np.uint64)
     _, first = np.unique(terms >> np.uint64(64 - BUCKET_BITS), return_index=True)
     return terms[np.sort(first)]  # one term for each bucket, the most telling
@@ -165,7 +165,7 @@ def train_model(documents: DataFrame, labels: DataFrame, most_texts: int = 20_00
                     "slots": pa.ListArray.from_arrays(ends.astype(np.int32), slots.astype(np.int32))})
 
     found = (texts.select("doc_id", "text", "toxic")
-             .mapInArrow(known_terms, "doc_id long, toxic double, slots array<int>").toPandas()
+             .mapInArrow(known_terms, "doc_id long, toxic double, slots array<int>").toArrow().to_pandas()
              .sort_values("doc_id", kind="stable"))
     return fit([np.asarray(s, np.int64) for s in found["slots"]], found["toxic"].to_numpy(), terms,
                factors, epochs, seed)
