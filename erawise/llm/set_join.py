@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erawise.llm.components import components
+from erawise.llm.linking import link_candidates
 from erawise.llm.storage import stored, table
 from erawise.llm.text_arrays import mixed, text_blocks
 
@@ -143,35 +143,14 @@ def shared_members(members: np.ndarray, owner: np.ndarray, count: int) -> np.nda
     return shared
 
 
-def smallest_reached(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row that it can reach."""
-    label = np.arange(len(linked))
-    rows, columns = np.nonzero(linked)
-    while len(rows):
-        nearest = label.copy()
-        np.minimum.at(nearest, rows, label[columns])
-        nearest = np.minimum(nearest, nearest[nearest])
-        if (nearest == label).all():
-            break
-        label = nearest
-    return label
-
-
-def compare_block(similarity: float):
-    """A function that compares one candidate group, or two blocks of a large one."""
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks().sort_by("row")
-        ids, size, block, copies = (group.column(c).to_numpy() for c in ("row", "size", "block", "copies"))
-        lists = group.column("members").combine_chunks()
-        owner = np.repeat(np.arange(len(ids)), size)
-        shared = shared_members(lists.flatten().to_numpy(), owner, len(ids)).astype(np.float64)
-        linked = shared >= similarity * (size[:, None] + size[None, :] - shared) - 1e-9
-        np.fill_diagonal(linked, False)
-        if block.min() != block.max():  # pairs within a block are compared on their own
-            linked &= block[:, None] != block[None, :]
-        return pa.table({"row": ids, "first": ids[smallest_reached(linked)],
-                         "links": (linked @ copies.astype(np.float64)).astype(np.int64)})
-    return compare
+def similar_sets(similarity: float):
+    """A function that tells which sets of a group are similar, as a matrix."""
+    def linked(group: pa.Table) -> np.ndarray:
+        size = group.column("size").to_numpy()
+        members = group.column("members").combine_chunks().flatten().to_numpy()
+        shared = shared_members(members, np.repeat(np.arange(len(size)), size), len(size)).astype(np.float64)
+        return shared >= similarity * (size[:, None] + size[None, :] - shared) - 1e-9
+    return linked
 
 
 def similar_texts(documents: DataFrame, width: int = 5, similarity: float = 0.8,
@@ -191,37 +170,11 @@ def similar_texts(documents: DataFrame, width: int = 5, similarity: float = 0.8,
     own = stored(sets.where("size > 0").groupBy("key_a", "key_b")
                  .agg(F.min("row").alias("row"), F.min("doc_id").alias("first"),
                       F.count(F.lit(1)).alias("copies")), "equal-sets")
-    firsts = own.select("row", "copies")
-
-    # Candidate groups: sets that meet on a path, directly or through others.
+    firsts = own.select("row")
     met = stored(sets.select("row", F.explode("paths").alias("path"))
                  .join(firsts, "row", "left_semi").distinct(), "set-paths")
-    buckets = stored(met.groupBy("path").agg(F.min("row").alias("lowest"), F.count(F.lit(1)).alias("sets"))
-                     .where("sets > 1").drop("sets"), "set-buckets")
-    groups = components(met.join(buckets, "path").select("row", "lowest"))
-
-    placed = stored(groups.withColumnRenamed("node", "row").join(firsts, "row")
-                    .join(sets.select("row", "size"), "row"), "set-groups")
-    heavy = stored(placed.groupBy("component").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_SETS, F.sum("size") / BLOCK_MEMBERS)).alias("blocks")), "set-blocks")
-    blocks = placed.drop("size").join(heavy, "component").withColumn(
-        "block", F.pmod(F.xxhash64("row"), F.col("blocks")))
-    # A block meets every other block once, and itself once.
-    dealt = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    compared = stored(
-        dealt.join(sets.select("row", "size", "members"), "row")
-        .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                "row", "size", "block", "copies", "members")
-        .groupBy("component", "low", "high")
-        .applyInArrow(compare_block(similarity), "row long, first long, links long"), "set-links")
-
-    classes = components(compared.select("row", "first")).withColumnRenamed("node", "row")
-    links = compared.groupBy("row").agg(F.sum("links").alias("links"))
-    linked = stored(own.join(links, "row", "left").join(classes, "row", "left").select(
-        "key_a", "key_b", "first", F.coalesce("component", "row").alias("class"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")).where("n_links > 0"), "set-classes")
-    named = stored(linked.groupBy("class").agg(F.min("first").alias("class_id")), "set-class-names")
-    found = stored(linked.join(named, "class").select("key_a", "key_b", "class_id", "n_links"), "set-found")
+    found = link_candidates(met, own, sets.select("row", "size", "members"), similar_sets(similarity),
+                            block_rows=BLOCK_SETS, block_size=BLOCK_MEMBERS)
     class_id = F.coalesce("class_id", "doc_id")
     return (sets.select("doc_id", "key_a", "key_b", "size").join(found, ["key_a", "key_b"], "left")
             .select("doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -49,7 +49,9 @@ class Block(NamedTuple):
 
     first: int  # row of the first text
     count: int
-    data: np.ndarray  # lower-case bytes of all texts
+    bounds: np.ndarray  # where each text starts in raw and data, and the end
+    raw: np.ndarray  # bytes of all texts
+    data: np.ndarray  # the same in lower case
     sums: np.ndarray  # prefix sums of the polynomial
     starts: np.ndarray  # of each word, in data
     ends: np.ndarray
@@ -94,5 +96,5 @@ def text_blocks(texts: pa.Array, gap: np.ndarray = SPACE,
         sums = np.zeros(len(own) + 1, np.uint64)
         np.cumsum((own.astype(np.uint64) + np.uint64(1)) * powers(len(own) + 1)[0][:-1], out=sums[1:])
         owner = np.searchsorted(bounds, starts, "right") - 1
-        yield Block(first, last - first, own, sums, starts, ends, owner)
+        yield Block(first, last - first, bounds, everything[offsets[first]:offsets[last]], own, sums, starts, ends, owner)
         first = last
