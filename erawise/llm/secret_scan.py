@@ -141,8 +141,8 @@ def train_network(findings: Sequence[tuple[str, bool]], recall: float = 0.95, ep
                   seed: int = 3) -> Network | None:
     """Train on (surroundings, is a secret) pairs, a fifth of which only calibrate.
 
-    Each finding is also shown without what stands before it, so that the value itself counts
-    too.  Returns None if there are fewer than ten findings of either kind.
+    Each secret is also shown after what stands before a harmless token, so that the value
+    itself counts too.  Returns None if there are fewer than ten findings of either kind.
     """
     secret = np.array([s for _, s in findings], float)
     if min(secret.sum(), len(secret) - secret.sum()) < 10:
@@ -152,9 +152,9 @@ def train_network(findings: Sequence[tuple[str, bool]], recall: float = 0.95, ep
     order = np.concatenate([order[secret[order] == kind] for kind in (0, 1)])
     held = np.arange(len(order)) % 5 == 0
     train, rest = order[~held], order[held]
-    alone = codes.copy()
-    alone[:, :BEFORE] = 0
-    both = lambda rows: (np.concatenate([codes[rows], alone[rows]]), np.tile(secret[rows], 2))
+    moved, harmless = codes.copy(), codes[secret == 0]
+    moved[secret == 1, :BEFORE] = np.resize(harmless, codes.shape)[secret == 1, :BEFORE]
+    both = lambda rows: (np.concatenate([codes[rows], moved[rows]]), np.tile(secret[rows], 2))
     network = Network(seed=seed)
     network.learn(*both(train), epochs, seed)
     network.calibrate(*both(rest), recall)

@@ -56,7 +56,7 @@ def test_the_network_learns_and_adds_what_patterns_miss(spark):
     truth = np.array([s for _, s in fresh])
     assert found[truth].mean() >= 0.9 and found[~truth].mean() <= 0.05
     half = lambda: "".join(draw.choice("0123456789abcdef") for _ in range(20))
-    short = f"the key is {half()}-{half()} here"  # no pattern knows this form
+    short = made_text(draw, False).replace("1", "2") + f" abcdef ghijab {half()}-{half()} cdefgh"  # in no pattern
     odd = [(1, None), (2, ""), (3, short), (3, "x" * 300_000)]
     result = find_secrets(spark.createDataFrame(odd, "doc_id long, text string"), network).collect()
     assert [len(r.spans) for r in result if r.doc_id < 3] == [0, 0]
