@@ -19,7 +19,7 @@ from erawise.operators.aggregate import mean_vectors
 from erawise.plans.lines import (JobResult, observe_rejects, outcome_counts, read_accepted,
                                  read_metrics, write_outcomes)
 from erawise.session import fresh_dir
-from erawise.sources.archives import LINE, MEMBER, UNREADABLE, archive_entries, is_data_member
+from erawise.sources.archives import DAMAGED, LINE, MEMBER, UNREADABLE, archive_entries, is_data_member
 from erawise.sources.tables import dataset_drops, spread
 
 _MEMBER_KEYS = ("archive", "member", "line_no")
@@ -43,12 +43,14 @@ def unpack(drops: DataFrame, path: str) -> str:
 
 
 def unpacked(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """One kind of entry (``line``, ``member`` or ``unreadable``) of an unpacked table."""
+    """One kind of entry (``line``, ``member``, ``damaged`` or ``unreadable``) of an unpacked table."""
     entries = spark.read.schema(ENTRY_TABLE_SCHEMA).parquet(path).where(F.col("kind") == kind)
     if kind == LINE:
         return entries.select("archive", "member", "line_no", "value")
     if kind == MEMBER:
         return entries.select("archive", "member", "size")
+    if kind == DAMAGED:
+        return entries.select("archive", "member")
     return entries.select("archive")
 
 

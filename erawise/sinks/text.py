@@ -6,6 +6,8 @@ re-run and only committed files appear in the output.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -91,11 +93,11 @@ def write_windowed(lines: DataFrame, path: str, shard: Column, column: str = "li
 
 
 def fill_missing_shards(spark: SparkSession, path: str, shards: int = SHARDS,
-                        sub_folder: str | None = None) -> int:
-    """Give every window folder under ``path`` all ``shards`` shard files.
+                        sub_folder: str | None = None, starts: Iterable[int] | None = None) -> int:
+    """Give window folders under ``path`` all ``shards`` shard files.
 
-    Lists only window folders (one per window, however many lines), and
-    creates an empty part file in each missing ``shard=k`` folder (under
+    Visits the windows that start at ``starts`` (epoch milliseconds), or lists
+    all window folders without it, and creates an empty part file in each missing ``shard=k`` folder (under
     ``sub_folder`` inside it when given).  Returns the number created.
     """
     jvm = spark.sparkContext._jvm
@@ -103,7 +105,9 @@ def fill_missing_shards(spark: SparkSession, path: str, shards: int = SHARDS,
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(conf)
     created = 0
-    for start_dir in fs.listStatus(root):
+    folders = fs.listStatus(root) if starts is None else [
+        fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(root, f"window_start_ms={start}")) for start in starts]
+    for start_dir in folders:
         if not start_dir.isDirectory() or not start_dir.getPath().getName().startswith("window_start_ms="):
             continue
         for label_dir in fs.listStatus(start_dir.getPath()):

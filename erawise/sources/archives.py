@@ -17,6 +17,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,6 +35,9 @@ BATCH_LINES = 65536
 
 EXAMPLE_PREFIX = "example"
 
+# Cut off or damaged data, a wrong checksum, encryption, or an unknown zip version or method.
+UNREADABLE_ZIP = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError, NotImplementedError)
+
 
 
 def _member_lines(stream) -> Iterator[str]:
@@ -53,10 +57,21 @@ def _member_lines(stream) -> Iterator[str]:
 def _open(content: bytes) -> zipfile.ZipFile | None:
     try:
         return zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, OSError, ValueError):
+    except UNREADABLE_ZIP:
         return None
 
 
+def _sound(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
+    """Whether a member reads to its end with the right checksum, in bounded memory."""
+    try:
+        with archive.open(info) as member:
+            while member.read(1 << 20):
+                pass
+    except UNREADABLE_ZIP:
+        return False
+    return True
+
+
 def _keep_member(name: str) -> bool:
     base = name.rsplit("/", 1)[-1]
     return not base.startswith(EXAMPLE_PREFIX)
@@ -67,8 +82,9 @@ ENTRY_SCHEMA = "kind string, archive string, member string, line_no bigint, valu
 _ENTRY_ARROW = pa.schema([("kind", pa.string()), ("archive", pa.string()), ("member", pa.string()),
                           ("line_no", pa.int64()), ("value", pa.string()), ("size", pa.int64())])
 
-# Entry kinds: a line of a member, a member listing, an archive that is not a zip.
-LINE, MEMBER, UNREADABLE = "line", "member", "unreadable"
+# Entry kinds: a line of a member, a member listing, a member that can't be read whole, and an
+# archive that is not a zip.
+LINE, MEMBER, DAMAGED, UNREADABLE = "line", "member", "damaged", "unreadable"
 
 
 def _entries(batches: Iterator[pa.RecordBatch], with_lines: bool = True) -> Iterator[pa.RecordBatch]:
@@ -103,16 +119,15 @@ def _entries(batches: Iterator[pa.RecordBatch], with_lines: bool = True) -> Iter
                     add(MEMBER, path, info.filename, size=info.file_size)
                     if not with_lines:
                         continue
-                    try:
-                        with archive.open(info) as member:
-                            for number, line in enumerate(_member_lines(member), start=1):
-                                add(LINE, path, info.filename, number, line)
-                                if len(out["kind"]) >= BATCH_LINES:
-                                    yield flush()
-                    except (zipfile.BadZipFile, OSError, EOFError, ValueError):
-                        # Corrupt part-way: the lines before the error stay,
-                        # and the member is listed as unreadable.
-                        add(UNREADABLE, path, info.filename)
+                    # A member gives all of its lines or none, so it is read through first.
+                    if not _sound(archive, info):
+                        add(DAMAGED, path, info.filename)
+                        continue
+                    with archive.open(info) as member:
+                        for number, line in enumerate(_member_lines(member), start=1):
+                            add(LINE, path, info.filename, number, line)
+                            if len(out["kind"]) >= BATCH_LINES:
+                                yield flush()
             if len(out["kind"]) >= BATCH_LINES:
                 yield flush()
     if out["kind"]:
@@ -128,9 +143,9 @@ def archive_entries(drops: DataFrame) -> DataFrame:
 
     ``kind`` is ``line`` for each line of a non-example member (``line_no``
     from 1, ``value``), ``member`` for each non-example file entry (with its
-    ``size``; empty members have no lines but are listed), and
-    ``unreadable`` for an archive whose content does not open as a zip (or,
-    with ``member`` set, a member found corrupt part-way through).
+    ``size``; empty members have no lines but are listed), ``damaged`` for a
+    member that can't be read whole and so gives no lines, and ``unreadable``
+    for an archive whose content does not open as a zip.
     ``drops`` has ``path`` and ``content`` (a binary file listing, as
     ``spark.read.format("binaryFile")`` or a table of downloads gives).  Each
     archive is read once, in the task that holds it, and its lines leave in

@@ -4,10 +4,11 @@ Every job reads a streaming DataFrame of live messages (``msg_id,
 event_time, ingest_time, source, value``) from any source, keeps its
 progress in a checkpoint folder and can be stopped and restarted from it.
 
-Redelivered copies of a message share ``msg_id`` and are identical, so they
-arrive with the same ``ingest_time``.  Deduplication therefore keeps each
-``msg_id`` in state only for ``redelivery_horizon`` past its arrival, which
-bounds the state by the arrival rate rather than the stream's whole history.
+Redelivered copies of a message share ``msg_id``.  Each ``msg_id`` stays in
+state for a redelivery horizon after the stream first saw it, by the clock, so
+no message is ever too late however old its times are.  A copy that comes after
+the horizon is taken for a new message, so the horizon should be longer than
+the longest time after which a source delivers again.
 
 Outputs are written from ``foreachBatch`` into folders keyed by the batch id
 with dynamic partition overwrite: when a batch is replayed after a failure
@@ -32,8 +33,9 @@ from erawise.plans.live import LABEL_PREFIX, WINDOW, report_line
 from erawise.session import path_exists
 from erawise.sinks.text import SHARDS, dealt_shard, fill_missing_shards, shard_column
 
-REDELIVERY_HORIZON = "1 hour"
+REDELIVERY_HORIZON = "2 days"
 FINAL_AFTER = "7 days"
+KEPT_SNAPSHOTS = 3  # readers of the one before the newest can finish
 MESSAGE_COLUMNS = ("msg_id", "event_time", "ingest_time", "source")
 
 _BATCH = "batch_id"
@@ -95,7 +97,8 @@ def _overwrite(frame: DataFrame):
 
 def unique_messages(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """Drop redelivered copies of a message, across micro-batches."""
-    return stream.withWatermark("ingest_time", horizon).dropDuplicatesWithinWatermark(["msg_id"])
+    return (stream.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", horizon)
+            .dropDuplicatesWithinWatermark(["msg_id"]).drop("_seen_at"))
 
 
 # -- typed records and quarantine -------------------------------------------
@@ -151,6 +154,7 @@ def start_era_means(stream: DataFrame, table_dir: str, checkpoint: str,
     current = running.select("era", "lines", F.array(
         *[F.col(f"s{i}") / F.col("lines") for i in range(n_features)]).alias("means"))
     snapshots = f"{table_dir}/snapshots"
+    own: list[int] = []  # snapshots written by this run and still there
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
@@ -162,6 +166,9 @@ def start_era_means(stream: DataFrame, table_dir: str, checkpoint: str,
             if previous is not None:
                 merged = previous.join(changed.select("era"), "era", "left_anti").unionByName(changed)
             _overwrite(merged.withColumn(_BATCH, F.lit(batch_id))).partitionBy(_BATCH).parquet(snapshots)
+            own.append(batch_id)
+            while len(own) > KEPT_SNAPSHOTS:
+                _delete_snapshot(spark, snapshots, own.pop(0))
         finally:
             changed.unpersist()
 
@@ -180,6 +187,12 @@ def _snapshot_ids(spark: SparkSession, snapshots: str) -> list[int]:
     return [int(name[len(prefix):]) for name in names if name.startswith(prefix)]
 
 
+def _delete_snapshot(spark: SparkSession, snapshots: str, batch_id: int) -> None:
+    """Remove one snapshot that this run has written and replaced since."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{snapshots}/{_BATCH}={batch_id}")
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _latest_snapshot(spark: SparkSession, snapshots: str, before: int | None = None) -> DataFrame | None:
     """The newest snapshot (optionally older than batch ``before``), or None.
 
@@ -213,16 +226,21 @@ def start_window_report(stream: DataFrame, out_dir: str, checkpoint: str,
     Messages arriving after their window was final are left out.
     """
     zone = stream.sparkSession.conf.get("spark.sql.session.timeZone")
-    timed = (stream.where(F.col("event_time").isNotNull())
-             .withWatermark("event_time", final_after)
-             .dropDuplicatesWithinWatermark(["msg_id"]))
-    parsed = rec.parse_lines(timed, keep=["event_time"])
+    # Watermark on the last moment of each message's window, so that no message is late while
+    # its window is open.  One more window covers the rest of the day that closes it.
+    window = F.window("event_time", WINDOW)
+    timed = (stream.where(F.col("event_time").isNotNull()).withColumn("_window", window)
+             .withColumns({"_start": F.col("_window.start"),
+                           "_last": F.col("_window.end") - F.expr("INTERVAL 1 MILLISECOND")})
+             .withWatermark("_last", f"{final_after} {WINDOW}")
+             .dropDuplicates(["msg_id", "_last"]))
+    parsed = rec.parse_lines(timed, keep=["_start", "_last"])
     sums = [F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(n_features)]
-    windows = (rec.accepted(parsed)
-               .groupBy(F.window("event_time", WINDOW).alias("window"), "era")
+    windows = (rec.accepted(parsed).groupBy("_last", "_start", "era")
                .agg(F.count(F.lit(1)).alias("lines"), *sums))
     report = windows.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        F.col("_start").alias("window_start"),
+        (F.col("_last") + F.expr("INTERVAL 1 MILLISECOND")).alias("window_end"),
         "era", "lines",
         F.array(*[F.col(f"s{i}") / F.col("lines") for i in range(n_features)]).alias("means"))
 
@@ -240,7 +258,8 @@ def start_window_report(stream: DataFrame, out_dir: str, checkpoint: str,
                 dealt_shard("window_start", F.col("era"), SHARDS).alias("shard"))
             _overwrite(lines.repartition("window_start_ms", "shard")) \
                 .partitionBy("window_start_ms", "window_label", "shard").text(f"{out_dir}/lines")
-            fill_missing_shards(final.sparkSession, f"{out_dir}/lines", SHARDS)
+            written = [r[0] for r in rows.select(F.unix_millis("window_start")).distinct().collect()]
+            fill_missing_shards(final.sparkSession, f"{out_dir}/lines", SHARDS, starts=written)
         finally:
             rows.unpersist()
 

@@ -141,15 +141,27 @@ def test_member_era_means_against_brute_force(spark, drop_rows, tmp_path):
     assert not diff_rows(got, expected)
 
 
-def test_member_corrupt_part_way_is_listed(spark):
-    # Made-up archive whose member data is damaged after its first bytes.
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_STORED) as z:
-        z.writestr("d/training_data.csv", "first\nsecond\nthird\n")
-    data = bytearray(buf.getvalue())
-    data[data.index(b"third")] = ord("X")
-    df = spark.createDataFrame([("bad_member.zip", data)], "path string, content binary")
+@pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+def test_damaged_member_gives_no_lines_and_stops_nothing(spark, compression):
+    # Made-up archives; the first one's member is deliberately damaged in the middle.
+    def archive(text):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", compression=compression) as z:
+            z.writestr("d/training_data.csv", text)
+            z.writestr("d/tournament_data.csv", "whole\n")
+        return bytearray(buf.getvalue())
+
+    text = "".join(f"line {i * i}\n" for i in range(500))
+    bad = archive(text)
+    middle = zipfile.ZipFile(io.BytesIO(bad)).infolist()[0].compress_size // 2
+    bad[middle:middle + 20] = b"\xff" * 20
+    df = spark.createDataFrame([("bad.zip", bad), ("good.zip", archive(text))], "path string, content binary")
     from erawise.sources.archives import archive_entries
 
-    entries = {(r.kind, r.member) for r in archive_entries(df).collect()}
-    assert ("unreadable", "d/training_data.csv") in entries
+    entries = archive_entries(df).collect()
+    assert [(r.archive, r.member) for r in entries if r.kind == "damaged"] == [("bad.zip", "d/training_data.csv")]
+    assert not [r for r in entries if r.kind == "unreadable"]
+    lines = [(r.archive, r.member) for r in entries if r.kind == "line"]
+    assert lines.count(("good.zip", "d/training_data.csv")) == 500
+    assert lines.count(("bad.zip", "d/training_data.csv")) == 0
+    assert lines.count(("bad.zip", "d/tournament_data.csv")) == 1

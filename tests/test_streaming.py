@@ -95,3 +95,50 @@ def test_stream_outputs_read_empty_before_any_write(spark, tmp_path):
     assert jobs.read_era_means(spark, str(tmp_path / "m")).columns == ["era", "lines", "means"]
     assert jobs.read_window_report(spark, str(tmp_path / "w")).count() == 0
     assert jobs.read_line_archive(spark, str(tmp_path / "a")).count() == 0
+
+
+def message(spark, msg_id, event, ingest):
+    """One made-up live message with a well-formed line."""
+    value = f"n{msg_id},era1,live," + ",".join(["0.5"] * 50) + ","
+    return spark.createDataFrame(
+        [(msg_id, dt.datetime.fromisoformat(event), dt.datetime.fromisoformat(ingest), "relay", value)],
+        "msg_id long, event_time timestamp, ingest_time timestamp, source string, value string")
+
+
+def run_messages(spark, folder, batches, start):
+    """Feed one message per micro-batch, each after a restart from the checkpoint."""
+    for batch in batches:
+        batch.coalesce(1).write.mode("append").parquet(str(folder / "source"))
+        stream = spark.readStream.schema(batch.schema).parquet(str(folder / "source"))
+        start(stream, str(folder / "out"), str(folder / "ckpt"), state_partitions=2).awaitTermination()
+    return str(folder / "out")
+
+
+def test_late_messages_are_kept_and_copies_dropped_after_restarts(spark, tmp_path):
+    times = [(1, "12:00"), (2, "18:01"), (3, "10:30"), (4, "18:02"), (1, "12:00"), (3, "10:30")]
+    batches = [message(spark, i, f"2026-03-05 {t}", f"2026-03-05 {t}") for i, t in times]
+    out = run_messages(spark, tmp_path, batches, lambda s, o, c, **kw: jobs.start_records_ingest(
+        s, f"{o}/records", f"{o}/quarantine", c, **kw))
+    assert sorted(r.msg_id for r in jobs.read_records(spark, f"{out}/records").collect()) == [1, 2, 3, 4]
+
+
+def test_report_counts_late_messages_of_open_windows(spark, tmp_path):
+    # 7.5 days after the first window's middle that window is open; it closes 7 days past its end.
+    times = ["2026-03-02 12:00", "2026-03-09 23:59", "2026-03-02 06:00", "2026-03-02 06:00", "2026-03-10 00:01",
+             "2026-03-10 00:02"]
+    batches = [message(spark, 3 if i == 3 else i + 1, t, "2026-03-10 01:00") for i, t in enumerate(times)]
+    run_messages(spark, tmp_path, batches[:4], jobs.start_window_report)
+    assert jobs.read_window_report(spark, str(tmp_path / "out")).count() == 0
+    out = run_messages(spark, tmp_path, batches[4:], jobs.start_window_report)
+    assert [(r.window_start.day, r.lines) for r in jobs.read_window_report(spark, out).collect()] == [(2, 2)]
+
+
+def test_old_snapshots_of_a_run_are_removed(spark, tmp_path):
+    for i in range(8):
+        message(spark, i, "2026-03-05 12:00", "2026-03-05 12:00").coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "source"))
+    schema = message(spark, 0, "2026-03-05 12:00", "2026-03-05 12:00").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "source"))
+    jobs.start_era_means(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), state_partitions=2).awaitTermination()
+    assert len(list((tmp_path / "out" / "snapshots").glob("batch_id=*"))) == jobs.KEPT_SNAPSHOTS
+    assert jobs.read_era_means(spark, str(tmp_path / "out")).first().lines == 8
