@@ -44,7 +44,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents, as often as the source weights ask for: up to three times, or not."""
     copies = stored(mix_sources(docs).where("copies > 0").select("doc_id", "copies"), "mix-copies")
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    # The list grows with the documents, so it is never broadcast.
+    return (docs.join(copies.hint("merge"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(docs.columns))
 
 
