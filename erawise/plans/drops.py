@@ -32,13 +32,13 @@ ENTRY_TABLE_SCHEMA = StructType([
     StructField("size", LongType()), StructField("kind", StringType())])
 
 
-def unpack(drops: DataFrame, path: str) -> str:
+def unpack(drops: DataFrame, path: str, keep_cr: bool = False) -> str:
     """Write every archive's entries once, partitioned by ``kind``; return ``path``.
 
     Archives are first dealt over the cores when they sit in fewer partitions,
     so each is expanded in parallel with the others.
     """
-    archive_entries(spread(drops.select("path", "content"))).write.partitionBy("kind").parquet(path)
+    archive_entries(spread(drops.select("path", "content")), keep_cr).write.partitionBy("kind").parquet(path)
     return path
 
 

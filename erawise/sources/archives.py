@@ -19,6 +19,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -39,9 +40,9 @@ EXAMPLE_PREFIX = "example"
 UNREADABLE_ZIP = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError, NotImplementedError)
 
 
-
-def _member_lines(stream) -> Iterator[str]:
-    """Lines of a member, read as a stream: UTF-8 text split at LF, one CR before LF removed.
+def _member_lines(stream, keep_cr: bool = False) -> Iterator[str]:
+    """Lines of a member, read as a stream: UTF-8 text split at LF, one CR before LF removed
+    unless ``keep_cr``.
 
     A last line without LF is kept; nothing follows a final LF; an empty
     member has no lines.  Splitting bytes at LF before decoding is exact for
@@ -50,7 +51,7 @@ def _member_lines(stream) -> Iterator[str]:
     """
     for raw in stream:
         if raw.endswith(b"\n"):
-            raw = raw[:-2] if raw.endswith(b"\r\n") else raw[:-1]
+            raw = raw[:-2] if raw.endswith(b"\r\n") and not keep_cr else raw[:-1]
         yield raw.decode("utf-8", errors="replace")
 
 
@@ -87,7 +88,8 @@ _ENTRY_ARROW = pa.schema([("kind", pa.string()), ("archive", pa.string()), ("mem
 LINE, MEMBER, DAMAGED, UNREADABLE = "line", "member", "damaged", "unreadable"
 
 
-def _entries(batches: Iterator[pa.RecordBatch], with_lines: bool = True) -> Iterator[pa.RecordBatch]:
+def _entries(batches: Iterator[pa.RecordBatch], with_lines: bool = True, keep_cr: bool = False
+             ) -> Iterator[pa.RecordBatch]:
     out: dict[str, list] = {name: [] for name in _ENTRY_ARROW.names}
 
     def add(kind, archive, member=None, line_no=None, value=None, size=None) -> None:
@@ -124,7 +126,7 @@ def _entries(batches: Iterator[pa.RecordBatch], with_lines: bool = True) -> Iter
                         add(DAMAGED, path, info.filename)
                         continue
                     with archive.open(info) as member:
-                        for number, line in enumerate(_member_lines(member), start=1):
+                        for number, line in enumerate(_member_lines(member, keep_cr), start=1):
                             add(LINE, path, info.filename, number, line)
                             if len(out["kind"]) >= BATCH_LINES:
                                 yield flush()
@@ -138,7 +140,7 @@ def _listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _entries(batches, with_lines=False)
 
 
-def archive_entries(drops: DataFrame) -> DataFrame:
+def archive_entries(drops: DataFrame, keep_cr: bool = False) -> DataFrame:
     """Everything in the archives, in one pass: ``kind, archive, member, line_no, value, size``.
 
     ``kind`` is ``line`` for each line of a non-example member (``line_no``
@@ -149,9 +151,10 @@ def archive_entries(drops: DataFrame) -> DataFrame:
     ``drops`` has ``path`` and ``content`` (a binary file listing, as
     ``spark.read.format("binaryFile")`` or a table of downloads gives).  Each
     archive is read once, in the task that holds it, and its lines leave in
-    bounded batches.
+    bounded batches.  With ``keep_cr`` lines end at LF alone and keep a CR before it, so the
+    text can be written back as it was.
     """
-    return drops.select("path", "content").mapInArrow(_entries, ENTRY_SCHEMA)
+    return drops.select("path", "content").mapInArrow(partial(_entries, keep_cr=keep_cr), ENTRY_SCHEMA)
 
 
 def archive_lines(drops: DataFrame) -> DataFrame:
