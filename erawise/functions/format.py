@@ -34,14 +34,24 @@ def _shortest_scientific(x: Column) -> Column:
     Decimals of 15 significant digits are spaced wider than normal doubles, so
     if any decimal of 15 or fewer digits reads back as ``x``, the 15-digit
     rounding of ``x`` is that decimal padded with zeros (stripped later).
-    Otherwise 16 digits may do, and 17 always do.
+    Otherwise 16 digits may do, and 17 always do.  Below a power of two doubles lie closer than
+    above it, so the nearest 16 digits may miss it where the next decimal up reads back.
     """
     rounded = [F.format_string(f"%.{digits - 1}e", x) for digits in (15, 16)]
+    rounded.append(_next_decimal(rounded[-1]))
     checked = [F.when(text.try_cast("double") == x, text) for text in rounded]
     normal = F.coalesce(*checked, F.format_string("%.16e", x))
     return F.when(F.abs(x) < F.lit(_MIN_NORMAL), _shortest_subnormal(x)).otherwise(normal)
 
 
+def _next_decimal(text: Column) -> Column:
+    """The 16-digit decimal after ``text``, away from zero."""
+    mantissa = F.substring_index(text, "e", 1).try_cast("decimal(18,15)")
+    step = F.lit("0.000000000000001").cast("decimal(18,15)")
+    following = F.when(mantissa < 0, mantissa - step).otherwise(mantissa + step)
+    return F.concat(following.cast("decimal(18,15)").cast("string"), F.lit("e"), F.substring_index(text, "e", -1))
+
+
 def _shortest_subnormal(x: Column) -> Column:
     """Subnormals carry fewer digits, so every precision is tried, shortest first."""
     texts = F.transform(F.sequence(F.lit(0), F.lit(_MAX_DIGITS - 1)), lambda p: F.call_function(

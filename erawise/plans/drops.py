@@ -17,7 +17,7 @@ from erawise.functions.format import csv_line
 from erawise.operators import records as rec
 from erawise.operators.aggregate import mean_vectors
 from erawise.plans.lines import (JobResult, observe_rejects, outcome_counts, read_accepted,
-                                 read_metrics, write_outcomes)
+                                 read_metrics, read_rejected, write_outcomes)
 from erawise.session import fresh_dir
 from erawise.sources.archives import DAMAGED, LINE, MEMBER, UNREADABLE, archive_entries, is_data_member
 from erawise.sources.tables import dataset_drops, spread
@@ -160,10 +160,12 @@ def run_drop_ingest_job(drops: DataFrame, out_dir: str) -> JobResult:
         "drop_parse_errors")
     table = f"{out_dir}/parsed"
     schema = write_outcomes(parsed, table, _MEMBER_KEYS)
-    return JobResult(read_accepted(spark, table, _MEMBER_KEYS, schema),
+    records = read_accepted(spark, table, _MEMBER_KEYS, schema)
+    return JobResult(records,
                      {"records": f"{table}/outcome=accepted", "quarantine": f"{table}/outcome=rejected",
                       "parsed": table, "unreadable": f"{entries}/kind={UNREADABLE}"},
-                     read_metrics(observation))
+                     read_metrics(observation),
+                     {"records": records, "quarantine": read_rejected(spark, table, _MEMBER_KEYS, schema)})
 
 
 def drop_records_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

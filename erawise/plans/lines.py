@@ -9,6 +9,7 @@ folder, so the same job runs over ``read_lines(spark, glob)`` of real files.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from fnmatch import fnmatchcase
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,11 +30,12 @@ from erawise.sources.tables import data_lines, spread
 
 @dataclass
 class JobResult:
-    """What a job wrote, its result table and the metrics it recorded."""
+    """What a job wrote, its result table, the metrics it recorded and further tables by name."""
 
     result: DataFrame
     outputs: dict[str, str] = field(default_factory=dict)
     metrics: dict[str, int] = field(default_factory=dict)
+    tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def data_files(lines: DataFrame, glob: str = DATA_FILE_GLOB, path: str = "file_path",
@@ -143,11 +145,11 @@ def era_means_by_file_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- jobs -------------------------------------------------------------------
 
 def run_era_means_job(lines: DataFrame, output: str, glob: str = DATA_FILE_GLOB,
-                      result_dir: str | None = None) -> JobResult:
+                      result_dir: str | None = None, require_match: bool = True) -> JobResult:
     """The batch job: one text line ``era,m0,...,m49`` per era into ``output``.
 
     Reads the lines of files whose name matches ``glob`` (failing when none
-    does), parses them, averages the accepted ones per era and writes the
+    does, unless ``require_match`` is off), parses them, averages the accepted ones per era and writes the
     lines as text part files.  The rejected-line count is recorded as a job
     metric.  The typed result (``era, means``) is written beside it, under
     ``result_dir`` when given, and returned.
@@ -156,7 +158,7 @@ def run_era_means_job(lines: DataFrame, output: str, glob: str = DATA_FILE_GLOB,
         raise ValueError("an output folder is required")
     spark = lines.sparkSession
     parsed, observation = observe_rejects(
-        rec.parse_lines(spread(data_files(lines, glob, require_match=True))), "parse_errors")
+        rec.parse_lines(spread(data_files(lines, glob, require_match=require_match))), "parse_errors")
     means = era_means(parsed).select("era", "means")
     table = result_dir or fresh_dir(spark, "era_means")
     means.write.parquet(table)
@@ -171,13 +173,18 @@ def run_era_means_files(spark: SparkSession, input_pattern: str, output: str,
 
     Files are read by Spark's text reader (``.gz`` decompressed, LF, CRLF and
     CR line ends); of those, only files whose name matches ``glob`` are data
-    files.  A pattern matching no file, or no data file, fails the job.
+    files.  A pattern matching no file, or no data file, fails the job; empty
+    data files give an empty result.
     """
     from erawise.sources.tables import read_lines
 
     if not output:
         raise ValueError("an output folder is required")
-    return run_era_means_job(read_lines(spark, input_pattern), output, glob)
+    lines = read_lines(spark, input_pattern)
+    literal = glob.replace("[", "[[]")
+    if not any(fnmatchcase(path.rsplit("/", 1)[-1], literal) for path in lines.inputFiles()):
+        raise FileNotFoundError(f"no data file matches {glob!r}")
+    return run_era_means_job(lines, output, glob, require_match=False)
 
 
 def era_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +269,8 @@ def run_parse_quarantine_job(lines: DataFrame, out_dir: str, glob: str = DATA_FI
     ``outcome=rejected`` part the quarantine) in one pass, with the
     rejected-line count as a job metric.  The outcome counts per ``group``
     (per file by default) are then computed from the two narrow columns they
-    need, written to ``<out_dir>/counts`` and returned.
+    need, written to ``<out_dir>/counts`` and returned.  ``tables`` has the
+    records and the quarantine with just their own columns.
     """
     spark = lines.sparkSession
     parsed, observation = observe_rejects(
@@ -275,7 +283,9 @@ def run_parse_quarantine_job(lines: DataFrame, out_dir: str, glob: str = DATA_FI
     return JobResult(spark.read.schema(counts.schema).parquet(f"{out_dir}/counts"),
                      {"records": f"{table}/{OUTCOME}=accepted",
                       "quarantine": f"{table}/{OUTCOME}=rejected", "parsed": table,
-                      "counts": f"{out_dir}/counts"}, read_metrics(observation))
+                      "counts": f"{out_dir}/counts"}, read_metrics(observation),
+                     {"records": read_accepted(spark, table, keep, schema),
+                      "quarantine": read_rejected(spark, table, keep, schema)})
 
 
 def parse_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:

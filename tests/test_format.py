@@ -81,3 +81,11 @@ def test_any_double_prints_like_java(spark, values):
     rows = df.select("x", java_double_string(F.col("x")).alias("s")).collect()
     bad = [(r.x, r.s, java_text(r.x)) for r in rows if r.s != java_text(r.x)]
     assert not bad, bad[:5]
+
+
+def test_powers_of_two_have_the_fewest_digits(spark):
+    values = [sign * 2.0 ** n for n in range(-1022, 1024) for sign in (1, -1)]
+    frame = spark.createDataFrame([(v,) for v in values], "v double")
+    for v, text in frame.select("v", java_double_string(F.col("v"))).collect():
+        digits = [t.lower().split("e")[0].replace(".", "").strip("-0") for t in (text, repr(v))]
+        assert float(text) == v and len(digits[0]) <= len(digits[1]), (text, repr(v))

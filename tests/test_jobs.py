@@ -84,7 +84,16 @@ def test_quarantine_job_counts_reconcile(spark, tables, tmp_path):
     assert not diff_rows(quarantine.collect(), rec.rejected_lines(lines.data_files(source)).collect())
     assert records.count() == job.result.agg(F.sum("accepted")).first()[0]
     assert quarantine.count() == job.metrics["rejected"]
-    assert records.columns == ["file_path", "line_no", "id", "era", "data_type", "features", "target"]
+    assert job.tables["records"].columns == ["file_path", "line_no", "id", "era", "data_type", "features", "target"]
+    assert job.tables["quarantine"].columns == ["file_path", "line_no", "value", "reason"]
+
+
+def test_empty_data_file_gives_an_empty_result(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "training_data.csv").write_text("")
+    assert lines.run_era_means_files(spark, str(tmp_path / "in" / "*"), str(tmp_path / "out")).result.count() == 0
+    with pytest.raises(FileNotFoundError):
+        lines.run_era_means_files(spark, str(tmp_path / "in" / "*"), str(tmp_path / "o2"), glob="other_*.csv")
 
 
 def test_windowed_jobs_write_three_shards_per_window(spark, tables, tmp_path):
