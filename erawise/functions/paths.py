@@ -29,7 +29,12 @@ def file_name(path: Column) -> Column:
 
 
 def name_matches(path: Column, glob: str = DATA_FILE_GLOB) -> Column:
-    """True where the last segment of ``path`` matches ``glob`` (case-sensitive)."""
+    """True where the last segment of ``path`` matches ``glob`` (case-sensitive).
+
+    A plain suffix such as ``*_data.csv`` becomes a test that Parquet scans can apply themselves.
+    """
+    if glob.startswith("*") and not re.search(r"[*?/]", glob[1:]):
+        return path.endswith(glob[1:])
     return file_name(path).rlike(glob_regex(glob))
 
 
