@@ -58,8 +58,18 @@ def candidates(text: str) -> list[Span]:
     return [Span("network", *m.span()) for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
 
 
-def overlaps(span: Span, others: Sequence[Span]) -> bool:
-    return any(span.start < other.end and other.start < span.end for other in others)
+def overlapping(spans: Sequence[Span], others: Sequence[Span]) -> list[bool]:
+    """Whether each span shares text with any of the others, in one pass over both.
+
+    Both are ordered by start, and ``spans`` don't overlap each other.
+    """
+    marks, reach, place = [], 0, 0
+    for span in spans:
+        while place < len(others) and others[place].start < span.end:
+            reach = max(reach, others[place].end)
+            place += 1
+        marks.append(reach > span.start)
+    return marks
 
 
 def surroundings(text: str, span: Span) -> str:
@@ -174,7 +184,7 @@ def labelled_findings(documents: DataFrame, most_texts: int = 20_000, most_findi
                 if spans := candidates(text):
                     found = pattern_spans(text)
                     contexts += [surroundings(text, span) for span in spans]
-                    secret += [overlaps(span, found) for span in spans]
+                    secret += overlapping(spans, found)
             yield pa.record_batch({"context": pa.array(contexts, pa.string()), "secret": pa.array(secret, pa.bool_())})
 
     # The sample of ids is bounded, so it can be broadcast.
@@ -199,8 +209,9 @@ def find_secrets(documents: DataFrame, network: Network | None) -> DataFrame:
             for number, value in enumerate(batch.column("text")):
                 text = value.as_py() or ""
                 found.append(pattern_spans(text))
-                for span in candidates(text) if network else ():
-                    if not overlaps(span, found[-1]):
+                spans = candidates(text) if network else []
+                for span, known in zip(spans, overlapping(spans, found[-1])):
+                    if not known:
                         waiting.append((number, span))
                         contexts.append(surroundings(text, span))
             if contexts:
