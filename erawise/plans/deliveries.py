@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from erawise.functions.format import csv_line
 from erawise.operators import records as rec
 from erawise.plans.drops import data_member_lines, unpack, unpacked
-from erawise.plans.lines import JobResult, era_means, observe_rejects, read_metrics
+from erawise.plans.lines import JobResult, era_means, observe_rejects
 from erawise.session import fresh_dir
 from erawise.sinks.text import write_lines
 from erawise.sources.archives import LINE, UNREADABLE, is_data_member
@@ -60,13 +60,13 @@ def run_refresh_job(drops: DataFrame, out_dir: str) -> JobResult:
         text = spark.createDataFrame([], "value string")
     else:
         text = spark.read.text(f"{files}/archive=*/member=*_data.csv")
-    parsed, observation = observe_rejects(rec.parse_lines(spread(text.select("value"))), "refresh_parse_errors")
+    parsed, metrics = observe_rejects(rec.parse_lines(spread(text.select("value"))), "refresh_parse_errors")
     means, table = era_means(parsed), f"{out_dir}/table"
     means.write.parquet(table)
     result = spark.read.schema(means.schema).parquet(table)
     write_lines(result.select(csv_line(F.col("era"), F.col("means")).alias("line")), f"{out_dir}/lines")
     return JobResult(result, {"files": files, "table": table, "lines": f"{out_dir}/lines",
-                              "unreadable": f"{entries}/kind={UNREADABLE}"}, read_metrics(observation))
+                              "unreadable": f"{entries}/kind={UNREADABLE}"}, metrics())
 
 
 def dataset_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:

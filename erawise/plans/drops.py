@@ -1,9 +1,9 @@
 """Queries and jobs over zipped dataset drops (the ``dataset_drops`` listing).
 
-Drops are unpacked once per job into a columnar table of entries (lines,
-member listing and unreadable archives; see ``erawise.sources.archives``), so
-each archive is decompressed once however many outputs a job has.  The lines
-then go through the same parse and aggregates as plain data files.  Source
+Jobs with several outputs unpack the drops once into a columnar table of entries
+(lines, member listing and unreadable archives; see ``erawise.sources.archives``),
+so each archive is decompressed once.  Single aggregates read the archives directly.
+The lines go through the same parse and aggregates as plain data files.  Source
 archives are only read.
 """
 
@@ -17,7 +17,7 @@ from erawise.functions.format import csv_line
 from erawise.operators import records as rec
 from erawise.operators.aggregate import mean_vectors
 from erawise.plans.lines import (JobResult, observe_rejects, outcome_counts, read_accepted,
-                                 read_metrics, read_rejected, write_outcomes)
+                                 read_rejected, write_outcomes)
 from erawise.session import fresh_dir
 from erawise.sources.archives import DAMAGED, LINE, MEMBER, UNREADABLE, archive_entries, is_data_member
 from erawise.sources.tables import dataset_drops, spread
@@ -88,7 +88,7 @@ def run_drop_era_means_job(drops: DataFrame, out_dir: str) -> JobResult:
     """
     spark = drops.sparkSession
     entries = unpack(drops, f"{out_dir}/entries")
-    parsed, observation = observe_rejects(
+    parsed, metrics = observe_rejects(
         rec.parse_lines(data_member_lines(spark, entries), keep=["archive"]), "drop_parse_errors")
     means = mean_vectors(rec.accepted(parsed), ["archive", "era"], count_name="lines", guard=False)
     table = f"{out_dir}/table"
@@ -98,7 +98,7 @@ def run_drop_era_means_job(drops: DataFrame, out_dir: str) -> JobResult:
         .repartition("archive")
         .write.partitionBy("archive").text(f"{out_dir}/lines"))
     return JobResult(result, {"table": table, "lines": f"{out_dir}/lines",
-                              "unreadable": f"{entries}/kind={UNREADABLE}"}, read_metrics(observation))
+                              "unreadable": f"{entries}/kind={UNREADABLE}"}, metrics())
 
 
 def drop_era_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,42 +107,39 @@ def drop_era_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   fresh_dir(spark, "drop_era_means")).result
 
 
-def member_era_means(spark: SparkSession, entries: str) -> DataFrame:
+def data_member_entries(drops: DataFrame, *kinds: str) -> DataFrame:
+    """Entries of data members, read straight from the archives for jobs that need them once."""
+    return archive_entries(spread(drops.select("path", "content"))).where(
+        F.col("kind").isin(*kinds) & is_data_member())
+
+
+def member_era_means(drops: DataFrame) -> DataFrame:
     """Mean vectors per archive, data member and era: ``archive, member, era, lines, means``.
 
-    Puts a drop's training and tournament files side by side; one aggregate
-    over the unpacked lines.
+    Puts a drop's training and tournament files side by side, in one pass over the archives.
     """
-    parsed = rec.parse_lines(data_member_lines(spark, entries), keep=["archive", "member"])
+    parsed = rec.parse_lines(data_member_entries(drops, LINE), keep=["archive", "member"])
     return mean_vectors(rec.accepted(parsed), ["archive", "member", "era"], count_name="lines", guard=False)
 
 
 def drop_member_era_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unpack the drops, then mean vectors per archive, data member and era."""
-    entries = unpack(dataset_drops(spark, tables_dir), fresh_dir(spark, "drop_entries"))
-    return member_era_means(spark, entries)
+    """Mean vectors per archive, data member and era."""
+    return member_era_means(dataset_drops(spark, tables_dir))
 
 
-def reject_summary(spark: SparkSession, entries: str) -> DataFrame:
+def reject_summary(drops: DataFrame) -> DataFrame:
     """Per data member of each readable archive: lines, accepted and rejects by reason.
 
-    Empty members have no lines, so counts are joined onto the member listing
-    and default to zero.  Both sides hold one row per member, so the join is
-    small next to the parse.
+    Each member's own listing entry goes into the same aggregate as its lines, so empty
+    members get a row of zeros without a join.
     """
-    parsed = rec.parse_lines(data_member_lines(spark, entries), keep=["archive", "member"])
-    counts = parsed.groupBy("archive", "member").agg(*outcome_counts())
-    members = unpacked(spark, entries, MEMBER).where(is_data_member()).select("archive", "member")
-    joined = members.join(counts, ["archive", "member"], "left")
-    zero = F.lit(0).cast("bigint")
-    return joined.select("archive", "member", *[F.coalesce(F.col(c), zero).alias(c) for c in (
-        "lines", "accepted", "short_row", "bad_feature", "bad_target")])
+    parsed = rec.parse_lines(data_member_entries(drops, LINE, MEMBER), keep=["archive", "member", "kind"])
+    return parsed.groupBy("archive", "member").agg(*outcome_counts(F.col("kind") == LINE))
 
 
 def drop_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts per data member of every readable archive."""
-    entries = unpack(dataset_drops(spark, tables_dir), fresh_dir(spark, "drop_entries"))
-    return reject_summary(spark, entries)
+    return reject_summary(dataset_drops(spark, tables_dir))
 
 
 def run_drop_ingest_job(drops: DataFrame, out_dir: str) -> JobResult:
@@ -155,7 +152,7 @@ def run_drop_ingest_job(drops: DataFrame, out_dir: str) -> JobResult:
     """
     spark = drops.sparkSession
     entries = unpack(drops, f"{out_dir}/entries")
-    parsed, observation = observe_rejects(
+    parsed, metrics = observe_rejects(
         rec.parse_lines(data_member_lines(spark, entries), keep=_MEMBER_KEYS + ("value",)),
         "drop_parse_errors")
     table = f"{out_dir}/parsed"
@@ -164,7 +161,7 @@ def run_drop_ingest_job(drops: DataFrame, out_dir: str) -> JobResult:
     return JobResult(records,
                      {"records": f"{table}/outcome=accepted", "quarantine": f"{table}/outcome=rejected",
                       "parsed": table, "unreadable": f"{entries}/kind={UNREADABLE}"},
-                     read_metrics(observation),
+                     metrics(),
                      {"records": records, "quarantine": read_rejected(spark, table, _MEMBER_KEYS, schema)})
 
 

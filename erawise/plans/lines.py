@@ -8,11 +8,12 @@ folder, so the same job runs over ``read_lines(spark, glob)`` of real files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from fnmatch import fnmatchcase
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,38 +48,41 @@ def data_files(lines: DataFrame, glob: str = DATA_FILE_GLOB, path: str = "file_p
     return matched
 
 
-def outcome_counts() -> list:
-    """Aggregates of accepted lines and of each reject reason over parsed lines."""
+def outcome_counts(is_line: Column | None = None) -> list[Column]:
+    """Aggregates of accepted lines and of each reject reason over parsed rows (those that are lines)."""
     reason = F.col("reason")
+    is_line = F.lit(True) if is_line is None else is_line
     return [
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(reason.isNull()).alias("accepted"),
-        F.count_if(reason == SHORT_ROW).alias(SHORT_ROW),
-        F.count_if(reason == BAD_FEATURE).alias(BAD_FEATURE),
-        F.count_if(reason == BAD_TARGET).alias(BAD_TARGET),
+        F.count_if(is_line).alias("lines"),
+        F.count_if(is_line & reason.isNull()).alias("accepted"),
+        *[F.count_if(is_line & (reason == name)).alias(name) for name in (SHORT_ROW, BAD_FEATURE, BAD_TARGET)],
     ]
 
 
-def observe_rejects(parsed: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach the parse-error metric (lines read and rejected) to a parsed table."""
+def with_metrics(frame: DataFrame, name: str, **counts: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """Count rows on the same pass that uses them: the frame to use, and a reader of the counts.
+
+    When no row gets past a later shuffle, adaptive execution can drop the observed subtree,
+    metrics included.  The counts are then taken from the frame on their own.
+    """
+    columns = [count.alias(metric) for metric, count in counts.items()]
     observation = Observation(name)
-    observed = parsed.observe(observation, F.count(F.lit(1)).alias("lines"),
-                              F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-    return observed, observation
 
+    def read() -> dict[str, int]:
+        try:
+            if found := dict(observation.get):
+                return found
+        except Py4JJavaError as error:
+            if "AssertionError" not in str(error):
+                raise
+        return frame.agg(*columns).first().asDict()
 
-def read_metrics(observation: Observation, names: tuple[str, ...] = ("lines", "rejected")) -> dict[str, int]:
-    """The observed metrics of a finished job.
+    return frame.observe(observation, *columns), read
 
-    When the observed input is empty, adaptive execution can drop the whole
-    subtree, metrics included; that reads as zero for every metric.
-    """
-    try:
-        return dict(observation.get)
-    except Py4JJavaError as error:
-        if "AssertionError" not in str(error):
-            raise
-        return {name: 0 for name in names}
+
+def observe_rejects(parsed: DataFrame, name: str) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """Attach the parse-error metric (lines read and rejected) to a parsed table."""
+    return with_metrics(parsed, name, lines=F.count(F.lit(1)), rejected=F.count_if(F.col("reason").isNotNull()))
 
 
 def era_means(parsed: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
@@ -157,14 +161,14 @@ def run_era_means_job(lines: DataFrame, output: str, glob: str = DATA_FILE_GLOB,
     if not output:
         raise ValueError("an output folder is required")
     spark = lines.sparkSession
-    parsed, observation = observe_rejects(
+    parsed, metrics = observe_rejects(
         rec.parse_lines(spread(data_files(lines, glob, require_match=require_match))), "parse_errors")
     means = era_means(parsed).select("era", "means")
     table = result_dir or fresh_dir(spark, "era_means")
     means.write.parquet(table)
     result = spark.read.schema(means.schema).parquet(table)
     write_lines(result.select(csv_line(F.col("era"), F.col("means")).alias("line")), output)
-    return JobResult(result, {"lines": output, "table": table}, read_metrics(observation))
+    return JobResult(result, {"lines": output, "table": table}, metrics())
 
 
 def run_era_means_files(spark: SparkSession, input_pattern: str, output: str,
@@ -205,13 +209,13 @@ def run_era_report_job(lines: DataFrame, output: str, glob: str = DATA_FILE_GLOB
     if not output:
         raise ValueError("an output folder is required")
     spark = lines.sparkSession
-    parsed, observation = observe_rejects(rec.parse_lines(spread(data_files(lines, glob))), "parse_errors")
+    parsed, metrics = observe_rejects(rec.parse_lines(spread(data_files(lines, glob))), "parse_errors")
     table = result_dir or fresh_dir(spark, "era_report")
     report = era_report(era_means(parsed).select("era", "means"))
     report.write.parquet(table)
     result = spark.read.schema(report.schema).parquet(table)
     write_lines(result, output)
-    return JobResult(result, {"lines": output, "table": table}, read_metrics(observation))
+    return JobResult(result, {"lines": output, "table": table}, metrics())
 
 
 def era_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +277,7 @@ def run_parse_quarantine_job(lines: DataFrame, out_dir: str, glob: str = DATA_FI
     records and the quarantine with just their own columns.
     """
     spark = lines.sparkSession
-    parsed, observation = observe_rejects(
+    parsed, metrics = observe_rejects(
         rec.parse_lines(spread(data_files(lines, glob, path=group[0])), keep=keep + ("value",)),
         "parse_errors")
     table = f"{out_dir}/parsed"
@@ -283,7 +287,7 @@ def run_parse_quarantine_job(lines: DataFrame, out_dir: str, glob: str = DATA_FI
     return JobResult(spark.read.schema(counts.schema).parquet(f"{out_dir}/counts"),
                      {"records": f"{table}/{OUTCOME}=accepted",
                       "quarantine": f"{table}/{OUTCOME}=rejected", "parsed": table,
-                      "counts": f"{out_dir}/counts"}, read_metrics(observation),
+                      "counts": f"{out_dir}/counts"}, metrics(),
                      {"records": read_accepted(spark, table, keep, schema),
                       "quarantine": read_rejected(spark, table, keep, schema)})
 

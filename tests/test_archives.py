@@ -73,13 +73,13 @@ def test_synthetic_archive_members(spark, tmp_path):
     members = sorted(r.member for r in archive_members(df).collect())
     assert members == ["d/empty_data.csv", "d/tournament_data.csv", "d/training_data.csv"]
     entries = drops.unpack(df, str(tmp_path / "entries"))
-    summary = {r.member: r.lines for r in drops.reject_summary(spark, entries).collect()}
+    summary = {r.member: r.lines for r in drops.reject_summary(df).collect()}
     unreadable = [r.archive for r in drops.unpacked(spark, entries, "unreadable").collect()]
     assert unreadable == ["bad.zip"]
     assert summary == {"d/empty_data.csv": 0, "d/tournament_data.csv": 3, "d/training_data.csv": 3}
 
 
-def test_reject_summary_against_brute_force(spark, drop_rows, tmp_path):
+def test_reject_summary_against_brute_force(drop_rows):
     expected = {}
     for archive, member, _, value in brute_lines(drop_rows.collect()):
         if not member.endswith("_data.csv"):
@@ -89,7 +89,7 @@ def test_reject_summary_against_brute_force(spark, drop_rows, tmp_path):
         counts[0] += 1
         counts[{None: 1, "short_row": 2, "bad_feature": 3, "bad_target": 4}[reason]] += 1
     got = {(r.archive, r.member): [r.lines, r.accepted, r.short_row, r.bad_feature, r.bad_target]
-           for r in drops.reject_summary(spark, drops.unpack(drop_rows, str(tmp_path / "e"))).collect()}
+           for r in drops.reject_summary(drop_rows).collect()}
     for key, counts in got.items():
         if key not in expected:
             assert counts == [0, 0, 0, 0, 0]
@@ -126,7 +126,7 @@ def test_drop_ingest_job_splits_lines(spark, drop_rows, tmp_path):
     assert quarantine.count() == job.metrics["rejected"]
 
 
-def test_member_era_means_against_brute_force(spark, drop_rows, tmp_path):
+def test_member_era_means_against_brute_force(drop_rows):
     sums = {}
     for archive, member, _, value in brute_lines(drop_rows.collect()):
         if not member.endswith("_data.csv"):
@@ -137,7 +137,7 @@ def test_member_era_means_against_brute_force(spark, drop_rows, tmp_path):
             n, vec = sums.get(key, (0, [0.0] * 50))
             sums[key] = (n + 1, [a + b for a, b in zip(vec, record[3])])
     expected = [(a, m, e, n, [v / n for v in vec]) for (a, m, e), (n, vec) in sums.items()]
-    got = drops.member_era_means(spark, drops.unpack(drop_rows, str(tmp_path / "e"))).collect()
+    got = drops.member_era_means(drop_rows).collect()
     assert not diff_rows(got, expected)
 
 

@@ -182,6 +182,13 @@ def test_jobs_accept_empty_input(spark, tables, tmp_path):
     assert drops.run_drop_era_means_job(no_drops, str(tmp_path / "drop_means")).result.count() == 0
 
 
+def test_lines_that_all_fail_are_still_counted(spark, tmp_path):
+    bad = spark.createDataFrame([("drops/one/training_data.csv", n, "a,b") for n in range(5)],
+                                "file_path string, line_no long, value string")
+    job = lines.run_era_means_job(bad, str(tmp_path / "out"))
+    assert job.result.count() == 0 and job.metrics == {"lines": 5, "rejected": 5}
+
+
 def test_read_lines_handles_line_endings(spark, tmp_path):
     from erawise.sources.tables import read_lines
 
