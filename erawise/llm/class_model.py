@@ -2,11 +2,13 @@
 
 Exchange clustering puts words that stand between similar neighbours into classes.  A word's
 probability is that of its class after the two classes before it, times that of the word
-within its class.  The most frequent words are clustered one by one; all others share a place
-with the words that end in the same letters, so every word has a class, seen before or not.
+within its class.  The most frequent words are clustered one by one.  Every other word of the
+learned texts then joins the class that best fits the classes of all its neighbours.  Words
+that no learned text has take the class of words that end in the same letters.  There are
+more classes, and more words clustered one by one, the more distinct words there are.
 
-Word counts stay in a table.  Only the counts of the most frequent words are broadcast; the
-few other words of each text are looked up by a join.
+Word counts and classes stay in tables.  Only those of the most frequent words are broadcast;
+the few other words of each text are looked up by a join.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 from erawise.llm.storage import stored, table
 from erawise.llm.text_arrays import Block, mixed, text_blocks
 
-CLASSES = 64  # the last holds only the end of a text
-CLUSTERED_WORDS = 1024
+CLASSES = 64  # at least; the last holds only the end of a text
+CLUSTERED_WORDS = 1024  # with that many classes, and in proportion with more
 ENDINGS = 512
 BROADCAST_WORDS = 1 << 18
 ADDED = 0.1
@@ -31,11 +33,20 @@ COUNTED_AT_ONCE = 2_000_000
 
 
 class Words(NamedTuple):
-    """The most frequent words by hash, with counts and places in the clustering."""
+    """The most frequent words, most frequent first."""
 
-    hashes: np.ndarray  # ascending
+    hashes: np.ndarray
     counts: np.ndarray
-    places: np.ndarray
+    endings: np.ndarray
+    order: np.ndarray  # sorts the hashes
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The rank of each word, or -1."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        at = np.searchsorted(self.hashes, hashes, sorter=self.order)
+        ranks = self.order[np.minimum(at, len(self.order) - 1)]
+        return np.where(self.hashes[ranks] == hashes, ranks, -1)
 
 
 def endings(block: Block) -> np.ndarray:
@@ -80,37 +91,29 @@ def frequent_words(vocabulary: DataFrame) -> tuple[Words, int]:
     found = vocabulary.where(size >= (least if least is not None else 1 << 30)).toArrow().to_pandas()
     found = found.sort_values(["n", "word"], ascending=[False, True])
     hashes, counts = found["word"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
-    places = CLUSTERED_WORDS + found["ending"].to_numpy(np.int64)
-    places[:CLUSTERED_WORDS] = np.arange(min(CLUSTERED_WORDS, len(places)))
-    order = np.argsort(hashes)
-    return Words(hashes[order], counts[order], places[order]), int(counts[-1]) if len(counts) else 1 << 62
+    words = Words(hashes, counts, found["ending"].to_numpy(np.int64), np.argsort(hashes))
+    return words, int(counts[-1]) if len(counts) else 1 << 62
 
 
 def place_words(documents: DataFrame, words: Words) -> DataFrame:
-    """Each text as the places of its words, with the logarithms of frequent words' counts
-    summed and the other words listed."""
+    """Each text as places: the ranks of frequent words, and after these one place for each
+    ending of the other words, which are also listed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.log10(words.counts + ADDED)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                hashes, each = block.hashes(), block.words_each()
-                at = np.minimum(np.searchsorted(words.hashes, hashes), len(words.hashes) - 1)
-                known = words.hashes[at] == hashes if len(words.hashes) else np.zeros(len(at), bool)
-                places = CLUSTERED_WORDS + endings(block)
-                places[known] = words.places[at[known]]
-                owner, rare = block.owner[known], block.owner[~known]
-                bounds = np.concatenate([[0], np.cumsum(each)]).astype(np.int32)
-                listed = np.concatenate([[0], np.cumsum(np.bincount(rare, minlength=block.count))])
+                hashes = block.hashes()
+                places = words.find(hashes)
+                rare = places < 0
+                places[rare] = len(words.hashes) + endings(block)[rare]
+                bounds = np.concatenate([[0], np.cumsum(block.words_each())])
+                listed = np.concatenate([[0], np.cumsum(np.bincount(block.owner[rare], minlength=block.count))])
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(block.first, block.count),
                     "learned": batch.column("learned").slice(block.first, block.count),
-                    "places": pa.ListArray.from_arrays(bounds, places.astype(np.int16)),
-                    "known": np.bincount(owner, minlength=block.count),
-                    "logs": np.bincount(owner, logs[at[known]], block.count).astype(float),
-                    "rare": pa.ListArray.from_arrays(listed.astype(np.int32), hashes[~known].view(np.int64))})
+                    "places": pa.ListArray.from_arrays(bounds.astype(np.int32), places.astype(np.int32)),
+                    "rare": pa.ListArray.from_arrays(listed.astype(np.int32), hashes[rare].view(np.int64))})
 
-    return documents.mapInArrow(run, "doc_id long, learned boolean, places array<short>, known long, "
-                                     "logs double, rare array<long>")
+    return documents.mapInArrow(run, "doc_id long, learned boolean, places array<int>, rare array<long>")
 
 
 def with_ends(column: pa.Array, end: int, before: int) -> tuple[np.ndarray, np.ndarray]:
@@ -210,32 +213,136 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.n
     return own
 
 
+def neighbour_counts(placed: DataFrame, words: Words, clustered: int, classes: np.ndarray) -> DataFrame:
+    """How often each word that wasn't clustered stands between which two classes.
+
+    ``classes`` maps places to classes.  Both neighbours are one number, ``between``.
+    """
+    width = int(classes[-1]) + 1
+
+    def summed(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        word, between = (np.concatenate(part) for part in zip(*found))
+        order = np.lexsort((between, word))
+        word, between = word[order], between[order]
+        new = np.ones(len(word), bool)
+        new[1:] = (word[1:] != word[:-1]) | (between[1:] != between[:-1])
+        first = np.flatnonzero(new)
+        return pa.record_batch({"word": word[first], "between": between[first].astype(np.int32),
+                                "n": np.diff(np.append(first, len(word)))})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            for first in range(0, batch.num_rows, 512):
+                part = batch.slice(first, 512)
+                values, _ = with_ends(part.column("places"), len(classes) - 1, 1)
+                at = np.flatnonzero((values >= clustered) & (values < len(classes) - 1))
+                own, near = values[at], classes[values]
+                word, rare = np.zeros(len(at), np.int64), own >= len(words.hashes)
+                word[rare] = part.column("rare").flatten().to_numpy()
+                word[~rare] = words.hashes[own[~rare]].view(np.int64)
+                found.append((word, near[at - 1] * width + near[at + 1]))
+                size += len(at)
+                if size > COUNTED_AT_ONCE:
+                    yield summed(found)
+                    found, size = [], 0
+        if found:
+            yield summed(found)
+
+    return placed.where("learned").select("places", "rare").mapInArrow(run, "word long, between int, n long")
+
+
+def fit_words(counts: DataFrame, grid: np.ndarray) -> DataFrame:
+    """The class that makes each word's neighbours likeliest, and the word's count.
+
+    ``grid`` has the counts of class pairs.
+    """
+    width = len(grid)
+    fits = np.concatenate([pair_logs(grid.T), pair_logs(grid)], axis=1).T[:, :-1]
+
+    def fitted(word: np.ndarray, between: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        words, own = np.unique(word, return_inverse=True)
+        near = np.zeros(len(words) * 2 * width)
+        for column in (between // width, width + between % width):
+            near += np.bincount(own * 2 * width + column, n, len(near))
+        return pa.record_batch({"word": words, "class": (near.reshape(-1, 2 * width) @ fits).argmax(1).astype(np.int16),
+                                "n": np.bincount(own, n).astype(np.int64)})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = [np.zeros(0, np.int64)] * 3
+        for batch in batches:
+            waiting = [np.concatenate([old, new.to_numpy()]) for old, new in zip(waiting, batch.columns)]
+            # The last word may go on in the next batch.
+            whole = int(np.searchsorted(waiting[0], waiting[0][-1])) if len(waiting[0]) else 0
+            if whole:
+                yield fitted(*(part[:whole] for part in waiting))
+                waiting = [part[whole:] for part in waiting]
+        if len(waiting[0]):
+            yield fitted(*waiting)
+
+    return (counts.repartition("word").sortWithinPartitions("word")
+            .mapInArrow(run, "word long, class short, n long"))
+
+
+def class_texts(placed: DataFrame, fitted: DataFrame, words: Words, classes: np.ndarray) -> DataFrame:
+    """Each text as the classes of its words, with the number of known words and the sum of
+    the logarithms of all words' counts.
+
+    ``classes`` maps places to classes; ``fitted`` has the words that aren't broadcast.
+    """
+    found = (placed.select("row", F.posexplode("rare").alias("at", "word")).join(fitted, "word")
+             .groupBy("row").agg(F.collect_list(F.struct("at", "class", "n")).alias("found")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        logs = np.log10(np.append(words.counts, np.zeros(ENDINGS)) + ADDED)
+        for batch in batches:
+            places, rare, found = (batch.column(name) for name in ("places", "rare", "found"))
+            bounds = places.offsets.to_numpy() - places.offsets[0].as_py()
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+            values = places.flatten().to_numpy()
+            own, log, known = classes[values], logs[values], values < len(words.hashes)
+            at, fit, n = (part.to_numpy() for part in found.flatten().flatten())
+            starts = rare.offsets.to_numpy()[:-1] - rare.offsets[0].as_py()
+            at = np.flatnonzero(~known)[np.repeat(starts, np.diff(found.offsets.to_numpy())) + at]
+            own[at], log[at], known[at] = fit, np.log10(n + ADDED), True
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"), "learned": batch.column("learned"),
+                "known": np.bincount(owner[known], minlength=batch.num_rows),
+                "logs": np.bincount(owner, log, batch.num_rows).astype(float),
+                "places": pa.ListArray.from_arrays(bounds.astype(np.int32), own.astype(np.int16))})
+
+    return placed.join(found, "row", "left").mapInArrow(
+        run, "doc_id long, learned boolean, known long, logs double, places array<short>")
+
+
+def pair_logs(pairs: np.ndarray, weight: float = 4.0) -> np.ndarray:
+    """log10 P(class | class before), smoothed with the classes' own chances."""
+    single = (pairs.sum(0) + 1) / (pairs.sum() + len(pairs))
+    return np.log10((pairs + weight * single) / (pairs.sum(1, keepdims=True) + weight))
+
+
 def transition_logs(runs: np.ndarray, weight: float = 4.0) -> np.ndarray:
     """log10 P(class | two classes before), smoothed with the shorter histories."""
-    pairs = runs.sum(0)
-    single = (pairs.sum(0) + 1) / (pairs.sum() + len(pairs))
-    pair = (pairs + weight * single) / (pairs.sum(1, keepdims=True) + weight)
+    pair = 10 ** pair_logs(runs.sum(0), weight)
     return np.log10((runs + weight * pair) / (runs.sum(2, keepdims=True) + weight))
 
 
-def class_scores(placed: DataFrame, classes: np.ndarray, steps: np.ndarray, within: np.ndarray) -> DataFrame:
+def class_scores(classed: DataFrame, steps: np.ndarray, within: np.ndarray) -> DataFrame:
     """Per text the log10 probability of its classes, less the size of each word's class."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 part = batch.slice(first, 512)
-                values, owner = with_ends(part.column("places"), len(classes) - 1, 2)
-                values = classes[values]
+                values, owner = with_ends(part.column("places"), len(within) - 1, 2)
                 step = steps[values[:-2], values[1:-1], values[2:]] - within[values[2:]]
                 whole = owner[:-2] == owner[2:]
                 yield pa.record_batch({
-                    "row": part.column("row"), "doc_id": part.column("doc_id"), "learned": part.column("learned"),
+                    "doc_id": part.column("doc_id"), "learned": part.column("learned"),
                     "known": part.column("known"), "logs": part.column("logs"),
                     "n_words": np.diff(part.column("places").offsets.to_numpy()).astype(np.int64),
                     "steps": np.bincount(owner[2:][whole], step[whole], part.num_rows)})
 
-    return placed.drop("rare").mapInArrow(run, "row long, doc_id long, learned boolean, known long, "
-                                               "logs double, n_words long, steps double")
+    return classed.mapInArrow(run, "doc_id long, learned boolean, known long, logs double, n_words long, steps double")
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -256,47 +363,40 @@ def score_texts(documents: DataFrame) -> DataFrame:
     placed = stored(place_words(texts, words).withColumn("row", F.monotonically_increasing_id()), "placed-words")
 
     ends = placed.where("learned").count()
-    by_ending = vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
-    tokens, types = ends + sum(r.n for r in by_ending), bool(ends) + sum(r.words for r in by_ending)
-
-    place_count = CLUSTERED_WORDS + ENDINGS + 1
-    classes = exchange_clusters(count_runs(placed, 2, np.arange(place_count)), CLASSES)
-    steps = transition_logs(count_runs(placed, 3, classes))
-
-    # Tokens and distinct words of each class, from the words clustered alone and the endings.
-    place_tokens, place_types = np.zeros(place_count), np.zeros(place_count)
-    for row in by_ending:
-        place_tokens[CLUSTERED_WORDS + row.ending] = row.n
-        place_types[CLUSTERED_WORDS + row.ending] = row.words
-    alone = words.places < CLUSTERED_WORDS
-    place_tokens[words.places[alone]], place_types[words.places[alone]] = words.counts[alone], 1
-    moved = vocabulary_endings(vocabulary, words.hashes[alone])
-    for ending, n, count in moved:
-        place_tokens[CLUSTERED_WORDS + ending] -= n
-        place_types[CLUSTERED_WORDS + ending] -= count
-    class_tokens = np.bincount(classes, place_tokens, CLASSES)
-    within = np.log10(class_tokens + ADDED * (np.bincount(classes, place_types, CLASSES) + 1))
+    seen = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
+    tokens, types = ends + seen.n, bool(ends) + seen.words
+
+    # The table of class triples then grows with the square root of the vocabulary.
+    count = max(CLASSES, round(8 * types ** (1 / 6)))
+    clustered = min(CLUSTERED_WORDS * count // CLASSES, len(words.hashes))
+    # Until they are fitted, the other words share a place with those of the same ending.
+    shared = np.concatenate([np.arange(clustered), clustered + words.endings[clustered:],
+                             clustered + np.arange(ENDINGS + 1)])
+    pairs = count_runs(placed, 2, shared)
+    own = exchange_clusters(pairs, count)
+    member, classes = np.eye(count)[own], own[shared]
+    fitted = stored(fit_words(neighbour_counts(placed, words, clustered, classes), member.T @ pairs @ member),
+                    "word-classes")
+    frequent = fitted.where(F.col("n") >= least).select("word", "class").toArrow()
+    classes[words.find(frequent["word"].to_numpy().view(np.uint64))] = frequent["class"].to_numpy()
+    classed = stored(class_texts(placed, fitted.where(F.col("n") < least), words, classes), "classed-words")
+    steps = transition_logs(count_runs(classed, 3, np.arange(count)))
+
+    # Tokens and distinct words of each class.
+    class_tokens = np.bincount(classes[:clustered], words.counts[:clustered], count)
+    class_types = np.bincount(classes[:clustered], minlength=count)
+    for row in fitted.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        class_tokens[row["class"]] += row.n
+        class_types[row["class"]] += row.words
+    within = np.log10(class_tokens + ADDED * (class_types + 1))
     within[-1] = 0  # the end is sure within its class
 
-    scored = stored(class_scores(placed, classes, steps, within), "class-scores")
-    rare = placed.select("row", F.explode("rare").alias("word")).join(
-        vocabulary.where(F.col("n") < least).select("word", "n"), "word", "left")
-    looked_up = rare.groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_logs"), F.count("n").alias("rare_known"))
-    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
     size = float(np.log10(tokens + ADDED * (types + 1)))
-    return scored.join(looked_up, "row", "left").select(
+    return class_scores(classed, steps, within).select(
         "doc_id", "learned", (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (logs + float(np.log10(ends + ADDED)) - (F.col("n_words") + 1) * size).alias("base_score"),
-        (logs + F.col("steps")).alias("score"))
-
-
-def vocabulary_endings(vocabulary: DataFrame, hashes: np.ndarray) -> list[tuple[int, int, int]]:
-    """Ending, tokens and number of the given words, at most CLUSTERED_WORDS of them."""
-    rows = vocabulary.where(F.col("word").isin(hashes.view(np.int64).tolist())).collect() if len(hashes) else []
-    return [(row.ending, row.n, 1) for row in rows]
+        (F.col("known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") + float(np.log10(ends + ADDED)) - (F.col("n_words") + 1) * size).alias("base_score"),
+        (F.col("logs") + F.col("steps")).alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

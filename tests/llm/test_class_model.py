@@ -40,6 +40,20 @@ def test_counts_match_and_the_model_beats_word_counts(spark, monkeypatch, broadc
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+@pytest.mark.parametrize("broadcast", [1 << 18, 16])
+def test_words_get_classes_from_where_they_stand(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(class_model, "BROADCAST_WORDS", broadcast)
+    monkeypatch.setattr(class_model, "CLUSTERED_WORDS", 8)
+    draw = random.Random(5)
+    # Two kinds of made-up words take turns; all end alike, and four of each kind are frequent.
+    word = lambda kind: f"{kind}{draw.randrange(4) if draw.random() < 0.4 else draw.randrange(4, 60)}ing"
+    rows = [(i, " ".join(word("ab"[j % 2]) for j in range(i % 2, 60 + i % 2)), i % 5 > 0) for i in range(400)]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, learned boolean")).collect()
+    unseen = [r for r in found if not r.learned]
+    gain = sum(r.score - r.base_score for r in unseen) / sum(r.n_tokens for r in unseen)
+    assert gain > 0.9 * math.log10(2)  # the kind of each word is known beforehand
+
+
 def test_nothing_to_learn_from(spark):
     schema = "doc_id long, text string, learned boolean"
     assert score_texts(spark.createDataFrame([], schema)).count() == 0
