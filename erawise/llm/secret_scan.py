@@ -2,7 +2,8 @@
 
 The patterns find assignments to secret-like names, access keys and long hex strings.  The
 network judges every other long token with a digit, together with its surroundings, so that
-secrets in forms that no pattern knows are found too.  It learns from labelled findings.
+secrets in forms that no pattern knows are found too.  It reads a longer token in overlapping
+parts, of which the likeliest counts.  It learns from labelled findings.
 Its scores are calibrated on findings that it wasn't trained on, and the threshold is the
 highest that keeps the wanted recall there.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -61,7 +63,7 @@ def candidates(text: str) -> list[Span]:
 def overlapping(spans: Sequence[Span], others: Sequence[Span]) -> list[bool]:
     """Whether each span shares text with any of the others, in one pass over both.
 
-    Both are ordered by start, and ``spans`` don't overlap each other.
+    Both are ordered by start, and ``spans`` by end too.
     """
     marks, reach, place = [], 0, 0
     for span in spans:
@@ -72,8 +74,15 @@ def overlapping(spans: Sequence[Span], others: Sequence[Span]) -> list[bool]:
     return marks
 
 
+def parts(span: Span) -> list[Span]:
+    """A candidate in parts that the network can read; each overlaps half of the next."""
+    last = max(span.start, span.end - INSIDE)
+    return [span._replace(start=start, end=min(span.end, start + INSIDE))
+            for start in [*range(span.start, last, INSIDE // 2), last]]
+
+
 def surroundings(text: str, span: Span) -> str:
-    """A candidate's first characters with the text around it, at fixed places."""
+    """A part of a candidate with the text around it, at fixed places."""
     inside = text[span.start:span.end]
     return (text[max(0, span.start - BEFORE):span.start].rjust(BEFORE, "\0")
             + inside[:INSIDE].ljust(INSIDE, "\0") + text[span.end:span.end + AFTER].ljust(AFTER, "\0"))
@@ -147,6 +156,16 @@ class Network:
         self.threshold = float(known[int((1 - recall) * len(known))])
 
 
+def best_scores(network: Network, tokens: Sequence[tuple[str, Span]]) -> np.ndarray:
+    """The highest score among the parts of each candidate, given with its text."""
+    best = np.zeros(len(tokens))
+    contexts = ((place, surroundings(text, part)) for place, (text, span) in enumerate(tokens) for part in parts(span))
+    while some := list(islice(contexts, 4096)):
+        places, read = zip(*some)
+        np.maximum.at(best, list(places), network.scores(encoded(read)))
+    return best
+
+
 def train_network(findings: Sequence[tuple[str, bool]], recall: float = 0.95, epochs: int = 25,
                   seed: int = 3) -> Network | None:
     """Train on (surroundings, is a secret) pairs, a fifth of which only calibrate.
@@ -181,7 +200,7 @@ def labelled_findings(documents: DataFrame, most_texts: int = 20_000, most_findi
             contexts, secret = [], []
             for value in batch.column("text"):
                 text = value.as_py() or ""
-                if spans := candidates(text):
+                if spans := [part for span in candidates(text) for part in parts(span)]:
                     found = pattern_spans(text)
                     contexts += [surroundings(text, span) for span in spans]
                     secret += overlapping(spans, found)
@@ -205,7 +224,7 @@ def find_secrets(documents: DataFrame, network: Network | None) -> DataFrame:
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, waiting, contexts = [], [], []
+            found, waiting, tokens = [], [], []
             for number, value in enumerate(batch.column("text")):
                 text = value.as_py() or ""
                 found.append(pattern_spans(text))
@@ -213,10 +232,10 @@ def find_secrets(documents: DataFrame, network: Network | None) -> DataFrame:
                 for span, known in zip(spans, overlapping(spans, found[-1])):
                     if not known:
                         waiting.append((number, span))
-                        contexts.append(surroundings(text, span))
-            if contexts:
+                        tokens.append((text, span))
+            if tokens:
                 added: dict[int, list[Span]] = {}
-                for (number, span), score in zip(waiting, network.scores(encoded(contexts))):
+                for (number, span), score in zip(waiting, best_scores(network, tokens)):
                     if score >= network.threshold:
                         added.setdefault(number, []).append(span)
                 for number, spans in added.items():

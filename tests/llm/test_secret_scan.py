@@ -63,6 +63,20 @@ def test_the_network_learns_and_adds_what_patterns_miss(spark):
     assert any(s.kind == "network" for r in result for s in r.spans)
 
 
+def test_every_part_of_a_long_token_is_read(spark):
+    class Counting:
+        """Stands in for the network: sure of 20 letters Z in one piece."""
+        threshold = 0.5
+
+        def scores(self, codes):
+            return ((codes == ord("Z")).sum(1) >= 20).astype(float)
+
+    tokens = ["x1" * 100, *("x1" * (n // 2) + "Z" * 20 + "x1" * (90 - n // 2) for n in range(0, 181, 6))]
+    rows = list(enumerate(f"{token} end" for token in tokens))
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), Counting()).collect()
+    assert [len(r.spans) for r in sorted(found)] == [0] + [1] * (len(rows) - 1)
+
+
 def test_without_findings_only_patterns_are_used(spark):
     frame = spark.createDataFrame([(1, f"token={HEX}")], "doc_id long, text string")
     assert train_network(labelled_findings(frame)) is None
