@@ -1,7 +1,7 @@
 """Find secrets in texts by patterns and by a small character convolutional network.
 
 The patterns find assignments to secret-like names, access keys and long hex strings.  The
-network judges every other long token with a digit, together with its surroundings, so that
+network judges every other long token, together with its surroundings, so that
 secrets in forms that no pattern knows are found too.  It reads a longer token in overlapping
 parts, of which the likeliest counts.  It learns from labelled findings.
 Its scores are calibrated on findings that it wasn't trained on, and the threshold is the
@@ -27,7 +27,6 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
 KINDS = ("assign", "access", "hex", "network")
 
 BEFORE, INSIDE, AFTER = 24, 40, 8
@@ -56,8 +55,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[Span]:
-    """Every long token with a digit."""
-    return [Span("network", *m.span()) for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
+    """Every long token."""
+    return [Span("network", *m.span()) for m in CANDIDATE.finditer(text)]
 
 
 def overlapping(spans: Sequence[Span], others: Sequence[Span]) -> list[bool]:

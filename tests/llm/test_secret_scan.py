@@ -77,6 +77,19 @@ def test_every_part_of_a_long_token_is_read(spark):
     assert [len(r.spans) for r in sorted(found)] == [0] + [1] * (len(rows) - 1)
 
 
+def test_a_secret_without_digits_is_found(spark):
+    draw = random.Random(11)
+    letters = "BCDFGHJKLMNPQRSTVWXZbcdfghjkmnpqrstvwxz"
+    key = lambda: "".join(draw.choice(letters) for _ in range(24))  # made-up credentials
+    long_word = lambda: "".join(draw.choice(["ta", "ri", "no", "me", "lu"]) for _ in range(10))
+    rows = [(i, f"abc {'token: ' + key() if i % 2 else long_word()} def") for i in range(600)]
+    network = train_network(labelled_findings(spark.createDataFrame(rows, "doc_id long, text string")))
+    fresh = [(i, f"abc {key() if i % 2 else long_word()} def") for i in range(100)]
+    found = find_secrets(spark.createDataFrame(fresh, "doc_id long, text string"), network).collect()
+    assert sum(len(r.spans) for r in found if r.doc_id % 2) >= 40
+    assert sum(len(r.spans) for r in found if r.doc_id % 2 == 0) <= 5
+
+
 def test_without_findings_only_patterns_are_used(spark):
     frame = spark.createDataFrame([(1, f"token={HEX}")], "doc_id long, text string")
     assert train_network(labelled_findings(frame)) is None
