@@ -11,7 +11,9 @@ highest that keeps the wanted recall there.
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 from itertools import islice
 from typing import NamedTuple
 
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erawise.llm.storage import table
+from erawise.llm.storage import stored, table
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.ASCII | re.IGNORECASE)
@@ -170,10 +172,11 @@ def train_network(findings: Sequence[tuple[str, bool]], recall: float = 0.95, ep
     """Train on (surroundings, is a secret) pairs, a fifth of which only calibrate.
 
     Each secret is also shown after what stands before a harmless token, so that the value
-    itself counts too.  Returns None if there are fewer than ten findings of either kind.
+    itself counts too.  Warns and returns None if there are fewer than ten findings of either kind.
     """
     secret = np.array([s for _, s in findings], float)
     if min(secret.sum(), len(secret) - secret.sum()) < 10:
+        warnings.warn("too few findings to train the network on; only patterns will be used")
         return None
     codes = encoded([context for context, _ in findings])
     order = np.random.default_rng(seed).permutation(len(codes))
@@ -189,32 +192,46 @@ def train_network(findings: Sequence[tuple[str, bool]], recall: float = 0.95, ep
     return network
 
 
-def labelled_findings(documents: DataFrame, most_texts: int = 20_000, most_findings: int = 4000
-                      ) -> list[tuple[str, bool]]:
-    """Long tokens of a bounded sample of texts, labelled by whether a pattern finds them."""
-    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
+def labelled_findings(documents: DataFrame, most_findings: int = 4000) -> list[tuple[str, bool]]:
+    """Long tokens of all texts, labelled by whether a pattern finds them.
+
+    Of each kind, only the ``most_findings // 2`` with the smallest checksums are kept.
+    """
+    most = most_findings // 2
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[bool, dict[str, int]] = {False: {}, True: {}}
         for batch in batches:
-            contexts, secret = [], []
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 if spans := [part for span in candidates(text) for part in parts(span)]:
-                    found = pattern_spans(text)
-                    contexts += [surroundings(text, span) for span in spans]
-                    secret += overlapping(spans, found)
-            yield pa.record_batch({"context": pa.array(contexts, pa.string()), "secret": pa.array(secret, pa.bool_())})
-
-    # The sample of ids is bounded, so it can be broadcast.
-    found = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
-             .mapInArrow(label, "context string, secret boolean").distinct())
+                    for span, secret in zip(spans, overlapping(spans, pattern_spans(text))):
+                        context = surroundings(text, span)
+                        kept[secret][context] = checksum(context)
+                        if len(kept[secret]) > 4 * most:
+                            kept[secret] = smallest(kept[secret], most)
+        for secret, found in kept.items():
+            found = smallest(found, most)
+            yield pa.record_batch({"context": pa.array(found, pa.string()), "place": pa.array(found.values(), pa.int64()),
+                                   "secret": pa.array([secret] * len(found), pa.bool_())})
+
+    found = stored(documents.select("text").mapInArrow(label, "context string, place long, secret boolean"), "findings")
     rows = []
     for kind in (True, False):
-        part = found.where(F.col("secret") == kind).orderBy(F.xxhash64("context"), "context").limit(most_findings // 2)
+        part = found.where(F.col("secret") == kind).distinct().orderBy("place", "context").limit(most)
         rows += [(row.context, row.secret) for row in part.collect()]
     return rows
 
 
+def checksum(context: str) -> int:
+    return int.from_bytes(blake2b(context.encode("utf-8", "replace"), digest_size=7).digest())
+
+
+def smallest(found: dict[str, int], most: int) -> dict[str, int]:
+    """The contexts with the smallest checksums."""
+    return dict(sorted(found.items(), key=lambda item: (item[1], item[0]))[:most])
+
+
 def find_secrets(documents: DataFrame, network: Network | None) -> DataFrame:
     """All findings of every text, one row per input row: doc_id and spans (kind, start, end).
 

@@ -90,6 +90,14 @@ def test_a_secret_without_digits_is_found(spark):
     assert sum(len(r.spans) for r in found if r.doc_id % 2 == 0) <= 5
 
 
+def test_rare_secrets_are_learned_from_all_texts(spark):
+    rows = spark.range(60_000).selectExpr("id as doc_id", """case when id % 3000 = 0
+        then concat('token=', sha2(string(id), 256)) else concat('number ', 1000000000000000 + id) end as text""")
+    found = labelled_findings(rows, most_findings=200)
+    assert sum(secret for _, secret in found) >= 20 and sum(not secret for _, secret in found) == 100
+    assert train_network(found) is not None
+
+
 def test_without_findings_only_patterns_are_used(spark):
     frame = spark.createDataFrame([(1, f"token={HEX}")], "doc_id long, text string")
     assert train_network(labelled_findings(frame)) is None
