@@ -8,6 +8,7 @@ it misses most narrowly, which saves tables.  Vectors that meet are compared exa
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -21,8 +22,8 @@ from erawise.llm.storage import stored, table
 from erawise.llm.text_arrays import mixed
 
 BLOCK_ROWS = 1024
-#: Chances that two vectors share one hash: at cosine 0.95, and when they are unrelated.
-CLOSE, APART = 0.75, 0.03
+#: Chance that two unrelated vectors share one hash.
+APART = 0.03
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -69,6 +70,26 @@ def buckets(vectors: np.ndarray, hashes: int, tables: int) -> np.ndarray:
     return np.array(found).T
 
 
+@functools.cache
+def tables_needed(size: int, hashes: int, cosine: float, recall: float) -> int:
+    """Tables in which pairs at the cosine limit meet with the chance ``recall``.
+
+    The chance to meet in one table falls with the vectors' size and the number of hashes, so
+    it is measured on random pairs.  Two standard errors are taken off.
+    """
+    pairs, tables = 512, 32
+    draw = np.random.default_rng(size)
+    one, other = draw.normal(size=(2, pairs, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(1, keepdims=True) * one
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-9)
+    other = cosine * one + math.sqrt(max(0.0, 1 - cosine ** 2)) * other
+    first, second = (buckets(v, hashes, tables).reshape(pairs, tables, 2) for v in (one, other))
+    met = int((first[:, :, :, None] == second[:, :, None, :]).any((2, 3)).sum())
+    chance = max(met - 2 * math.sqrt(met), 1) / (pairs * tables)
+    return math.ceil(math.log(1 - recall) / math.log(1 - chance))
+
+
 def close_vectors(cosine: float):
     """A function that tells which vectors of a group are close, as a matrix."""
     def linked(group: pa.Table) -> np.ndarray:
@@ -88,7 +109,7 @@ def close_embeddings(embeddings: DataFrame, cosine: float = 0.95, recall: float
     vec_id that links lead to) and kept (vec_id = component_id).  Vectors that are null, empty
     or zero, or hold nulls or non-finite numbers, link with nothing, and vectors of different
     lengths never link.  The number of hashes follows the number of rows, so that unrelated
-    vectors rarely meet; ``recall`` is the chance that a pair at cosine 0.95 meets.
+    vectors rarely meet; ``recall`` is the chance that a pair at the cosine limit meets.
     """
     vector = F.col("embedding").cast("array<double>")
     sound = (F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -99,7 +120,6 @@ def close_embeddings(embeddings: DataFrame, cosine: float = 0.95, recall: float
         F.min("row").alias("row"), F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-vectors")
     count = own.count()
     hashes = max(2, math.ceil(math.log(max(count, 2) * 10) / math.log(1 / APART)))
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - CLOSE ** hashes))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,6 +129,7 @@ def close_embeddings(embeddings: DataFrame, cosine: float = 0.95, recall: float
             starts = np.cumsum(sizes) - sizes
             for size in np.unique(sizes):
                 same = np.flatnonzero(sizes == size)
+                tables = tables_needed(int(size), hashes, cosine, recall)
                 for part in np.array_split(same, len(same) // 2048 + 1):
                     vectors = values[starts[part][:, None] + np.arange(size)]
                     vectors = vectors / np.abs(vectors).max(1, keepdims=True)

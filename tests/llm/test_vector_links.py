@@ -33,6 +33,17 @@ def test_links_match_comparing_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_lone_pairs_near_the_limit_are_found_in_wide_vectors(spark):
+    draw = np.random.default_rng(6)
+    one, other = draw.normal(size=(2, 2000, 512))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(1, keepdims=True) * one
+    other *= np.sqrt(1 - 0.9501 ** 2) / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = list(enumerate(np.concatenate([one, 0.9501 * one + other]).tolist()))
+    found = close_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert found.where("n_links = 1").count() >= 2 * 1994  # of 2 * 2000, at a recall of 0.999
+
+
 def test_no_vectors(spark):
     assert close_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
