@@ -142,12 +142,13 @@ def powers_of_two(pieces: list[Piece]) -> Iterator[list[Piece]]:
 
 
 def packed_documents(documents: DataFrame, rank_file: str, limits: Limits = Limits(),
-                     end_id: int = 1) -> DataFrame:
+                     end_id: int = 1, prompt_lengths: str | None = None) -> DataFrame:
     """Tokenize documents and pack them into training sequences.
 
     Returns one row per piece: doc_id, start, length, ids (little-endian 32-bit), doc_tokens
     (with ``end_id``, which ends every document), sequence_id and offset in the sequence.  A
-    null or empty text is the end id alone.  All tokens of a document bear loss.  Rows that
+    null or empty text is the end id alone.  All tokens of a document bear loss, except as many
+    first ones as the column named by ``prompt_lengths`` says; null means none.  Rows that
     repeat a doc_id are packed like any others.  Sequences are made per task: their ids are
     unique, and equal between runs that read the input in the same splits.
     """
@@ -157,9 +158,9 @@ def packed_documents(documents: DataFrame, rank_file: str, limits: Limits = Limi
 
         def examples() -> Iterator[tuple[object, int, int]]:
             for batch in batches:
-                for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                for doc_id, text, prompt in zip(*batch.columns):
                     ids = tokenizer.encode(text.as_py() or "") + end
-                    yield (doc_id.as_py(), ids), len(ids) // ID_BYTES, 0
+                    yield (doc_id.as_py(), ids), len(ids) // ID_BYTES, prompt.as_py()
 
         rows: list[tuple] = []
         for number, pieces in enumerate(pack(examples(), limits), TaskContext.get().partitionId() << 32):
@@ -174,7 +175,8 @@ def packed_documents(documents: DataFrame, rank_file: str, limits: Limits = Limi
         if rows:
             yield as_batch(rows)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
+    prompt = F.coalesce(F.col(prompt_lengths).cast("long"), F.lit(0)) if prompt_lengths else F.lit(0)
+    return documents.select(F.col("doc_id").cast("long"), "text", prompt.alias("prompt")).mapInArrow(run, PIECES)
 
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "

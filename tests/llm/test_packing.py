@@ -68,5 +68,19 @@ def test_documents_come_back_whole(spark, tokenizer):
         assert sum(parts.values()) <= 2048
 
 
+def test_prompts_of_documents_bear_no_loss(spark):
+    rows = [(i, "some words of text " * 5, None if i % 3 == 0 else 8) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, asked int")
+    limits, held = Limits(64, 8, 20), defaultdict(int)
+    pieces = packed_documents(frame, RANKS, limits, prompt_lengths="asked").collect()
+    for p in pieces:
+        held[p.sequence_id] += loss_tokens(p.start, p.start + p.length, rows[p.doc_id][2] or 0)
+    assert max(held.values()) <= 20
+    totals = defaultdict(int)
+    for p in pieces:
+        totals[p.sequence_id] += p.length
+    assert max(totals.values()) > 20  # prompts take room beside the loss-bearing tokens
+
+
 def test_no_documents(spark):
     assert packed_documents(spark.createDataFrame([], "doc_id long, text string"), RANKS).count() == 0
