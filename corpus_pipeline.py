@@ -43,9 +43,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents, as often as the source weights ask for: up to three times, or not."""
-    copies = stored(mix_sources(docs).where("copies > 0").select("doc_id", "copies"), "mix-copies")
+    # A doc_id may be null or repeated, so rows are told apart by numbers, stored to stay the same.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
+    copies = stored(mix_sources(rows, keys=["_row"]).where("copies > 0").select("_row", "copies"), "mix-copies")
     # The list grows with the documents, so it is never broadcast.
-    return (docs.join(copies.hint("merge"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return (rows.join(copies.hint("merge"), "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(docs.columns))
 
 

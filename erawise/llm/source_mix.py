@@ -77,17 +77,18 @@ def apportion(parts: DataFrame, group: Sequence[str], part: str, share: str, sea
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats: int = 3,
-                block_words: int = 64, shard_documents: int = 2048, seed: int = 7) -> DataFrame:
+                block_words: int = 64, shard_documents: int = 2048, seed: int = 7,
+                keys: Sequence[str] = ()) -> DataFrame:
     """Decide how many words of each document the mix takes, repeats counted.
 
-    ``documents`` has doc_id, text and source; other columns are ignored.  Returns one row
-    per input row: doc_id, source, size, source_size, target, taken, and copies, the number
+    ``documents`` has doc_id, text and source; other columns are ignored, except ``keys``,
+    which come first in the result.  Returns one row per input row: doc_id, source, size, source_size, target, taken, and copies, the number
     of whole copies to take when documents aren't to be cut.  The mix is as large as the
     input.  Null and empty texts have size 0 and are never taken; a null source is a source
     of its own.  No document is taken more than ``max_repeats`` times.  The same ids, sizes
     and seed always give the same mix.
     """
-    sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")),
+    sizes = stored(documents.select(*keys, "doc_id", "source", word_count(F.col("text")).alias("size")),
                    "mix-sizes")
     sources = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"),
@@ -117,7 +118,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), max_re
     taken = F.least(F.col("rounds") * F.col("size") + part, F.col("size") * max_repeats)
     whole = F.col("rounds") + F.when(F.col("start") + F.col("size") / 2 < F.col("rest"), 1).otherwise(0)
     copies = F.when(F.col("size") > 0, F.least(whole, F.lit(max_repeats))).otherwise(0)
-    return placed.select("doc_id", "source", "size", "source_size", "target",
+    return placed.select(*keys, "doc_id", "source", "size", "source_size", "target",
                          taken.cast("long").alias("taken"), copies.cast("int").alias("copies"))
 
 

@@ -23,6 +23,12 @@ def test_each_stage_keeps_clean_documents(spark, tables):
     assert mixed.keys() <= before.keys() and max(mixed.values()) <= 3
 
 
+def test_the_mix_takes_rows_with_null_or_repeated_ids_once(spark):
+    rows = [(i if i > 8 else None if i > 4 else 1, f"word{i} " * 64, "web") for i in range(20)]
+    mixed = mix(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    assert Counter(r.text for r in mixed) == Counter(text for _, text, _ in rows)
+
+
 def test_the_whole_pipeline_packs_documents(spark, tables):
     pieces = run(spark, tables("sf0.001"))
     assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").isEmpty()
