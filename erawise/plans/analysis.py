@@ -19,6 +19,10 @@ from erawise.sources.tables import data_lines, feature_rows, live_lines, spread
 ERA_BLOCKS = 16
 # Distances closer than this are equal.
 SAME_DISTANCE = 1e-9
+# Sketches of this size are off by about 0.003 in the share of values up to a number.
+SKETCH_SIZE = 1600
+# Distributions are compared at so many steps.
+GRID = 400
 
 
 def is_finite(value):
@@ -33,24 +37,33 @@ def finite_values(records: DataFrame, *keep: str) -> DataFrame:
 
 # -- drift of the live feed ---------------------------------------------------
 
+def training_values(lines: DataFrame) -> DataFrame:
+    """``feature, value`` of all training records in data files."""
+    return finite_values(rec.accepted(rec.parse_lines(spread(data_files(lines)))).where("data_type = 'train'"))
+
+
+def daily_values(messages: DataFrame) -> DataFrame:
+    """``window_start, feature, value`` of all live records, by one-day window of the event time."""
+    days = with_window(once_per_message(messages.select("msg_id", "event_time", "value")), label=False)
+    return finite_values(rec.accepted(rec.parse_lines(days, keep=["window_start"])), "window_start")
+
+
 def live_drift(messages: DataFrame, lines: DataFrame) -> DataFrame:
     """How far each feature's mean lies from training, per day of live messages.
 
     ``shift`` counts standard deviations of the training values; it is null where these are all
-    equal.  Values are added up within each task first, so one row per day and feature is shuffled.
+    equal, or so close that their squared differences vanish.  Values are added up within each task first, so one row per day and feature is shuffled.
     """
-    training = rec.accepted(rec.parse_lines(spread(data_files(lines)))).where("data_type = 'train'")
     value = F.col("value")
-    trained = finite_values(training).groupBy("feature").agg(
+    trained = training_values(lines).groupBy("feature").agg(
         F.avg(value).alias("train_mean"),
         F.when(F.min(value) < F.max(value), F.stddev_pop(value)).alias("spread"))
-    days = with_window(once_per_message(messages.select("msg_id", "event_time", "value")), label=False)
-    live = finite_values(rec.accepted(rec.parse_lines(days, keep=["window_start"])), "window_start") \
-        .groupBy("window_start", "feature").agg(F.count(value).alias("live_values"), F.avg(value).alias("live_mean"))
+    live = daily_values(messages).groupBy("window_start", "feature").agg(
+        F.count(value).alias("live_values"), F.avg(value).alias("live_mean"))
     # One row per feature, so it can always be broadcast.
     return live.join(F.broadcast(trained), "feature").select(
         "window_start", "feature", "live_values", "live_mean", "train_mean",
-        ((F.col("live_mean") - F.col("train_mean")) / F.col("spread")).alias("shift"))
+        F.try_divide(F.col("live_mean") - F.col("train_mean"), F.col("spread")).alias("shift"))
 
 
 def live_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,6 +71,54 @@ def live_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live_drift(live_lines(spark, tables_dir), data_lines(spark, tables_dir))
 
 
+def sketch_distance(live: str, trained: str):
+    """The greatest difference between the shares of values up to any number in two sketches.
+
+    Each sketch gives as many numbers as ``GRID``, at equal steps of its share.  On the way through
+    all of them in order, each adds its step to the difference or takes it off.
+    """
+    ranks = F.lit([(i + 0.5) / GRID for i in range(GRID)])
+
+    def steps(sketch: str, step: int):
+        return F.transform(F.kll_sketch_get_quantile_double(sketch, ranks), lambda x: F.struct(x.alias("x"), F.lit(step).alias("step")))
+
+    def passed(state, point):
+        best = F.when(point.x > state.x, F.greatest(state.best, F.abs(state.ahead))).otherwise(state.best)
+        return F.struct(point.x.alias("x"), (state.ahead + point.step).alias("ahead"), best.alias("best"))
+
+    start = F.struct(F.lit(float("-inf")).alias("x"), F.lit(0).alias("ahead"), F.lit(0).alias("best"))
+    return F.aggregate(F.array_sort(F.concat(steps(live, 1), steps(trained, -1))), start, passed, lambda end: end.best / GRID)
+
+
+def run_distribution_drift_job(messages: DataFrame, lines: DataFrame, out_dir: str) -> JobResult:
+    """How far the distribution of each feature lies from training, per day and over all days.
+
+    ``<out_dir>/days`` keeps a sketch of the live values per day and feature.  Sketches merge, so
+    longer spans need no second look at the messages; the rows with a null window are made so.
+    ``distance`` may be off by 0.01.
+    """
+    spark = messages.sparkSession
+    value = F.col("value")
+    trained = training_values(lines).groupBy("feature").agg(F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("trained"))
+    days = daily_values(messages).groupBy("window_start", "feature").agg(
+        F.count(value).alias("live_values"), F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("sketch"))
+    days.write.parquet(f"{out_dir}/days")
+    days = spark.read.schema(days.schema).parquet(f"{out_dir}/days")
+    whole = days.groupBy("feature").agg(F.sum("live_values").alias("live_values"),
+                                        F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    spans = days.unionByName(whole.withColumn("window_start", F.lit(None).cast("timestamp")))
+    # One row per feature, so it can always be broadcast.
+    result = spans.join(F.broadcast(trained), "feature").select(
+        "window_start", "feature", "live_values", sketch_distance("sketch", "trained").alias("distance"))
+    return JobResult(result, {"days": f"{out_dir}/days"}, tables={"days": days})
+
+
+def live_distribution_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift of each feature's whole distribution, per day of the live feed and over all days."""
+    return run_distribution_drift_job(live_lines(spark, tables_dir), data_lines(spark, tables_dir),
+                                      fresh_dir(spark, "distribution_drift")).result
+
+
 # -- features and the target --------------------------------------------------
 
 def era_correlations(records: DataFrame) -> DataFrame:

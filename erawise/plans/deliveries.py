@@ -82,6 +82,12 @@ def record_digest():
         "id", "era", "data_type", F.transform("features", lambda x: x + F.lit(0.0)).alias("features"), "target")), 256))
 
 
+def readable_archives(drops: DataFrame, entries: str) -> DataFrame:
+    """``path, modification_time`` of the archives that open, given the folder of the unpacked drops."""
+    return drops.select("path", "modification_time").join(
+        unpacked(drops.sparkSession, entries, UNREADABLE).withColumnRenamed("archive", "path"), "path", "left_anti")
+
+
 def drop_changes(drops: DataFrame, entries: str) -> DataFrame:
     """What each readable archive brings, next to the one before it.
 
@@ -90,11 +96,9 @@ def drop_changes(drops: DataFrame, entries: str) -> DataFrame:
     added and removed records apart, without a join of the drops.
     """
     spark = drops.sparkSession
-    readable = drops.select("path", "modification_time").join(
-        unpacked(spark, entries, UNREADABLE).withColumnRenamed("archive", "path"), "path", "left_anti")
     # One narrow row per archive, so a single ordered task is enough.
     in_time = Window.orderBy("modification_time", "path")
-    order = readable.select(F.col("path").alias("archive"), F.lag("path").over(in_time).alias("previous"),
+    order = readable_archives(drops, entries).select(F.col("path").alias("archive"), F.lag("path").over(in_time).alias("previous"),
                             F.lead("path").over(in_time).alias("following"))
     parsed = rec.accepted(rec.parse_lines(data_member_lines(spark, entries), keep=["archive"]))
     records = parsed.select("archive", "id", record_digest().alias("record")).distinct()
@@ -118,3 +122,46 @@ def drop_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records kept, added and removed by each drop, and ids whose records changed."""
     drops = dataset_drops(spark, tables_dir)
     return drop_changes(drops, unpack(drops, fresh_dir(spark, "drop_entries")))
+
+
+# -- history ----------------------------------------------------------------------
+
+def run_versions_job(drops: DataFrame, out_dir: str) -> JobResult:
+    """The history of all records: from which drop to which each version was valid.
+
+    A version is an unbroken run of readable archives, in order of time, that hold the same record.
+    Returns the record with ``first_archive, last_archive, valid_from`` (time of the first) and
+    ``valid_to`` (time of the archive after the last, null if there is none), as written to
+    ``<out_dir>/versions``.  A record is shuffled once per archive that holds it, and its runs are
+    found in the list of these archives' numbers.
+    """
+    spark = drops.sparkSession
+    entries = unpack(drops, f"{out_dir}/entries")
+    # One narrow row per archive, so a single ordered task is enough.
+    in_time = Window.orderBy("modification_time", "path")
+    numbered = readable_archives(drops, entries).select(
+        F.col("path").alias("archive"), F.row_number().over(in_time).alias("place"),
+        F.col("modification_time").alias("start"), F.lead("modification_time").over(in_time).alias("end"))
+    numbered.write.parquet(f"{out_dir}/archives")
+    order = spark.read.schema(numbered.schema).parquet(f"{out_dir}/archives")
+    parsed = rec.accepted(rec.parse_lines(data_member_lines(spark, entries), keep=["archive"]))
+    # Adding 0.0 turns -0.0 into 0.0.
+    held = parsed.join(order.select("archive", "place"), "archive").select(
+        "id", "era", "data_type", F.transform("features", lambda x: x + F.lit(0.0)).alias("features"), "target", "place")
+    seen = held.groupBy(*rec.RECORD_COLUMNS).agg(F.array_sort(F.collect_set("place")).alias("places"))
+    places = F.col("places")
+    runs = F.arrays_zip(
+        F.filter(places, lambda x, i: ~F.coalesce(F.get(places, i - 1) == x - 1, F.lit(False))).alias("first"),
+        F.filter(places, lambda x, i: ~F.coalesce(F.get(places, i + 1) == x + 1, F.lit(False))).alias("last"))
+    versions = seen.select(*rec.RECORD_COLUMNS, F.inline(runs).alias("first", "last"))
+    first = order.select(F.col("place").alias("first"), F.col("archive").alias("first_archive"), F.col("start").alias("valid_from"))
+    last = order.select(F.col("place").alias("last"), F.col("archive").alias("last_archive"), F.col("end").alias("valid_to"))
+    history = versions.join(first, "first").join(last, "last").select(
+        *rec.RECORD_COLUMNS, "first_archive", "last_archive", "valid_from", "valid_to")
+    history.write.parquet(f"{out_dir}/versions")
+    return JobResult(spark.read.schema(history.schema).parquet(f"{out_dir}/versions"), {"versions": f"{out_dir}/versions"})
+
+
+def record_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every record, with the drops and times between which it was valid."""
+    return run_versions_job(dataset_drops(spark, tables_dir), fresh_dir(spark, "record_versions")).result

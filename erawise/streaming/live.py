@@ -4,11 +4,10 @@ Every job reads a streaming DataFrame of live messages (``msg_id,
 event_time, ingest_time, source, value``) from any source, keeps its
 progress in a checkpoint folder and can be stopped and restarted from it.
 
-Redelivered copies of a message share ``msg_id``.  Each ``msg_id`` stays in
-state for a redelivery horizon after the stream first saw it, by the clock, so
-no message is ever too late however old its times are.  A copy that comes after
-the horizon is taken for a new message, so the horizon should be longer than
-the longest time after which a source delivers again.
+Redelivered copies of a message share ``msg_id``.  The id of every message
+stays in the query's state, about 20 bytes each on the executors' disks, so a
+copy is recognised however long after the first delivery it comes, and no
+message is ever too late however old its times are.
 
 Outputs are written from ``foreachBatch`` into folders keyed by the batch id
 with dynamic partition overwrite: when a batch is replayed after a failure
@@ -17,129 +16,81 @@ it rewrites exactly its own files, so nothing is lost or written twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, TimestampType
 
 from erawise import N_FEATURES
 from erawise.functions.format import window_label
 from erawise.operators import records as rec
 from erawise.plans.live import LABEL_PREFIX, WINDOW, report_line
-from erawise.session import path_exists
 from erawise.sinks.text import SHARDS, dealt_shard, fill_missing_shards, shard_column
+from erawise.streaming.batches import BATCH_ID, Snapshots, overwrite, read_output, schema_of, start_query
 
-REDELIVERY_HORIZON = "2 days"
 FINAL_AFTER = "7 days"
-KEPT_SNAPSHOTS = 3  # readers of the one before the newest can finish
 MESSAGE_COLUMNS = ("msg_id", "event_time", "ingest_time", "source")
 
-_BATCH = "batch_id"
-
-
-def _schema(*fields: tuple[str, object]) -> StructType:
-    return StructType([StructField(name, kind) for name, kind in fields])
-
-
 # Output tables as the jobs write them (partition columns last).
-RECORDS_SCHEMA = _schema(
+RECORDS_SCHEMA = schema_of(
     ("msg_id", LongType()), ("event_time", TimestampType()), ("ingest_time", TimestampType()),
     ("source", StringType()), ("id", StringType()), ("era", StringType()), ("data_type", StringType()),
-    ("features", ArrayType(DoubleType())), ("target", IntegerType()), (_BATCH, IntegerType()))
-QUARANTINE_SCHEMA = _schema(("msg_id", LongType()), ("value", StringType()), ("reason", StringType()),
-                            (_BATCH, IntegerType()))
-ERA_MEANS_SCHEMA = _schema(("era", StringType()), ("lines", LongType()), ("means", ArrayType(DoubleType())))
-REPORT_SCHEMA = _schema(
+    ("features", ArrayType(DoubleType())), ("target", IntegerType()), (BATCH_ID, IntegerType()))
+QUARANTINE_SCHEMA = schema_of(("msg_id", LongType()), ("value", StringType()), ("reason", StringType()),
+                              (BATCH_ID, IntegerType()))
+ERA_MEANS_SCHEMA = schema_of(("era", StringType()), ("lines", LongType()), ("means", ArrayType(DoubleType())))
+REPORT_SCHEMA = schema_of(
     ("window_start", TimestampType()), ("window_end", TimestampType()), ("window_label", StringType()),
-    ("era", StringType()), ("lines", LongType()), ("means", ArrayType(DoubleType())), (_BATCH, IntegerType()))
-MANIFEST_SCHEMA = _schema(
+    ("era", StringType()), ("lines", LongType()), ("means", ArrayType(DoubleType())), (BATCH_ID, IntegerType()))
+MANIFEST_SCHEMA = schema_of(
     ("msg_id", LongType()), ("window_start", TimestampType()), ("window_end", TimestampType()),
     ("window_label", StringType()), ("value", StringType()), ("shard", IntegerType()), ("batch", IntegerType()))
 
 
-def _read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stream's output table; empty until the stream has written to it."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def _start(frame: DataFrame, name: str, checkpoint: str, handler: Callable[[DataFrame, int], None],
-           output_mode: str, trigger: dict | None, state_partitions: int | None) -> StreamingQuery:
-    """Start a foreachBatch query.
-
-    ``state_partitions`` sets the number of state (and shuffle) partitions the
-    query is created with; a query copies the session's settings when it
-    starts, so the session's own value is restored right after.  A restart
-    from a checkpoint keeps the count the checkpoint was created with.
-    """
-    writer = (frame.writeStream.queryName(name).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint).foreachBatch(handler)
-              .trigger(**(trigger or {"availableNow": True})))
-    if state_partitions is None:
-        return writer.start()
-    conf = frame.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
-
-
-def _overwrite(frame: DataFrame):
-    return frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-
-
-def unique_messages(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop redelivered copies of a message, across micro-batches."""
-    return (stream.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", horizon)
-            .dropDuplicatesWithinWatermark(["msg_id"]).drop("_seen_at"))
+def unique_messages(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies of a message, across micro-batches and however late they come."""
+    return stream.dropDuplicates(["msg_id"])
 
 
 # -- typed records and quarantine -------------------------------------------
 
 def start_records_ingest(stream: DataFrame, records_dir: str, quarantine_dir: str,
                          checkpoint: str, trigger: dict | None = None,
-                         horizon: str = REDELIVERY_HORIZON,
                          state_partitions: int | None = None) -> StreamingQuery:
     """Parse live messages into an appended records table and a quarantine.
 
     Records hold ``msg_id, event_time, ingest_time, source`` and the parsed
     record; the quarantine holds ``msg_id, value, reason``.
     """
-    parsed = rec.parse_lines(unique_messages(stream, horizon), keep=MESSAGE_COLUMNS + ("value",))
+    parsed = rec.parse_lines(unique_messages(stream), keep=MESSAGE_COLUMNS + ("value",))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn(_BATCH, F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.withColumn(BATCH_ID, F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _overwrite(rec.accepted(batch).drop("value")).partitionBy(_BATCH).parquet(records_dir)
-            _overwrite(rec.rejected(batch).select("msg_id", "value", "reason", _BATCH)) \
-                .partitionBy(_BATCH).parquet(quarantine_dir)
+            overwrite(rec.accepted(batch).drop("value")).partitionBy(BATCH_ID).parquet(records_dir)
+            overwrite(rec.rejected(batch).select("msg_id", "value", "reason", BATCH_ID)) \
+                .partitionBy(BATCH_ID).parquet(quarantine_dir)
         finally:
             batch.unpersist()
 
-    return _start(parsed, "live_records_ingest", checkpoint, write, "append", trigger, state_partitions)
+    return start_query(parsed, "live_records_ingest", checkpoint, write, "append", trigger, state_partitions)
 
 
 def read_records(spark: SparkSession, records_dir: str) -> DataFrame:
     """The ingested records table, without its batch bookkeeping."""
-    return _read_output(spark, records_dir, RECORDS_SCHEMA).drop(_BATCH)
+    return read_output(spark, records_dir, RECORDS_SCHEMA).drop(BATCH_ID)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """The quarantined messages: ``msg_id, value, reason``."""
-    return _read_output(spark, quarantine_dir, QUARANTINE_SCHEMA).drop(_BATCH)
+    return read_output(spark, quarantine_dir, QUARANTINE_SCHEMA).drop(BATCH_ID)
 
 
 # -- running per-era means --------------------------------------------------
 
 def start_era_means(stream: DataFrame, table_dir: str, checkpoint: str,
-                    trigger: dict | None = None, horizon: str = REDELIVERY_HORIZON,
+                    trigger: dict | None = None,
                     n_features: int = N_FEATURES, state_partitions: int | None = None) -> StreamingQuery:
     """Keep per-era feature means of accepted messages current in a table.
 
@@ -148,68 +99,28 @@ def start_era_means(stream: DataFrame, table_dir: str, checkpoint: str,
     writing a new snapshot (previous snapshot with the changed eras
     replaced).  The table has one row per era, so snapshots stay small.
     """
-    parsed = rec.parse_lines(unique_messages(stream, horizon).select("value"))
+    parsed = rec.parse_lines(unique_messages(stream).select("value"))
     sums = [F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(n_features)]
     running = rec.accepted(parsed).groupBy("era").agg(F.count(F.lit(1)).alias("lines"), *sums)
     current = running.select("era", "lines", F.array(
         *[F.col(f"s{i}") / F.col("lines") for i in range(n_features)]).alias("means"))
-    snapshots = f"{table_dir}/snapshots"
-    own: list[int] = []  # snapshots written by this run and still there
+    snapshots = Snapshots(f"{table_dir}/snapshots", ERA_MEANS_SCHEMA)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
         # The changed rows feed both sides of the merge; compute the batch once.
         changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            previous = _latest_snapshot(spark, snapshots, before=batch_id)
-            merged = changed
-            if previous is not None:
-                merged = previous.join(changed.select("era"), "era", "left_anti").unionByName(changed)
-            _overwrite(merged.withColumn(_BATCH, F.lit(batch_id))).partitionBy(_BATCH).parquet(snapshots)
-            own.append(batch_id)
-            while len(own) > KEPT_SNAPSHOTS:
-                _delete_snapshot(spark, snapshots, own.pop(0))
+            previous = snapshots.latest(changed.sparkSession, before=batch_id)
+            snapshots.write(previous.join(changed.select("era"), "era", "left_anti").unionByName(changed), batch_id)
         finally:
             changed.unpersist()
 
-    return _start(current, "live_era_means", checkpoint, upsert, "update", trigger, state_partitions)
-
-
-def _snapshot_ids(spark: SparkSession, snapshots: str) -> list[int]:
-    """Batch ids of the snapshots written so far, from the folder names alone."""
-    if not path_exists(spark, snapshots):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(snapshots)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = f"{_BATCH}="
-    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
-    return [int(name[len(prefix):]) for name in names if name.startswith(prefix)]
-
-
-def _delete_snapshot(spark: SparkSession, snapshots: str, batch_id: int) -> None:
-    """Remove one snapshot that this run has written and replaced since."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{snapshots}/{_BATCH}={batch_id}")
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def _latest_snapshot(spark: SparkSession, snapshots: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot (optionally older than batch ``before``), or None.
-
-    Only the chosen snapshot's folder is read; older ones are found by name.
-    """
-    ids = [i for i in _snapshot_ids(spark, snapshots) if before is None or i < before]
-    if not ids:
-        return None
-    return spark.read.schema(ERA_MEANS_SCHEMA).parquet(f"{snapshots}/{_BATCH}={max(ids)}")
+    return start_query(current, "live_era_means", checkpoint, upsert, "update", trigger, state_partitions)
 
 
 def read_era_means(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current per-era means table: ``era, lines, means``."""
-    latest = _latest_snapshot(spark, f"{table_dir}/snapshots")
-    if latest is None:
-        return spark.createDataFrame([], ERA_MEANS_SCHEMA)
-    return latest
+    return Snapshots(f"{table_dir}/snapshots", ERA_MEANS_SCHEMA).latest(spark)
 
 
 # -- per-window report, written once each window is final ------------------
@@ -250,31 +161,31 @@ def start_window_report(stream: DataFrame, out_dir: str, checkpoint: str,
         rows = rows.select("window_start", "window_end", "window_label", "era", "lines", "means")
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _overwrite(rows.withColumn(_BATCH, F.lit(batch_id))).partitionBy(_BATCH) \
+            overwrite(rows.withColumn(BATCH_ID, F.lit(batch_id))).partitionBy(BATCH_ID) \
                 .parquet(f"{out_dir}/table")
             lines = rows.select(
                 report_line().alias("value"),
                 F.unix_millis("window_start").alias("window_start_ms"), "window_label",
                 dealt_shard("window_start", F.col("era"), SHARDS).alias("shard"))
-            _overwrite(lines.repartition("window_start_ms", "shard")) \
+            overwrite(lines.repartition("window_start_ms", "shard")) \
                 .partitionBy("window_start_ms", "window_label", "shard").text(f"{out_dir}/lines")
             written = [r[0] for r in rows.select(F.unix_millis("window_start")).distinct().collect()]
             fill_missing_shards(final.sparkSession, f"{out_dir}/lines", SHARDS, starts=written)
         finally:
             rows.unpersist()
 
-    return _start(report, "live_window_report", checkpoint, write, "append", trigger, state_partitions)
+    return start_query(report, "live_window_report", checkpoint, write, "append", trigger, state_partitions)
 
 
 def read_window_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Typed rows of the windows written so far."""
-    return _read_output(spark, f"{out_dir}/table", REPORT_SCHEMA).drop(_BATCH)
+    return read_output(spark, f"{out_dir}/table", REPORT_SCHEMA).drop(BATCH_ID)
 
 
 # -- raw line archive -------------------------------------------------------
 
 def start_line_archive(stream: DataFrame, out_dir: str, checkpoint: str,
-                       trigger: dict | None = None, horizon: str = REDELIVERY_HORIZON,
+                       trigger: dict | None = None,
                        state_partitions: int | None = None) -> StreamingQuery:
     """Archive raw lines by one-day event-time window, late ones included.
 
@@ -284,7 +195,7 @@ def start_line_archive(stream: DataFrame, out_dir: str, checkpoint: str,
     time are not written.
     """
     zone = stream.sparkSession.conf.get("spark.sql.session.timeZone")
-    unique = unique_messages(stream, horizon).where(F.col("event_time").isNotNull())
+    unique = unique_messages(stream).where(F.col("event_time").isNotNull())
     window = F.window("event_time", WINDOW)
     archived = unique.select("msg_id", window.alias("w"), "value").select(
         "msg_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "value")
@@ -297,17 +208,17 @@ def start_line_archive(stream: DataFrame, out_dir: str, checkpoint: str,
         try:
             lines = rows.select("value", F.unix_millis("window_start").alias("window_start_ms"),
                                 "window_label", "shard", "batch")
-            _overwrite(lines.repartition("window_start_ms", "shard").drop("shard")) \
+            overwrite(lines.repartition("window_start_ms", "shard").drop("shard")) \
                 .partitionBy("window_start_ms", "window_label", "batch").text(f"{out_dir}/lines")
-            _overwrite(rows.select("msg_id", "window_start", "window_end", "window_label", "value",
+            overwrite(rows.select("msg_id", "window_start", "window_end", "window_label", "value",
                                    "shard", "batch")).partitionBy("batch").parquet(f"{out_dir}/manifest")
         finally:
             rows.unpersist()
 
-    return _start(archived, "live_line_archive", checkpoint, write, "append", trigger, state_partitions)
+    return start_query(archived, "live_line_archive", checkpoint, write, "append", trigger, state_partitions)
 
 
 def read_line_archive(spark: SparkSession, out_dir: str) -> DataFrame:
     """Archived rows: ``msg_id, window_start, window_end, window_label, value``."""
-    return _read_output(spark, f"{out_dir}/manifest", MANIFEST_SCHEMA).select(
+    return read_output(spark, f"{out_dir}/manifest", MANIFEST_SCHEMA).select(
         "msg_id", "window_start", "window_end", "window_label", "value")

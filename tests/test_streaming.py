@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from erawise.plans import live
 from erawise.sources.tables import live_lines
 from erawise.streaming import live as jobs
+from erawise.streaming.batches import KEPT_SNAPSHOTS
 from erawise.testing import diff_rows
 
 CHUNKS = 6
@@ -140,5 +141,5 @@ def test_old_snapshots_of_a_run_are_removed(spark, tmp_path):
     schema = message(spark, 0, "2026-03-05 12:00", "2026-03-05 12:00").schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "source"))
     jobs.start_era_means(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), state_partitions=2).awaitTermination()
-    assert len(list((tmp_path / "out" / "snapshots").glob("batch_id=*"))) == jobs.KEPT_SNAPSHOTS
+    assert len(list((tmp_path / "out" / "snapshots").glob("batch_id=*"))) == KEPT_SNAPSHOTS
     assert jobs.read_era_means(spark, str(tmp_path / "out")).first().lines == 8
