@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from erawise.llm.storage import stored, table
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: The source with the smallest target gets about so many blocks, unless these would be below a word.
+LEAST_BLOCKS = 8
 
 
 def word_count(text: Column) -> Column:
@@ -82,9 +84,10 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), max_re
     """Decide how many words of each document the mix takes, repeats counted.
 
     ``documents`` has doc_id, text and source; other columns are ignored, except ``keys``,
-    which come first in the result.  Returns one row per input row: doc_id, source, size, source_size, target, taken, and copies, the number
-    of whole copies to take when documents aren't to be cut.  The mix is as large as the
-    input.  Null and empty texts have size 0 and are never taken; a null source is a source
+    which come first in the result.  Returns one row per input row: doc_id, source, size,
+    source_size, target, taken, and copies, the number of whole copies to take when documents
+    aren't to be cut.  The mix is as large as the input.  Blocks have ``block_words`` words, or
+    fewer where a source's target is small.  Null and empty texts have size 0 and are never taken; a null source is a source
     of its own.  No document is taken more than ``max_repeats`` times.  The same ids, sizes
     and seed always give the same mix.
     """
@@ -93,12 +96,16 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), max_re
     sources = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         F.ceil(F.count(F.lit(1)) / shard_documents).alias("shards"))
-    mix = source_targets(sources, weights, max_repeats).withColumn(
-        "seats", F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long"))
+    everything = Window.partitionBy()
+    # A source should get several blocks, so the smallest target bounds their size.
+    smallest = F.floor(F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything) / LEAST_BLOCKS)
+    mix = (source_targets(sources, weights, max_repeats)
+           .withColumn("block", F.greatest(F.lit(1), F.least(smallest, F.lit(block_words))))
+           .withColumn("seats", F.round(F.sum("target").over(everything) / F.col("block")).cast("long")))
     quotas = stored(apportion(mix, [], "source", "target", "seats", "source_blocks")
                     .drop("seats", "weight"), "mix-sources").alias("q")
     sharded = sizes.alias("s").join(quotas, F.expr("s.source <=> q.source")).select(
-        "s.*", "source_size", "target", "source_blocks",
+        "s.*", "source_size", "target", "source_blocks", "block",
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("shards")).alias("shard"))
     shards = stored(apportion(
         sharded.groupBy("source", "shard", "source_blocks").agg(F.sum("size").alias("shard_size")),
@@ -107,7 +114,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), max_re
 
     laid = sharded.alias("a").join(
         shards, F.expr("a.source <=> b.source and a.shard = b.shard")).select(
-        "a.*", "shard_size", (F.col("blocks") * block_words).alias("quota"))
+        "a.*", "shard_size", (F.col("blocks") * F.col("block")).alias("quota"))
     order = Window.partitionBy("source", "shard").orderBy(
         F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size")
     start = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

@@ -42,6 +42,16 @@ def test_sources_come_near_their_targets(spark):
         assert abs(whole[source] - target) <= 300 * 10
 
 
+def test_tiny_sources_beside_a_large_one(spark):
+    rows = [(i, "big", "w " * 214) for i in range(200)] + [(1000 + i, f"s{i:03}", "w " * 12) for i in range(200)]
+    taken, targets = defaultdict(int), {}
+    for row in mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect():
+        taken[row.source] += row.taken
+        targets[row.source] = row.target
+    for source, target in targets.items():
+        assert abs(taken[source] - target) <= max(0.01 * target, 2), source
+
+
 def test_apportionment_matches_dealing_seats_one_by_one(spark):
     draw = random.Random(3)
     rows = [(g, p, draw.choice([0, 1, 5, draw.randrange(10_000)]), seats)
