@@ -6,15 +6,15 @@ down to a fixed depth.  A path of picks is a bucket.  Similar sets pick the same
 they meet in a bucket with a probability that doesn't depend on the number of texts; others
 part on the way.  Runs are repeated until a pair at the limit meets with the target recall.
 
-Texts that meet, directly or through others, form candidate groups.  Each group is compared
-by brute force with exact Jaccard similarities.  A large group is dealt out in blocks, so no
-task holds more than two blocks, and pairs are counted where they are compared, never listed.
+Texts of the same bucket are compared by brute force with exact Jaccard similarities.  Where a
+bucket is crowded, as when many texts share one passage, its texts are split again by longer
+paths in more runs, which part all but similar texts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -71,14 +71,17 @@ def shingle_sets(owner: np.ndarray, words: np.ndarray, count: int, width: int
 
 def chosen_paths(members: np.ndarray, each: np.ndarray, similarity: float, depth: int, runs: int
                  ) -> tuple[np.ndarray, np.ndarray]:
-    """Each set's paths of picks over all runs, as (set, path hash) sorted by set."""
+    """Each set's paths of picks over all runs, as (set, path hash) sorted by set.
+
+    Paths of different depths have nothing in common.
+    """
     starts = np.cumsum(each) - each
     # A member is picked if its hash is among the lowest 1 / (similarity * size) of all hashes.
     below = np.minimum(2.0 ** 64 / (similarity * np.maximum(each, 1)), 2.0 ** 64 - 4096).astype(np.uint64)
     sets, paths = [], []
     for run in range(runs):
         at = np.flatnonzero(each)
-        path = np.full(len(at), mixed(np.array([run + 1], np.uint64))[0])
+        path = np.full(len(at), mixed(np.array([(depth << 32) + run + 1], np.uint64))[0])
         for _ in range(depth):
             sizes = each[at]
             ahead = np.cumsum(sizes) - sizes
@@ -100,29 +103,45 @@ def list_array(values: np.ndarray, each: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(each)]).astype(np.int32), values)
 
 
-def text_sets(documents: DataFrame, width: int, similarity: float, depth: int, runs: int) -> DataFrame:
-    """Per text its set's 128-bit key, size, 32-bit members and paths."""
+def text_sets(documents: DataFrame, width: int, similarity: float, depth: int, runs: int,
+              keys: Sequence[str] = ()) -> DataFrame:
+    """Per text its set's 128-bit key, size, 32-bit members and paths, after the columns ``keys``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 members, each = shingle_sets(block.owner, block.hashes(), block.count, width)
                 owner = np.repeat(np.arange(block.count), each)
-                keys = []
+                marks = []
                 for salt in (3, 5):
                     sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(members + np.uint64(salt)))])
                     ends = np.cumsum(each)
-                    keys.append((sums[ends] - sums[ends - each]).view(np.int64))
-                at, paths = chosen_paths(members, each, similarity, depth, runs)
+                    marks.append((sums[ends] - sums[ends - each]).view(np.int64))
                 short = np.sort((owner.astype(np.uint64) << np.uint64(32)) | (members >> np.uint64(32)))
+                short = short.astype(np.uint32)
+                at, paths = chosen_paths(mixed(short.astype(np.uint64)), each, similarity, depth, runs)
                 yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(block.first, block.count),
-                    "key_a": keys[0], "key_b": keys[1], "size": each.astype(np.int64),
-                    "members": list_array(short.astype(np.uint32).view(np.int32), each),
+                    **{name: batch.column(name).slice(block.first, block.count) for name in ("doc_id", *keys)},
+                    "key_a": marks[0], "key_b": marks[1], "size": each.astype(np.int64),
+                    "members": list_array(short.view(np.int32), each),
                     "paths": list_array(paths.view(np.int64), np.bincount(at, minlength=block.count)),
                 })
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, key_a long, key_b long, size long, members array<int>, paths array<long>")
+    kinds = [f"{field.name} {field.dataType.simpleString()}" for field in documents.select(*keys).schema]
+    return documents.select(F.col("doc_id").cast("long"), "text", *keys).mapInArrow(read, ", ".join(
+        ["doc_id long", *kinds, "key_a long, key_b long, size long, members array<int>, paths array<long>"]))
+
+
+def longer_paths(sets: DataFrame, similarity: float, depth: int, runs: int) -> DataFrame:
+    """The buckets (row, path) of some sets for paths of another depth."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("members")
+            each = np.diff(lists.offsets.to_numpy())
+            members = mixed(lists.flatten().to_numpy().view(np.uint32).astype(np.uint64))
+            at, paths = chosen_paths(members, each, similarity, depth, runs)
+            yield pa.record_batch({"row": batch.column("row").to_numpy()[at], "path": paths.view(np.int64)})
+
+    return sets.select("row", "members").mapInArrow(read, "row long, path long").distinct()
 
 
 def shared_members(members: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
@@ -153,32 +172,40 @@ def similar_sets(similarity: float):
     return linked
 
 
-def similar_texts(documents: DataFrame, width: int = 5, similarity: float = 0.8,
-                  recall: float = 0.995, depth: int = 3) -> DataFrame:
+def similar_texts(documents: DataFrame, width: int = 5, similarity: float = 0.8, recall: float = 0.995,
+                  depth: int = 3, keys: Sequence[str] = ()) -> DataFrame:
     """Classes of texts linked by Jaccard similarity of their word n-grams.
 
-    Returns one row per input row: doc_id, class_id (the smallest doc_id that links lead
-    to), n_links (other rows at or above ``similarity``), size (distinct n-grams) and kept
-    (doc_id = class_id).  Words are split at ASCII white space and compared in lower case.
-    Texts without words, null ones included, link with nothing.  A text of fewer than
-    ``width`` words is one n-gram.  Rows that repeat a doc_id are compared like any others.
-    Members are compared by 32-bit hashes, which may add a shared n-gram to a pair of very long texts.
+    Returns one row per input row: the columns ``keys``, doc_id, class_id (the smallest doc_id
+    that links lead to), n_links (other rows at or above ``similarity``), size (distinct n-grams)
+    and kept, which is true for one row of each class: the one with the smallest doc_id, and one
+    of those that repeat it.  A null doc_id comes last.  Words are split at ASCII white space and
+    compared in lower case.  Texts without words, null ones included, link with nothing.  A text
+    of fewer than ``width`` words is one n-gram.  Members are compared by 32-bit hashes, which may
+    add a shared n-gram to a pair of very long texts.
     """
-    sets = stored(text_sets(documents, width, similarity, depth, runs_for(recall, depth))
+    sets = stored(text_sets(documents, width, similarity, depth, runs_for(recall, depth), keys)
                   .withColumn("row", F.monotonically_increasing_id()), "text-sets")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     # One row stands for all rows with the same set.
     own = stored(sets.where("size > 0").groupBy("key_a", "key_b")
-                 .agg(F.min("row").alias("row"), F.min("doc_id").alias("first"),
+                 .agg(F.min("row").alias("row"), F.min(first).alias("first"),
                       F.count(F.lit(1)).alias("copies")), "equal-sets")
     firsts = own.select("row")
-    met = stored(sets.select("row", F.explode("paths").alias("path"))
-                 .join(firsts, "row", "left_semi").distinct(), "set-paths")
-    found = link_candidates(met, own, sets.select("row", "size", "members"), similar_sets(similarity),
+
+    def hashed(rows: DataFrame | None, level: int) -> DataFrame:
+        if rows is None:
+            return sets.select("row", F.explode("paths").alias("path")).join(firsts, "row", "left_semi").distinct()
+        longer = depth << level
+        return longer_paths(sets.join(rows, "row", "left_semi"), similarity, longer, runs_for(recall, longer))
+
+    found = link_candidates(hashed, own, sets.select("row", "size", "members"), similar_sets(similarity),
                             block_rows=BLOCK_SETS, block_size=BLOCK_MEMBERS)
-    class_id = F.coalesce("class_id", "doc_id")
-    return (sets.select("doc_id", "key_a", "key_b", "size").join(found, ["key_a", "key_b"], "left")
-            .select("doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    "size", F.col("doc_id").eqNullSafe(class_id).alias("kept")))
+    own_first = F.coalesce("class_first", first)
+    return (sets.join(found, ["key_a", "key_b"], "left").withColumn("class_first", own_first)
+            .select(*keys, "doc_id", F.col("class_first.doc_id").alias("class_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links"), "size",
+                    (F.col("row") == F.col("class_first.row")).alias("kept")))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

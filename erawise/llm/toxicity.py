@@ -9,7 +9,7 @@ of a group, can count for more than its parts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -171,8 +171,8 @@ def train_model(documents: DataFrame, labels: DataFrame, most_texts: int = 20_00
                factors, epochs, seed)
 
 
-def score_texts(documents: DataFrame, model: Model) -> DataFrame:
-    """Every row's doc_id, score from 0 to 1 and predicted (1 from 0.7).
+def score_texts(documents: DataFrame, model: Model, keys: Sequence[str] = ()) -> DataFrame:
+    """Every row's columns ``keys``, doc_id, score from 0 to 1 and predicted (1 from 0.7).
 
     The score depends on the text alone.  Null, empty and wordless texts get the score of a
     text without known terms.
@@ -183,11 +183,12 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
             for block in text_blocks(batch.column("text"), ~LETTERS):
                 score = model.scores(*find(block), block.count)
                 yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(block.first, block.count),
+                    **{name: batch.column(name).slice(block.first, block.count) for name in (*keys, "doc_id")},
                     "score": score, "predicted": (score >= REJECT_FROM).astype(np.int32)})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, score double, predicted int")
+    kinds = [f"{field.name} {field.dataType.simpleString()}" for field in documents.select(*keys).schema]
+    return documents.select(*keys, F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, ", ".join([*kinds, "doc_id long, score double, predicted int"]))
 
 
 def held_out() -> Column:

@@ -3,7 +3,7 @@
 A vector is turned by random signs and fast Hadamard transforms, three times over.  Its hash
 is the axis, with its sign, that it then lies nearest to.  Several hashes make a bucket, and
 several tables of buckets find nearly all close pairs.  A vector also goes to the bucket that
-it misses most narrowly, which saves tables.  Vectors that meet are compared exactly.
+it misses most narrowly, which saves tables.  Vectors of the same bucket are compared exactly.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from erawise.llm.storage import stored, table
 from erawise.llm.text_arrays import mixed
 
 BLOCK_ROWS = 1024
-#: Chance that two unrelated vectors share one hash.
-APART = 0.03
+#: Vectors whose hashes tell how often two of the table share one.
+SAMPLE = 512
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -90,13 +90,33 @@ def tables_needed(size: int, hashes: int, cosine: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - chance))
 
 
+def hashes_needed(sample: np.ndarray, count: int, cosine: float) -> int:
+    """Hashes per bucket so that a vector shares a table's bucket with few of ``count`` that aren't close.
+
+    How often two vectors share a hash depends on the table, as most are alike in some ways.  So it
+    is measured on a sample: by the pair, because the pairs that share most make the crowds.
+    """
+    tries = 64
+    keys = buckets(sample, 1, tries)[:, ::2]
+    shared = sum((keys[:, [k]] == keys[:, k]).astype(float) for k in range(tries)) / tries
+    apart = shared[np.triu(sample @ sample.T < cosine, 1)]
+    hashes = 2
+    while hashes < 12 and len(apart) and 10 * count * (apart ** hashes).mean() > 1:
+        hashes += 1
+    return hashes
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Each row at length 1; scaled first, so that squares stay finite."""
+    vectors = vectors / np.abs(vectors).max(1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def close_vectors(cosine: float):
     """A function that tells which vectors of a group are close, as a matrix."""
     def linked(group: pa.Table) -> np.ndarray:
         vectors = group.column("vector").combine_chunks().flatten().to_numpy()
-        vectors = vectors.reshape(group.num_rows, -1).astype(np.float64)
-        vectors /= np.abs(vectors).max(1, keepdims=True)
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        vectors = unit(vectors.reshape(group.num_rows, -1).astype(np.float64))
         return vectors @ vectors.T >= cosine
     return linked
 
@@ -108,8 +128,9 @@ def close_embeddings(embeddings: DataFrame, cosine: float = 0.95, recall: float
     input row: vec_id, n_links (other rows linked directly), component_id (the smallest
     vec_id that links lead to) and kept (vec_id = component_id).  Vectors that are null, empty
     or zero, or hold nulls or non-finite numbers, link with nothing, and vectors of different
-    lengths never link.  The number of hashes follows the number of rows, so that unrelated
-    vectors rarely meet; ``recall`` is the chance that a pair at the cosine limit meets.
+    lengths never link.  The number of hashes follows the number of rows and a sample of ``SAMPLE``
+    vectors, so that others than close vectors rarely meet; ``recall`` is the chance that a pair
+    at the cosine limit meets.
     """
     vector = F.col("embedding").cast("array<double>")
     sound = (F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -118,33 +139,40 @@ def close_embeddings(embeddings: DataFrame, cosine: float = 0.95, recall: float
                   .withColumn("row", F.monotonically_increasing_id()), "vectors")
     own = stored(rows.where("vector is not null").groupBy("vector").agg(
         F.min("row").alias("row"), F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")), "equal-vectors")
-    count = own.count()
-    hashes = max(2, math.ceil(math.log(max(count, 2) * 10) / math.log(1 / APART)))
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("vector")
-            sizes = np.diff(lists.offsets.to_numpy())
-            values = lists.flatten().to_numpy()
-            starts = np.cumsum(sizes) - sizes
-            for size in np.unique(sizes):
-                same = np.flatnonzero(sizes == size)
-                tables = tables_needed(int(size), hashes, cosine, recall)
-                for part in np.array_split(same, len(same) // 2048 + 1):
-                    vectors = values[starts[part][:, None] + np.arange(size)]
-                    vectors = vectors / np.abs(vectors).max(1, keepdims=True)
-                    keys = buckets(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), hashes, tables)
-                    yield pa.record_batch({
-                        "row": np.repeat(batch.column("row").to_numpy()[part], keys.shape[1]),
-                        "path": keys.reshape(-1).view(np.int64)})
-
-    met = stored(own.select("row", "vector").mapInArrow(hashed, "row long, path long").distinct(), "vector-buckets")
-    held = own.select("row", F.size("vector").cast("long").alias("size"), "vector")
-    found = link_candidates(met, own.drop("vector").withColumn("source_row", F.col("row")), held,
+    size = F.size("vector").cast("long")
+    widths = own.groupBy(size.alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
+    hashes = 2
+    if widths:
+        sample = own.where(size == widths[0]["size"]).orderBy(F.xxhash64("vector"), "row").limit(SAMPLE)
+        sample = np.array([r.vector for r in sample.select("vector").collect()])
+        hashes = hashes_needed(unit(sample), own.count(), cosine)
+
+    def hashed(rows: DataFrame | None, level: int) -> DataFrame:
+        strict = hashes + 2 * level
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lists = batch.column("vector")
+                sizes = np.diff(lists.offsets.to_numpy())
+                values = lists.flatten().to_numpy()
+                starts = np.cumsum(sizes) - sizes
+                for size in np.unique(sizes):
+                    same = np.flatnonzero(sizes == size)
+                    tables = tables_needed(int(size), strict, cosine, recall)
+                    for part in np.array_split(same, len(same) // 2048 + 1):
+                        keys = buckets(unit(values[starts[part][:, None] + np.arange(size)]), strict, tables)
+                        yield pa.record_batch({
+                            "row": np.repeat(batch.column("row").to_numpy()[part], keys.shape[1]),
+                            "path": keys.reshape(-1).view(np.int64)})
+
+        chosen = own if rows is None else own.join(rows, "row", "left_semi")
+        return chosen.select("row", "vector").mapInArrow(read, "row long, path long").distinct()
+
+    found = link_candidates(hashed, own.drop("vector").withColumn("source_row", F.col("row")), own.select("row", size.alias("size"), "vector"),
                             close_vectors(cosine), BLOCK_ROWS, 1 << 24)
     equal = own.select("vector", F.col("row").alias("source_row"))
     classes = stored(found.join(equal, "source_row").drop("source_row"), "vector-classes")
-    component = F.coalesce("class_id", "vec_id")
+    component = F.coalesce("class_first", "vec_id")
     return rows.join(classes, "vector", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"))

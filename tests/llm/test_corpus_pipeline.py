@@ -1,7 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from corpus_pipeline import STAGES, mix, run
+from corpus_pipeline import STAGES, drop_copies, drop_near_copies, mix, run
 
 
 def test_each_stage_keeps_clean_documents(spark, tables):
@@ -29,6 +29,17 @@ def test_the_mix_takes_rows_with_null_or_repeated_ids_once(spark):
     assert Counter(r.text for r in mixed) == Counter(text for _, text, _ in rows)
 
 
+def test_copies_go_by_row_where_ids_are_null_or_repeated(spark):
+    rows = [(1, "same text"), (1, "a text of its own"), (5, "same text"), (None, "no name"), (None, "no name"), (7, "twice"),
+            (7, "twice"), (8, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage, texts in ((drop_copies, ["", "a text of its own", "no name", "same text", "twice"]),
+                         (drop_near_copies, ["", "", "a text of its own", "no name", "same text", "twice"])):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(r.text or "" for r in kept.collect()) == texts
+
+
 def test_the_whole_pipeline_packs_documents(spark, tables):
     pieces = run(spark, tables("sf0.001"))
     assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").isEmpty()

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+import erawise.llm.linking as linking
 import erawise.llm.set_join as set_join
 from erawise.llm.set_join import runs_for, similar_texts
 
@@ -54,7 +55,46 @@ def test_links_and_classes_match_comparing_all_texts(spark, monkeypatch, block):
                                   "doc_id long, text string, size int, row string")
     found = similar_texts(frame).collect()
     assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == compared(rows)
-    assert all(r.kept == (r.doc_id == r.class_id) for r in found)
+    assert all(r.doc_id == r.class_id for r in found if r.kept)
+    classes = [r.class_id for r in found if r.kept]
+    assert sorted(classes) == sorted({r.class_id for r in found} | {2003})
+
+
+def pairs_compared(compare):
+    """How many pairs of rows the groups of a search hold, when nothing is alike."""
+    sizes = []
+
+    def counted(*arguments, **options):
+        places = shared_buckets(*arguments, **options)
+        sizes.append(places.groupBy("path").count().selectExpr("sum(count * (count - 1)) / 2").first()[0] or 0)
+        return places
+
+    shared_buckets = linking.shared_buckets
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(linking, "shared_buckets", counted)
+        found = compare().collect()
+    return sizes[0], found
+
+
+def test_a_common_passage_brings_few_texts_together(spark):
+    draw = random.Random(9)
+    passage = [f"p{i}" for i in range(80)]
+    rates = []
+    for count in (1000, 4000):
+        rows = [(i, " ".join([f"w{draw.randrange(10**6)}" for _ in range(120)] + passage)) for i in range(count)]
+        rows.append((count, rows[0][1] + " more"))
+        pairs, found = pairs_compared(lambda: similar_texts(spark.createDataFrame(rows, "doc_id long, text string")))
+        assert sorted(r.doc_id for r in found if r.n_links) == [0, count]
+        rates.append(pairs / count)
+    assert rates[1] < 60 and rates[1] < 2 * rates[0] + 10
+
+
+def test_extra_columns_are_kept_and_copies_without_ids_go(spark):
+    frame = spark.createDataFrame([(None, "a b c", 1), (None, "a b c", 2), (4, "d e f", 3), (4, "d e f", 4), (4, "g", 5)],
+                                  "doc_id long, text string, place long")
+    found = similar_texts(frame, keys=["place"]).collect()
+    assert sorted(r.place for r in found) == [1, 2, 3, 4, 5]
+    assert sorted(r.place > 2 for r in found if r.kept) == [False, True, True]
 
 
 def test_no_texts(spark):

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+import erawise.llm.linking as linking
 import erawise.llm.vector_links as vector_links
 from erawise.llm.vector_links import close_embeddings, hadamard
 
@@ -44,6 +45,27 @@ def test_lone_pairs_near_the_limit_are_found_in_wide_vectors(spark):
     assert found.where("n_links = 1").count() >= 2 * 1994  # of 2 * 2000, at a recall of 0.999
 
 
+def test_vectors_that_all_lean_one_way_rarely_meet(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    counts = []
+    shared_buckets = linking.shared_buckets
+
+    def counted(*arguments):
+        places = shared_buckets(*arguments)
+        counts.append(places.groupBy("path").count().selectExpr("sum(count * (count - 1)) / 2").first()[0] or 0)
+        return places
+
+    monkeypatch.setattr(linking, "shared_buckets", counted)
+    for count in (2000, 8000):
+        vectors = draw.normal(size=(count, 64)) + draw.normal(size=64) * 0.65  # an average cosine of 0.3
+        vectors[1] = vectors[0] * 2
+        vectors[2] = vectors[0] + draw.normal(size=64) * 0.1
+        frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+        found = close_embeddings(frame).where("n_links > 0").collect()
+        assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(0, 2, 0), (1, 2, 0), (2, 2, 0)]
+    assert counts[1] / 8000 < 2 * counts[0] / 2000 + 10 < 100
+
+
 def test_no_vectors(spark):
     assert close_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
