@@ -19,35 +19,49 @@ from erawise.llm.storage import stored, table
 from erawise.llm.toxicity import score_texts, train_model
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't listed; the list is narrow, and stored so that its
-    size is known when the join is planned."""
-    return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
+#: Tell rows apart, as a doc_id may be null or repeated.
+ROW = ["_file", "_place"]
+
+
+def with_places(docs: DataFrame) -> DataFrame:
+    """Name each row by its file and its place in it, which are the same whenever it is read."""
+    if not docs.inputFiles():
+        docs = stored(docs, "documents")
+    return docs.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose row isn't listed; the list is narrow, and stored so that its size is
+    known when the join is planned."""
+    return rows.join(stored(dropped.select(*ROW), "dropped"), ROW, "left_anti").drop(*ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents not predicted to be toxic; the model learns from the ``labels`` table."""
-    scores = score_texts(docs, train_model(docs, table(spark, sf_dir, "labels")))
-    return without(docs, scores.where("predicted = 1"))
+    rows = with_places(docs)
+    scores = score_texts(rows, train_model(docs, table(spark, sf_dir, "labels")), keys=ROW)
+    return without(rows, scores.where("predicted = 1"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with identical texts: the largest doc_id."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    """One document of each group with identical texts: the largest doc_id, null ones last."""
+    rows = with_places(docs)
+    found = exact_duplicates(rows.withColumn("_row", F.struct("doc_id", *ROW)), id_col="_row")
+    return without(rows, found.where("not kept").select("doc_id.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of similar texts: the smallest doc_id."""
-    return without(docs, similar_texts(docs).where("not kept"))
+    """One document of each class of similar texts: the smallest doc_id, null ones last."""
+    rows = with_places(docs)
+    return without(rows, similar_texts(rows, keys=ROW).where("not kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents, as often as the source weights ask for: up to three times, or not."""
-    # A doc_id may be null or repeated, so rows are told apart by numbers, stored to stay the same.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
-    copies = stored(mix_sources(rows, keys=["_row"]).where("copies > 0").select("_row", "copies"), "mix-copies")
+    rows = with_places(docs)
+    copies = stored(mix_sources(rows, keys=ROW).where("copies > 0").select(*ROW, "copies"), "mix-copies")
     # The list grows with the documents, so it is never broadcast.
-    return (rows.join(copies.hint("merge"), "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return (rows.join(copies.hint("merge"), ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(docs.columns))
 
 
