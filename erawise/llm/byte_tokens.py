@@ -3,45 +3,23 @@
 from __future__ import annotations
 
 import base64
-import re
 
 import numpy as np
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-SPACE_BEFORE_GAP = re.compile(r" (?:\s|\Z)")
 
 
-class ByteTokenizer(dict):
-    """Encodes texts; remembers the ids of recent words, as most words come again.
+class ByteTokenizer:
+    """Encodes whole texts."""
 
-    The vocabulary always splits before a single space that a word follows, so such words
-    can be encoded one by one.  Texts with other white space are encoded whole.
-    """
-
-    def __init__(self, rank_file: str, remembered: int = 400_000):
-        super().__init__()
+    def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks,
                                           special_tokens={END_OF_TEXT: len(ranks)})
-        self.remembered = remembered
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.remembered:
-            self.clear()
-        ids = self[word] = self.plain(" " + word)
-        return ids
-
-    def plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), np.uint32).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit integers."""
-        if END_OF_TEXT in text:
-            return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32).tobytes()
-        if SPACE_BEFORE_GAP.search(text):
-            return self.plain(text)
-        first, *words = text.split(" ")
-        return self.plain(first) + b"".join(map(self.__getitem__, words))
+        """The text's ids as little-endian 32-bit integers; the end-of-text mark has an id of its own."""
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype(np.uint32, copy=False).tobytes()

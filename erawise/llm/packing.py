@@ -29,7 +29,7 @@ class Limits(NamedTuple):
     """What one training sequence may hold."""
 
     tokens: int = 2048
-    segments: int = 64
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -53,16 +53,19 @@ class Waiting:
         self.limits = np.array(limits, float)
         self.needs = np.zeros((most, 3))
         self.items: list = []  # (example, start, length, prompt)
+        self.tokens = 0
 
     def put(self, example: object, start: int, length: int, prompt: int) -> None:
         self.needs[len(self.items)] = length - start, 1, loss_tokens(start, length, prompt)
         self.items.append((example, start, length, prompt))
+        self.tokens += length - start
 
     def take(self, at: int) -> tuple:
         item, last = self.items[at], self.items.pop()
         if at < len(self.items):
             self.items[at] = last
             self.needs[at] = self.needs[len(self.items)]
+        self.tokens -= item[2] - item[1]
         return item
 
     def best(self, left: np.ndarray, whole: bool) -> int | None:
@@ -100,12 +103,13 @@ def pack(examples: Iterable[tuple[object, int, int]], limits: Limits = Limits(),
          most_waiting: int = 1024) -> Iterator[list[Piece]]:
     """Pack (example, length, prompt length) into sequences of pieces, each token once.
 
+    A sequence is filled once ``most_waiting`` examples wait, or more if these are too short to fill it.
     At the end the last sequence is dealt into sequences whose lengths are powers of two,
     which need no padding.
     """
     if min(limits) < 1:
         raise ValueError("every limit must be at least 1")
-    waiting = Waiting(limits, most_waiting + 1)
+    waiting = Waiting(limits, max(most_waiting, limits.tokens) + 1)
     for example, length, prompt in examples:
         start = 0
         while length - start >= limits.tokens and loss_tokens(start, start + limits.tokens, prompt) <= limits.loss_tokens:
@@ -113,7 +117,7 @@ def pack(examples: Iterable[tuple[object, int, int]], limits: Limits = Limits(),
             start += limits.tokens
         if start < length:
             waiting.put(example, start, length, prompt)
-        while len(waiting.items) >= most_waiting:
+        while len(waiting.items) >= most_waiting and waiting.tokens >= limits.tokens:
             yield fill_sequence(waiting, limits)
     while waiting.items:
         pieces = fill_sequence(waiting, limits)

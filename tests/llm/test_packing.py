@@ -21,7 +21,7 @@ def tokenizer():
 
 
 def test_ids_are_those_of_the_vocabulary(tokenizer):
-    own, draw = ByteTokenizer(RANKS, remembered=50), random.Random(2)
+    own, draw = ByteTokenizer(RANKS), random.Random(2)
     odd = ["".join(draw.choice(" \n\tab'sé1.!　") for _ in range(40)) for _ in range(500)]
     for text in TEXTS + odd:
         ids = np.frombuffer(own.encode(text), np.uint32).tolist()
@@ -50,6 +50,14 @@ def test_limits_hold_and_every_token_is_placed_once(limits):
         assert padding <= 0.2 * count * limits.tokens
 
 
+@pytest.mark.parametrize("lengths", [[1, 2], [1, 5, 8, 18], [1, 30, 700]])
+def test_short_documents_leave_little_padding(lengths):
+    draw = random.Random(len(lengths))
+    sizes = [sum(p.end - p.start for p in pieces) for pieces in pack((i, draw.choice(lengths), 0) for i in range(30_000))]
+    padding = sum(2048 - size for size in sizes if size & (size - 1))
+    assert padding < 0.02 * sum(sizes)
+
+
 def test_documents_come_back_whole(spark, tokenizer):
     texts = dict(enumerate([*TEXTS, None], 10))
     frame = spark.createDataFrame([(i, t, 1, "x") for i, t in texts.items()],
