@@ -56,12 +56,15 @@ def joined(parts: pa.BinaryArray, ends: np.ndarray) -> pa.BinaryArray:
 
 
 def packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+    """Compressed integers: their first bytes, then their second ones and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes, count: int, kind: type) -> np.ndarray:
-    size = count * np.dtype(kind).itemsize
-    return np.frombuffer(pa.decompress(data, size, codec="zstd", asbytes=True) if size else b"", kind)
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, count * width, codec="zstd", asbytes=True) if count else b"", np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, count).T).view(kind).reshape(-1)
 
 
 # -- blocks of texts --------------------------------------------------------------
@@ -99,10 +102,16 @@ def numbering() -> defaultdict:
 
 
 def as_block(block: int, docs: list, counts: list, places: list, numbers: dict) -> pa.RecordBatch:
+    """A block whose words are numbered by falling frequency, then by spelling, which compresses well."""
+    places, words = np.concatenate(places), list(numbers)
+    often = np.bincount(places, minlength=len(words)).tolist()
+    order = sorted(range(len(words)), key=lambda number: (-often[number], words[number]))
+    rank = np.empty(len(words), np.uint32)
+    rank[order] = np.arange(len(words))
     return pa.record_batch({
         "block": pa.array([block]), "docs": pa.array([docs], pa.list_(pa.int64())),
-        "counts": pa.array([counts], pa.list_(pa.int64())), "places": pa.array([packed(np.concatenate(places))]),
-        "words": pa.array([list(numbers)], pa.list_(pa.string()))})
+        "counts": pa.array([counts], pa.list_(pa.int64())), "places": pa.array([packed(rank[places])]),
+        "words": pa.array([[words[number] for number in order]], pa.list_(pa.string()))})
 
 
 def bucketed(frame: DataFrame, key: str) -> DataFrame:
@@ -114,7 +123,7 @@ def bucketed(frame: DataFrame, key: str) -> DataFrame:
     spark = frame.sparkSession
     name = f"blocks_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frame.write.option("path", fresh_dir(spark, "text-blocks")).bucketBy(buckets, key).saveAsTable(name)
+    frame.write.options(path=fresh_dir(spark, "text-blocks"), compression="zstd").bucketBy(buckets, key).saveAsTable(name)
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return table
@@ -123,8 +132,8 @@ def bucketed(frame: DataFrame, key: str) -> DataFrame:
 # -- one encoding per distinct word --------------------------------------------------
 
 def encoded_words(blocks: DataFrame, rank_file: str, split: str = SPLIT, most_answers: int = ANSWERS) -> DataFrame:
-    """The ids of each block's words: ``block``, ``count``, numbers of words, and their ids' sizes
-    and bytes.  A block gets its answers in several rows."""
+    """The ids of each block's words: ``block``, ``count``, the steps from one word number to the
+    next, and the sizes and bytes of the words' ids.  A block gets its answers in several rows."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_bytes(rank_file)
         encoding = tiktoken.Encoding("words", pat_str=split, mergeable_ranks={t: i for i, t in enumerate(tokens)},
@@ -147,7 +156,7 @@ def encoded_words(blocks: DataFrame, rank_file: str, split: str = SPLIT, most_an
 
     asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
     return asked.repartition("word").sortWithinPartitions("word").mapInArrow(
-        encode, "block long, count long, numbers binary, sizes binary, ids binary")
+        encode, "block long, count long, steps binary, sizes binary, ids binary")
 
 
 def by_block(answers: list[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -161,9 +170,9 @@ def by_block(answers: list[pa.Table]) -> Iterator[pa.RecordBatch]:
         together = joined(ids, np.array([len(ids)]))
         yield pa.record_batch({
             "block": [int(block[start])], "count": [len(ids)],
-            "numbers": [packed(own.column("place").to_numpy().astype(np.uint32))],
+            "steps": [packed(np.diff(own.column("place").to_numpy(), prepend=0).astype(np.uint32))],
             "sizes": [packed(pc.binary_length(ids).to_numpy().astype(np.uint32))],
-            "ids": [packed(np.frombuffer(together[0].as_buffer(), np.uint8))]})
+            "ids": [packed(np.frombuffer(together[0].as_buffer(), "<u4"))]})
 
 
 def encode_texts(documents: DataFrame, rank_file: str, split: str = SPLIT,
@@ -181,17 +190,17 @@ def encode_texts(documents: DataFrame, rank_file: str, split: str = SPLIT,
     def put_in_order(own: pa.Table, answers: pa.Table) -> pa.Table:
         total = sum(answers.column("count").to_pylist())
         parts, numbers = [], []
-        for count, number, sizes, ids in zip(*(answers.column(c).to_pylist() for c in ("count", "numbers", "sizes", "ids"))):
+        for count, steps, sizes, ids in zip(*(answers.column(c).to_pylist() for c in ("count", "steps", "sizes", "ids"))):
             sizes = unpacked(sizes, count, np.uint32)
             ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-            data = pa.py_buffer(unpacked(ids, int(ends[-1]), np.uint8))
+            data = pa.py_buffer(unpacked(ids, int(ends[-1]) // ID_BYTES, np.uint32))
             parts.append(pa.Array.from_buffers(pa.large_binary(), count, [None, pa.py_buffer(ends), data]))
-            numbers.append(unpacked(number, count, np.uint32))
+            numbers.append(np.cumsum(unpacked(steps, count, np.uint32), dtype=np.int64))
         row = own.to_pylist()[0]
         ends = np.cumsum(row["counts"])
         places = unpacked(row["places"], int(ends[-1]), np.uint32)
         if total:
-            order = np.empty(total, np.int64)
+            order = np.empty(total, np.uint32)
             order[np.concatenate(numbers)] = np.arange(total)
             ids = joined(pa.concat_arrays(parts).take(pa.array(order[places])), ends)
         else:
