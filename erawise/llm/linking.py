@@ -1,9 +1,10 @@
 """Compare candidates that share a bucket, and put linked ones into classes.
 
-Only rows of the same bucket are compared, and a pair is counted in the first bucket that it
-shares.  Rows of crowded buckets are hashed again more strictly, which parts those that are not
-alike.  What stays crowded is alike indeed; such a bucket is dealt out in blocks, so no task
-holds more than two blocks.  Links are counted where they are found, never listed.
+Rows that meet in a bucket, directly or through others, form a candidate group, and each row is
+in one group at most.  The rows of a large group are hashed again, more strictly each time, which
+parts those that are not alike.  What stays large is alike indeed.  A group is compared by brute
+force, each pair once; a large one is dealt out in blocks, so no task holds more than two blocks.
+Links are counted where they are found, never listed.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from erawise.llm.components import components
 from erawise.llm.storage import stored
 
-#: Buckets with more rows are crowded.
-CROWDED = 128
-#: How often crowded buckets are hashed again, at most.
+#: Groups with more rows are hashed again.
+LARGE = 1024
+#: How often that is done, at most.
 STRICTER = 3
 
 
@@ -38,92 +39,67 @@ def smallest_reached(linked: np.ndarray) -> np.ndarray:
     return label
 
 
-def met_before(group: pa.Table, path: int) -> np.ndarray:
-    """Which two rows share a bucket that comes before ``path``, as a matrix."""
-    lists = group.column("paths").combine_chunks()
-    owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    paths = lists.flatten().to_numpy()
-    owner, paths = owner[paths < path], paths[paths < path]
-    _, column, times = np.unique(paths, return_inverse=True, return_counts=True)
-    shared = np.zeros((len(lists), len(lists)), bool)
-    often = times[column] > 1
-    column, owner = (np.cumsum(times > 1) - 1)[column[often]], owner[often]
-    for first in range(0, int(column.max()) + 1 if len(column) else 0, 2048):
-        held = np.zeros((len(lists), 2048), np.float32)
-        here = (column >= first) & (column < first + 2048)
-        held[owner[here], column[here] - first] = 1
-        shared |= held @ held.T > 0
-    return shared
-
-
-def compare_bucket(similar: Callable[[pa.Table], np.ndarray]):
-    """A function that compares the rows of one bucket, or of two blocks of a crowded one."""
+def compare_block(similar: Callable[[pa.Table], np.ndarray]):
+    """A function that compares one candidate group, or two blocks of a large group."""
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks().sort_by("row")
-        block = group.column("block").to_numpy()
-        new = ~met_before(group, group.column("path")[0].as_py())
-        np.fill_diagonal(new, False)
+        rows, block, copies = (group.column(c).to_numpy() for c in ("row", "block", "copies"))
+        linked = similar(group)
+        np.fill_diagonal(linked, False)
         if block.min() != block.max():  # pairs within a block are compared on their own
-            new &= block[:, None] != block[None, :]
-        open_rows = np.flatnonzero(new.any(1))
-        group, new = group.take(pa.array(open_rows)).combine_chunks(), new[np.ix_(open_rows, open_rows)]
-        rows, copies = (group.column(c).to_numpy() for c in ("row", "copies"))
-        linked = similar(group) & new if len(rows) else new
+            linked &= block[:, None] != block[None, :]
         return pa.table({"row": rows, "first": rows[smallest_reached(linked)],
                          "links": (linked @ copies.astype(np.float64)).astype(np.int64)})
     return compare
 
 
-def shared_buckets(hashed: Callable[[DataFrame | None, int], DataFrame]) -> DataFrame:
-    """Buckets that hold rows to compare: ``row, path``.
+def candidate_groups(hashed: Callable[[DataFrame | None, int], DataFrame]) -> DataFrame:
+    """Groups of rows to compare: ``row, component``.
 
     ``hashed`` gives the buckets (row, path) of some rows, or of all for None, at a level of
-    strictness from 0.  Rows that meet in a crowded bucket go on to the next level, until there
-    are none or hardly fewer than before.  Of buckets with the same rows, one is kept.
+    strictness from 0.  Rows of large groups go on to the next level, where similar ones meet
+    again, until there are none or hardly fewer than before.
     """
-    chosen, crowd, before = [], None, None
+    groups, rows, before = None, None, None
     for level in range(STRICTER + 1):
-        met = stored(hashed(crowd, level), "bucket-rows")
-        sizes = stored(met.groupBy("path").agg(F.count(F.lit(1)).alias("rows"), F.min("row").alias("lowest"),
-                                               F.bit_xor(F.xxhash64("row")).alias("mark")).where("rows > 1"), "bucket-sizes")
-        crowd = stored(met.join(sizes.where(F.col("rows") > CROWDED), "path").select("row").distinct(), "crowded-rows")
-        count = crowd.count()
-        last = level == STRICTER or count == 0 or (before is not None and count > 0.7 * before)
-        kept = (sizes if last else sizes.where(F.col("rows") <= CROWDED)).groupBy("rows", "lowest", "mark").agg(
-            F.min("path").alias("path"))
-        chosen.append(met.join(kept.select("path"), "path").select("row", "path"))
+        met = stored(hashed(rows, level), "bucket-rows")
+        buckets = stored(met.groupBy("path").agg(F.min("row").alias("lowest"), F.count(F.lit(1)).alias("rows"))
+                         .where("rows > 1").drop("rows"), "buckets")
+        found = components(met.join(buckets, "path").select("row", "lowest")).withColumnRenamed("node", "row")
+        sizes = stored(found.groupBy("component").agg(F.count(F.lit(1)).alias("rows")), "group-sizes")
+        left = sizes.where(F.col("rows") > LARGE).agg(F.sum("rows")).first()[0] or 0
+        last = level == STRICTER or not left or (before is not None and left > 0.7 * before)
+        kept = found if last else found.join(sizes.where(F.col("rows") <= LARGE), "component").select("row", "component")
+        groups = kept if groups is None else groups.unionByName(kept)
         if last:
-            break
-        before = count
-    places = chosen[0]
-    for more in chosen[1:]:
-        places = places.union(more)
-    return stored(places, "shared-buckets")
+            return groups
+        rows = stored(found.join(sizes.where(F.col("rows") > LARGE), "component").select("row"), "rows-left")
+        before = left
 
 
 def link_candidates(hashed: Callable[[DataFrame | None, int], DataFrame], own: DataFrame, held: DataFrame,
                     similar: Callable[[pa.Table], np.ndarray], block_rows: int, block_size: int) -> DataFrame:
     """Classes and numbers of links of the rows in ``own`` that have any.
 
-    ``hashed`` gives the rows' buckets (see ``shared_buckets``).  ``own`` has row, copies (how
+    ``hashed`` gives the rows' buckets (see ``candidate_groups``).  ``own`` has row, copies (how
     many input rows it stands for), first (the first of them, by any order) and columns that
     identify it.  ``held`` has row, size and what ``similar`` needs to compare a group's rows.
     Returns the identifying columns with class_first (the first row that links lead to) and n_links.
     """
     keys = [c for c in own.columns if c not in ("row", "copies", "first")]
-    places = shared_buckets(hashed)
-    lists = places.groupBy("row").agg(F.collect_list("path").alias("paths"))
-    ready = stored(lists.join(own.select("row", "copies"), "row").join(held, "row"), "rows-to-compare")
-    heavy = stored(places.join(ready.select("row", "size"), "row").groupBy("path").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / block_rows, F.sum("size") / block_size)).alias("blocks")), "bucket-blocks")
-    blocks = places.join(heavy, "path").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")))
+    placed = stored(candidate_groups(hashed).join(own.select("row", "copies"), "row").join(held.select("row", "size"), "row"),
+                    "candidate-groups")
+    heavy = stored(placed.groupBy("component").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / block_rows, F.sum("size") / block_size)).alias("blocks")), "group-blocks")
+    blocks = placed.drop("size").join(heavy, "component").withColumn(
+        "block", F.pmod(F.xxhash64("row"), F.col("blocks")))
     # A block meets every other block once, and itself once.
     dealt = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     compared = stored(
-        dealt.join(ready, "row")
+        dealt.join(held, "row")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other").groupBy("path", "low", "high")
-        .applyInArrow(compare_bucket(similar), "row long, first long, links long"), "links-found")
+        .drop("blocks", "other").groupBy("component", "low", "high")
+        .applyInArrow(compare_block(similar), "row long, first long, links long"), "links-found")
 
     classes = components(compared.select("row", "first")).withColumnRenamed("node", "row")
     links = compared.groupBy("row").agg(F.sum("links").alias("links"))

@@ -60,33 +60,24 @@ def test_links_and_classes_match_comparing_all_texts(spark, monkeypatch, block):
     assert sorted(classes) == sorted({r.class_id for r in found} | {2003})
 
 
-def pairs_compared(compare):
-    """How many pairs of rows the groups of a search hold, when nothing is alike."""
-    sizes = []
+def test_a_common_passage_brings_few_texts_together(spark, monkeypatch):
+    draw, largest = random.Random(9), []
+    candidate_groups = linking.candidate_groups
 
-    def counted(*arguments, **options):
-        places = shared_buckets(*arguments, **options)
-        sizes.append(places.groupBy("path").count().selectExpr("sum(count * (count - 1)) / 2").first()[0] or 0)
-        return places
+    def counted(hashed):
+        groups = candidate_groups(hashed)
+        largest.append(groups.groupBy("component").count().agg({"count": "max"}).first()[0])
+        return groups
 
-    shared_buckets = linking.shared_buckets
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(linking, "shared_buckets", counted)
-        found = compare().collect()
-    return sizes[0], found
-
-
-def test_a_common_passage_brings_few_texts_together(spark):
-    draw = random.Random(9)
+    monkeypatch.setattr(linking, "candidate_groups", counted)
+    monkeypatch.setattr(linking, "LARGE", 50)
     passage = [f"p{i}" for i in range(80)]
-    rates = []
     for count in (1000, 4000):
         rows = [(i, " ".join([f"w{draw.randrange(10**6)}" for _ in range(120)] + passage)) for i in range(count)]
         rows.append((count, rows[0][1] + " more"))
-        pairs, found = pairs_compared(lambda: similar_texts(spark.createDataFrame(rows, "doc_id long, text string")))
+        found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
         assert sorted(r.doc_id for r in found if r.n_links) == [0, count]
-        rates.append(pairs / count)
-    assert rates[1] < 60 and rates[1] < 2 * rates[0] + 10
+    assert max(largest) <= 50
 
 
 def test_extra_columns_are_kept_and_copies_without_ids_go(spark):

@@ -46,16 +46,16 @@ def test_lone_pairs_near_the_limit_are_found_in_wide_vectors(spark):
 
 
 def test_vectors_that_all_lean_one_way_rarely_meet(spark, monkeypatch):
-    draw = np.random.default_rng(8)
-    counts = []
-    shared_buckets = linking.shared_buckets
+    draw, largest = np.random.default_rng(8), []
+    candidate_groups = linking.candidate_groups
 
-    def counted(*arguments):
-        places = shared_buckets(*arguments)
-        counts.append(places.groupBy("path").count().selectExpr("sum(count * (count - 1)) / 2").first()[0] or 0)
-        return places
+    def counted(hashed):
+        groups = candidate_groups(hashed)
+        largest.append(groups.groupBy("component").count().agg({"count": "max"}).first()[0])
+        return groups
 
-    monkeypatch.setattr(linking, "shared_buckets", counted)
+    monkeypatch.setattr(linking, "candidate_groups", counted)
+    monkeypatch.setattr(linking, "LARGE", 50)
     for count in (2000, 8000):
         vectors = draw.normal(size=(count, 64)) + draw.normal(size=64) * 0.65  # an average cosine of 0.3
         vectors[1] = vectors[0] * 2
@@ -63,7 +63,7 @@ def test_vectors_that_all_lean_one_way_rarely_meet(spark, monkeypatch):
         frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
         found = close_embeddings(frame).where("n_links > 0").collect()
         assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(0, 2, 0), (1, 2, 0), (2, 2, 0)]
-    assert counts[1] / 8000 < 2 * counts[0] / 2000 + 10 < 100
+    assert max(largest) <= 50
 
 
 def test_no_vectors(spark):
