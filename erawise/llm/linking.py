@@ -2,7 +2,8 @@
 
 Rows that meet in a bucket, directly or through others, form a candidate group, and each row is
 in one group at most.  The rows of a large group are hashed again, more strictly each time, which
-parts those that are not alike.  What stays large is alike indeed.  A group is compared by brute
+parts those that are not alike.  A sample tells beforehand which groups are alike throughout and
+would only stay together.  A group is compared by brute
 force, each pair once; a large one is dealt out in blocks, so no task holds more than two blocks.
 Links are counted where they are found, never listed.
 """
@@ -23,6 +24,8 @@ from erawise.llm.storage import stored
 LARGE = 1024
 #: How often that is done, at most.
 STRICTER = 3
+#: About so many rows of a large group show whether it is alike throughout.
+PROBE = 200
 
 
 def smallest_reached(linked: np.ndarray) -> np.ndarray:
@@ -53,41 +56,69 @@ def compare_block(similar: Callable[[pa.Table], np.ndarray]):
     return compare
 
 
-def candidate_groups(hashed: Callable[[DataFrame | None, int], DataFrame]) -> DataFrame:
-    """Groups of rows to compare: ``row, component``.
+def alike_groups(found: DataFrame, large: DataFrame, held: DataFrame,
+                 alike: Callable[[pa.Table], np.ndarray], block_size: int) -> DataFrame:
+    """The ``large`` groups of which most rows are alike, directly or through others, so that hashing can't part them.
+
+    A sample of each group's rows is compared, chosen by a hash of the row.  It only decides
+    whether hashing again is worth its cost; all rows of a group are compared in either case.
+    """
+    def alike_mostly(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        most = np.bincount(smallest_reached(alike(group))).max()
+        return group.select(["component"]).slice(0, int(2 * most > group.num_rows))
+
+    every = F.ceil(F.greatest(F.col("rows") / PROBE, F.col("size") / block_size))
+    sample = (found.select("row", "component").join(large, "component")
+              .where(F.pmod(F.xxhash64("row", F.lit("probe")), every) == 0).select("row", "component"))
+    return sample.join(held, "row").groupBy("component").applyInArrow(alike_mostly, "component long")
+
+
+def candidate_groups(hashed: Callable[[DataFrame | None, int], DataFrame], held: DataFrame,
+                     alike: Callable[[pa.Table], np.ndarray], block_size: int) -> DataFrame:
+    """Groups of rows to compare: ``row, component, size``; the arguments are those of ``link_candidates``.
 
     ``hashed`` gives the buckets (row, path) of some rows, or of all for None, at a level of
-    strictness from 0.  Rows of large groups go on to the next level, where similar ones meet
-    again, until there are none or hardly fewer than before.
+    strictness from 0.  Rows of large groups that aren't alike go on to the next level, where
+    similar ones meet again, until there are none or hardly fewer than before.
     """
     groups, rows, before = None, None, None
     for level in range(STRICTER + 1):
         met = stored(hashed(rows, level), "bucket-rows")
         buckets = stored(met.groupBy("path").agg(F.min("row").alias("lowest"), F.count(F.lit(1)).alias("rows"))
                          .where("rows > 1").drop("rows"), "buckets")
-        found = components(met.join(buckets, "path").select("row", "lowest")).withColumnRenamed("node", "row")
-        sizes = stored(found.groupBy("component").agg(F.count(F.lit(1)).alias("rows")), "group-sizes")
-        left = sizes.where(F.col("rows") > LARGE).agg(F.sum("rows")).first()[0] or 0
-        last = level == STRICTER or not left or (before is not None and left > 0.7 * before)
-        kept = found if last else found.join(sizes.where(F.col("rows") <= LARGE), "component").select("row", "component")
+        found = stored(components(met.join(buckets, "path").select("row", "lowest")).withColumnRenamed("node", "row")
+                       .join(held.select("row", "size"), "row"), "groups-found")
+        large = stored(found.groupBy("component").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("size"))
+                       .where(F.col("rows") > LARGE), "large-groups")
+        left = 0
+        if level < STRICTER and not large.isEmpty():
+            large = stored(large.join(alike_groups(found, large, held, alike, block_size), "component", "left_anti")
+                           .select("component", "rows"), "groups-to-part")
+            left = large.agg(F.sum("rows")).first()[0] or 0
+        last = not left or (before is not None and left > 0.7 * before)
+        kept = found if last else found.join(large, "component", "left_anti")
+        kept = kept.select("row", "component", "size")
         groups = kept if groups is None else groups.unionByName(kept)
         if last:
             return groups
-        rows = stored(found.join(sizes.where(F.col("rows") > LARGE), "component").select("row"), "rows-left")
+        rows = stored(found.join(large, "component", "left_semi").select("row"), "rows-left")
         before = left
 
 
 def link_candidates(hashed: Callable[[DataFrame | None, int], DataFrame], own: DataFrame, held: DataFrame,
-                    similar: Callable[[pa.Table], np.ndarray], block_rows: int, block_size: int) -> DataFrame:
+                    similar: Callable[[pa.Table], np.ndarray], alike: Callable[[pa.Table], np.ndarray],
+                    block_rows: int, block_size: int) -> DataFrame:
     """Classes and numbers of links of the rows in ``own`` that have any.
 
     ``hashed`` gives the rows' buckets (see ``candidate_groups``).  ``own`` has row, copies (how
     many input rows it stands for), first (the first of them, by any order) and columns that
     identify it.  ``held`` has row, size and what ``similar`` needs to compare a group's rows.
+    ``alike`` tells which rows would meet again at a stricter level.
     Returns the identifying columns with class_first (the first row that links lead to) and n_links.
     """
     keys = [c for c in own.columns if c not in ("row", "copies", "first")]
-    placed = stored(candidate_groups(hashed).join(own.select("row", "copies"), "row").join(held.select("row", "size"), "row"),
+    placed = stored(candidate_groups(hashed, held, alike, block_size).join(own.select("row", "copies"), "row"),
                     "candidate-groups")
     heavy = stored(placed.groupBy("component").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / block_rows, F.sum("size") / block_size)).alias("blocks")), "group-blocks")

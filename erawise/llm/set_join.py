@@ -199,7 +199,9 @@ def similar_texts(documents: DataFrame, width: int = 5, similarity: float = 0.8,
         longer = depth << level
         return longer_paths(sets.join(rows, "row", "left_semi"), similarity, longer, runs_for(recall, longer))
 
-    found = link_candidates(hashed, own, sets.select("row", "size", "members"), similar_sets(similarity),
+    # Sets that share this much pick one common member or more on average at each step, however long the path.
+    alike = similarity / (2 - similarity)
+    found = link_candidates(hashed, own, sets.select("row", "size", "members"), similar_sets(similarity), similar_sets(alike),
                             block_rows=BLOCK_SETS, block_size=BLOCK_MEMBERS)
     own_first = F.coalesce("class_first", first)
     return (sets.join(found, ["key_a", "key_b"], "left").withColumn("class_first", own_first)

@@ -169,7 +169,7 @@ def close_embeddings(embeddings: DataFrame, cosine: float = 0.95, recall: float
         return chosen.select("row", "vector").mapInArrow(read, "row long, path long").distinct()
 
     found = link_candidates(hashed, own.drop("vector").withColumn("source_row", F.col("row")), own.select("row", size.alias("size"), "vector"),
-                            close_vectors(cosine), BLOCK_ROWS, 1 << 24)
+                            close_vectors(cosine), close_vectors(cosine), BLOCK_ROWS, 1 << 24)
     equal = own.select("vector", F.col("row").alias("source_row"))
     classes = stored(found.join(equal, "source_row").drop("source_row"), "vector-classes")
     component = F.coalesce("class_first", "vec_id")

@@ -64,8 +64,8 @@ def test_a_common_passage_brings_few_texts_together(spark, monkeypatch):
     draw, largest = random.Random(9), []
     candidate_groups = linking.candidate_groups
 
-    def counted(hashed):
-        groups = candidate_groups(hashed)
+    def counted(*given):
+        groups = candidate_groups(*given)
         largest.append(groups.groupBy("component").count().agg({"count": "max"}).first()[0])
         return groups
 
@@ -80,6 +80,23 @@ def test_a_common_passage_brings_few_texts_together(spark, monkeypatch):
     assert max(largest) <= 50
 
 
+def test_a_group_of_near_copies_is_not_hashed_again(spark, monkeypatch):
+    draw, hashed_again = random.Random(4), []
+    longer_paths = set_join.longer_paths
+    monkeypatch.setattr(set_join, "longer_paths", lambda sets, *rest: hashed_again.append(sets.count()) or longer_paths(sets, *rest))
+    monkeypatch.setattr(linking, "LARGE", 50)
+    hot = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(120):
+        copy = list(hot)
+        for _ in range(draw.randrange(6)):
+            copy[draw.randrange(200)] = f"x{draw.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == compared(rows)
+    assert not hashed_again
+
+
 def test_extra_columns_are_kept_and_copies_without_ids_go(spark):
     frame = spark.createDataFrame([(None, "a b c", 1), (None, "a b c", 2), (4, "d e f", 3), (4, "d e f", 4), (4, "g", 5)],
                                   "doc_id long, text string, place long")

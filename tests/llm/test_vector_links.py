@@ -49,8 +49,8 @@ def test_vectors_that_all_lean_one_way_rarely_meet(spark, monkeypatch):
     draw, largest = np.random.default_rng(8), []
     candidate_groups = linking.candidate_groups
 
-    def counted(hashed):
-        groups = candidate_groups(hashed)
+    def counted(*given):
+        groups = candidate_groups(*given)
         largest.append(groups.groupBy("component").count().agg({"count": "max"}).first()[0])
         return groups
 
