@@ -69,8 +69,9 @@ def alike_groups(found: DataFrame, large: DataFrame, held: DataFrame,
         return group.select(["component"]).slice(0, int(2 * most > group.num_rows))
 
     every = F.ceil(F.greatest(F.col("rows") / PROBE, F.col("size") / block_size))
-    sample = (found.select("row", "component").join(large, "component")
-              .where(F.pmod(F.xxhash64("row", F.lit("probe")), every) == 0).select("row", "component"))
+    # Stored, so that a small sample is known to be small before the join, which then shuffles no other rows.
+    sample = stored(found.select("row", "component").join(large, "component")
+                    .where(F.pmod(F.xxhash64("row", F.lit("probe")), every) == 0).select("row", "component"), "group-samples")
     return sample.join(held, "row").groupBy("component").applyInArrow(alike_mostly, "component long")
 
 
