@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -163,13 +163,15 @@ def run_submission_job(lines: DataFrame, out_dir: str, n_features: int = N_FEATU
     means = F.array(*[F.lit(0.0 if mean is None else mean) for mean in facts.means])
     filled = F.zip_with("features", means, lambda x, mean: F.when(is_finite(x), x).otherwise(mean))
     # Centred features don't change the probabilities, and the search for the best weights ends sooner.
-    centred = array_to_vector(F.zip_with(filled, means, lambda x, mean: x - mean)).alias("features")
+    centred = F.zip_with(filled, means, lambda x, mean: x - mean)
     # Spark halves the penalty.
     model = LogisticRegression(labelCol="target", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=1000) \
-        .fit(training.select(centred, F.col("target").cast("double").alias("target")))
-    scored = model.transform(records.where(name == "tournament_data.csv").select("file_path", "line_no", "id", centred))
-    unique = scored.select("file_path", "line_no", "id", vector_to_array("probability")[1].alias("probability")) \
-        .dropDuplicates(["file_path", "line_no"])
+        .fit(training.select(array_to_vector(centred).alias("features"), F.col("target").cast("double").alias("target")))
+    # A fitted model holds its session, which can't be sent to tasks once metrics were observed; its weights can.
+    weights = F.array(*[F.lit(float(weight)) for weight in model.coefficients])
+    probability = 1 / (1 + F.exp(-(F.lit(model.intercept) + weighted_sum(centred, weights))))
+    unique = records.where(name == "tournament_data.csv") \
+        .select("file_path", "line_no", "id", probability.alias("probability")).dropDuplicates(["file_path", "line_no"])
     unique.write.parquet(f"{out_dir}/predictions")
     result = spark.read.schema(unique.schema).parquet(f"{out_dir}/predictions")
     (result.repartitionByRange("file_path", "line_no").sortWithinPartitions("file_path", "line_no")

@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from erawise.plans import models
 from erawise.sources.tables import data_lines, feature_rows
@@ -105,3 +107,19 @@ def test_submission_needs_both_targets(spark, tmp_path):
     lines = spark.createDataFrame([("d/training_data.csv", 1, line)], "file_path string, line_no bigint, value string")
     with pytest.raises(ValueError, match="both targets"):
         models.run_submission_job(lines, str(tmp_path / "out"))
+
+
+def test_submission_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+
+    def line(name, number, first, target):
+        return f"d/{name}_data.csv", number, ",".join(["n1", "era1", "train", first] + ["0.5"] * 49 + [target])
+
+    lines = spark.createDataFrame(
+        [line("training", 1, "0.0", "0"), line("training", 2, "1.0", "1"),
+         line("tournament", 1, "0.0", ""), line("tournament", 2, "0.5", ""), line("tournament", 3, "1.0", "")],
+        "file_path string, line_no bigint, value string")
+    found = {r.line_no: r.probability for r in models.run_submission_job(lines, str(tmp_path / "out")).result.collect()}
+    intercept, weight = newton(np.array([[1.0, 0.0], [1.0, 1.0]]), np.array([0, 1]), 0.01)
+    expected = [1 / (1 + math.exp(-intercept - weight * x)) for x in (0.0, 0.5, 1.0)]
+    assert np.allclose([found[n] for n in (1, 2, 3)], expected, atol=1e-7, rtol=0)
